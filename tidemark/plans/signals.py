@@ -159,3 +159,13 @@ def quarantine_news_messages(spark: SparkSession, folder: str) -> DataFrame:
     """News records that cannot be placed in any window, with the reason."""
     return quarantine_messages(spark, folder, "news_messages", topics.decode_news)
 
+
+
+# Reference SQL (DuckDB) for the merged lexicon, over a view named lexicon_entries.
+LEXICON_OVERLAY_SQL = """
+SELECT term, valence, source FROM (
+  SELECT term, valence, source,
+         row_number() OVER (PARTITION BY term ORDER BY CASE WHEN source = 'finance' THEN 0 ELSE 1 END) AS rn
+  FROM lexicon_entries WHERE source IN ('base', 'finance')
+) WHERE rn = 1
+"""
