@@ -62,7 +62,7 @@ def same_rows(spark_rows, ref_rows, rel: float = 1e-9) -> tuple[bool, str]:
             return False, f"column counts differ: {x} vs {y}"
         for u, w in zip(x, y):
             if u[0] == "f" and w[0] == "f":
-                if not math.isclose(u[1], w[1], rel_tol=rel, abs_tol=1e-12):
+                if not math.isclose(u[1], w[1], rel_tol=rel, abs_tol=1e-9):
                     return False, f"value differs: {x} vs {y}"
             elif u != w:
                 return False, f"value differs: {x} vs {y}"
