@@ -134,3 +134,13 @@ def test_fan_out_sinks_agree(spark, small, tmp_path):
     assert hist.exceptAll(topic_rows.select(*cols)).count() == 0
     assert topic_rows.select(*cols).exceptAll(hist).count() == 0
     assert hist.count() == signals.insights(spark, small).count()
+
+
+def test_numbers_given_as_strings_are_null(spark):
+    # Made-up quote records with special values as JSON strings and as bare tokens.
+    values = [
+        b'{"ticker": "A", "close": "NaN", "momentum_pct": NaN, "high": "Infinity", "low": -Infinity}',
+    ]
+    row = topics.decode_quotes(_messages(spark, values)).first()
+    assert row.close is None and math.isnan(row.momentum_pct)
+    assert row.high is None and row.low == float("-inf")

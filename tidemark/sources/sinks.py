@@ -117,7 +117,14 @@ def read_records(spark: SparkSession, source: TopicSink, schema: T.StructType =
         reader = reader.format("kafka").options(**source.options).option("subscribe", source.topic)
         if stream:
             reader = reader.option("startingOffsets", "latest").option("failOnDataLoss", "false")
-        return reader.load()
+        # The log position (partition, offset) becomes msg_id; the broker's
+        # append time is publish_ts.
+        return reader.load().select(
+            (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("msg_id"),
+            "key",
+            "value",
+            F.col("timestamp").alias("publish_ts"),
+        )
     reader = (spark.readStream if stream else spark.read).schema(schema).format(source.format)
     return reader.load(source.path)
 

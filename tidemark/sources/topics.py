@@ -56,12 +56,14 @@ def decode_values(df: DataFrame, schema: T.StructType, value: str = "value") ->
         .when(F.col(f"_d.{_CORRUPT}").isNull(), F.lit(True))
         .otherwise(F.from_json(F.col("_text"), "map<string,string>").isNotNull())
     )
-    staged = staged.select(*keep, "_d", is_object.alias("valid_json"))
+    staged = staged.select(*keep, "_text", "_d", is_object.alias("valid_json"))
     out = []
     for f in schema.fields:
         raw = F.col(f"_d.{f.name}")
         if isinstance(f.dataType, T.TimestampType):
             raw = parse_iso_instant(raw)
+        elif isinstance(f.dataType, T.DoubleType):
+            raw = _number_not_string(raw, f.name)
         out.append(F.when(F.col("valid_json"), raw).alias(f.name))
     decoded = staged.select(*keep, *out, "valid_json")
     # Later filters on decoded fields (NULL tickers, join keys) would be pushed
@@ -70,6 +72,15 @@ def decode_values(df: DataFrame, schema: T.StructType, value: str = "value") ->
     return decoded.select(F.inline(F.array(F.struct(*decoded.columns))))
 
 
+def _number_not_string(value: Column, name: str) -> Column:
+    """Spark's JSON reader turns the strings "NaN" and "Infinity" into doubles;
+    a number given as a string is NULL here. Only non-finite values, which
+    are rare, pay for the check on the raw text."""
+    quoted = F.col("_text").rlike(f'"{name}"\\s*:\\s*"')
+    special = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
+    return F.when(special & quoted, F.lit(None).cast("double")).otherwise(value)
+
+
 def decode_quotes(messages: DataFrame) -> DataFrame:
     """Quote records: ticker, timestamp, OHLC, 64-bit volume, momentum_pct."""
     return decode_values(messages, schemas.QUOTE)
