@@ -70,6 +70,11 @@ def latest_bar(bars: DataFrame) -> DataFrame:
     return ranked.select("ticker", "poll_ts", *[F.col(f"_b.{c}").alias(c) for c in BAR_COLUMNS[2:]])
 
 
+def utc_date(ts) -> F.Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def distinct_prev_closes(prev_closes: DataFrame) -> DataFrame:
     """One row per (ticker, trade_date); repeated fetches are identical copies."""
     return prev_closes.dropDuplicates(["ticker", "trade_date"])
@@ -88,7 +93,7 @@ def with_previous_close(latest: DataFrame, prev_closes: DataFrame) -> DataFrame:
     )
     joined = latest.join(
         prev,
-        (latest["ticker"] == prev["_pt"]) & (F.to_date(latest["poll_ts"]) == prev["_pd"]),
+        (latest["ticker"] == prev["_pt"]) & (utc_date(latest["poll_ts"]) == prev["_pd"]),
         "left",
     )
     return joined.select(*latest.columns, F.coalesce(F.col("_pc"), F.col("close")).alias("prev_close"))

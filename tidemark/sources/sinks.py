@@ -28,7 +28,7 @@ def encode_records(df: DataFrame, schema: T.StructType, key: str = "ticker") ->
     doubles = [f.name for f in schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
     text = F.to_json(
         F.struct(*[F.col(n) for n in names]),
-        {"timestampFormat": ISO_WRITE_FORMAT, "ignoreNullFields": "false"},
+        {"timestampFormat": ISO_WRITE_FORMAT, "ignoreNullFields": "false", "timeZone": "UTC"},
     )
     if doubles:
         # to_json quotes non-finite doubles; write them as bare tokens.

@@ -69,6 +69,9 @@ def dedup_articles_stream(normalized: DataFrame, horizon: str = DEFAULT_HORIZON)
     poll_ts lags by the horizon, so only sightings older than that are
     treated as late.
     """
+    tz = normalized.sparkSession.conf.get("spark.sql.session.timeZone")
+    if tz not in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
+        raise ValueError(f"the session time zone must be UTC for event-time state, not {tz}")
     horizon_us = _horizon_us(horizon)
     rows = normalized.select("uid", "ticker", "poll_ts", "fetch_id", "headline", "summary", "publisher", "link")
     return (

@@ -11,6 +11,7 @@ job wrote; ``start_*`` functions start long-running jobs for deployment.
 from __future__ import annotations
 
 import time
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,47 @@ from tidemark.streaming.late import stream_late_rows
 
 AVAILABLE_NOW = {"availableNow": True}
 CONSOLE_PREVIEW_ROWS = 20
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Unique (or nearly unique) keys to spread each replayed table by.
+SPREAD_KEYS = {
+    "quote_messages": ("msg_id",),
+    "news_messages": ("msg_id",),
+    "article_polls": ("fetch_id",),
+    "bar_polls": ("ticker", "poll_ts"),
+    "events": ("event_id",),
+}
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession):
+    """Keep new checkpoints' operator state in RocksDB (off-heap, spills to
+    local disk, changelog commits) for the duration of a query start."""
+    keys = (STATE_STORE_CONF, "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled")
+    old = {k: spark.conf.get(k, None) for k in keys}
+    spark.conf.set(keys[0], ROCKSDB_PROVIDER)
+    spark.conf.set(keys[1], "true")
+    try:
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def replay_stream(spark: SparkSession, folder: str, name: str, path: str | None = None,
+                  max_files: int | None = None) -> DataFrame:
+    """A table of ``folder`` read as a stream, spread over the cores.
+
+    A replayed table file arrives as few splits (one per row group), so its
+    records are hash-spread by their id before decoding and scoring. A broker
+    source gets the same effect without a shuffle from its ``minPartitions``
+    option.
+    """
+    df = read_table_stream(spark, folder, name, max_files, path)
+    return df.repartition(spark.sparkContext.defaultParallelism, *SPREAD_KEYS[name])
 
 
 # ---------------------------------------------------------------------------
@@ -69,13 +111,14 @@ def guard_partitions(spark: SparkSession, checkpoint: str) -> None:
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, mode: str = "append"):
-    return (
-        df.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode(mode)
-        .trigger(**trigger)
-        .start(path)
-    )
+    with rocksdb_state(df.sparkSession):
+        return (
+            df.writeStream.format("parquet")
+            .option("checkpointLocation", checkpoint)
+            .outputMode(mode)
+            .trigger(**trigger)
+            .start(path)
+        )
 
 
 @dataclass(frozen=True)
@@ -136,8 +179,8 @@ def start_insights_job(
 
 def _streams(spark: SparkSession, folder: str, path_news: str | None = None, path_quotes: str | None = None,
              max_files: int | None = None):
-    news = read_table_stream(spark, folder, "news_messages", max_files, path_news)
-    quotes_ = read_table_stream(spark, folder, "quote_messages", max_files, path_quotes)
+    news = replay_stream(spark, folder, "news_messages", path_news, max_files)
+    quotes_ = replay_stream(spark, folder, "quote_messages", path_quotes, max_files)
     return news, quotes_
 
 
@@ -146,7 +189,9 @@ def insights_job(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "insights-job")
     news, quotes_ = _streams(spark, folder)
     out = InsightSinks(f"{base}/history", sinks.TopicSink("parquet", f"{base}/topic"), console=True)
-    run_to_end(start_insights_job(news, quotes_, lexicon_terms(spark, folder), out, f"{base}/checkpoint", AVAILABLE_NOW))
+    with rocksdb_state(spark):
+        query = start_insights_job(news, quotes_, lexicon_terms(spark, folder), out, f"{base}/checkpoint", AVAILABLE_NOW)
+    run_to_end(query)
     return sinks.read_history(spark, out.history)
 
 
@@ -162,7 +207,7 @@ def stream_insights(spark: SparkSession, folder: str) -> DataFrame:
 def stream_window_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Closed windows of mean headline sentiment from the news topic alone."""
     base = run_dir(spark, "stream-window-sentiment")
-    news = read_table_stream(spark, folder, "news_messages")
+    news = replay_stream(spark, folder, "news_messages")
     final = pipeline.final_sentiment_windows(news, lexicon_terms(spark, folder))
     run_to_end(_file_sink(final, f"{base}/out", f"{base}/checkpoint", AVAILABLE_NOW))
     return spark.read.parquet(f"{base}/out").select("ticker", "window_start", "window_end", "avg_sentiment")
@@ -171,7 +216,7 @@ def stream_window_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 def stream_window_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Closed windows of last close and mean momentum from the quote topic alone."""
     base = run_dir(spark, "stream-window-prices")
-    final = pipeline.final_price_windows(read_table_stream(spark, folder, "quote_messages"))
+    final = pipeline.final_price_windows(replay_stream(spark, folder, "quote_messages"))
     run_to_end(_file_sink(final, f"{base}/out", f"{base}/checkpoint", AVAILABLE_NOW))
     return spark.read.parquet(f"{base}/out").select(
         "ticker", "window_start", "window_end", "last_close", "avg_momentum_pct"
@@ -181,7 +226,7 @@ def stream_window_prices(spark: SparkSession, folder: str) -> DataFrame:
 def stream_score_headlines(spark: SparkSession, folder: str) -> DataFrame:
     """Every news record scored as it arrives and appended to a table (no state)."""
     base = run_dir(spark, "stream-score-headlines")
-    news = read_table_stream(spark, folder, "news_messages")
+    news = replay_stream(spark, folder, "news_messages")
     scored = pipeline.scored_news_stream(news, lexicon_terms(spark, folder)).select(*SCORED_COLUMNS)
     run_to_end(_file_sink(scored, f"{base}/out", f"{base}/checkpoint", AVAILABLE_NOW))
     return spark.read.parquet(f"{base}/out").select(*SCORED_COLUMNS)
@@ -216,13 +261,14 @@ def stream_insights_live(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "stream-insights-live")
     news, quotes_ = _streams(spark, folder)
     live = pipeline.live_insights(news, quotes_, lexicon_terms(spark, folder))
-    query = (
-        live.writeStream.foreachBatch(revisions_writer(f"{base}/revisions", sinks.TopicSink("parquet", f"{base}/topic")))
-        .option("checkpointLocation", f"{base}/checkpoint")
-        .outputMode("update")
-        .trigger(**AVAILABLE_NOW)
-        .start()
-    )
+    with rocksdb_state(spark):
+        query = (
+            live.writeStream.foreachBatch(revisions_writer(f"{base}/revisions", sinks.TopicSink("parquet", f"{base}/topic")))
+            .option("checkpointLocation", f"{base}/checkpoint")
+            .outputMode("update")
+            .trigger(**AVAILABLE_NOW)
+            .start()
+        )
     run_to_end(query)
     revisions = spark.read.option("basePath", f"{base}/revisions").parquet(f"{base}/revisions")
     return latest_revisions(revisions)
@@ -233,7 +279,7 @@ def stream_quote_ingest(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "stream-quote-ingest")
     topic = sinks.TopicSink("parquet", f"{base}/topic")
     prev = read_table(spark, folder, "prev_closes")
-    query = start_quote_ingest(read_table_stream(spark, folder, "bar_polls"), prev, topic, f"{base}/checkpoint", AVAILABLE_NOW)
+    query = start_quote_ingest(replay_stream(spark, folder, "bar_polls"), prev, topic, f"{base}/checkpoint", AVAILABLE_NOW)
     run_to_end(query)
     return topic.read(spark)
 
@@ -256,7 +302,7 @@ def start_quote_ingest(bar_polls: DataFrame, prev_closes: DataFrame, topic: sink
 def stream_dedup_articles(spark: SparkSession, folder: str, horizon: str = dedup.DEFAULT_HORIZON) -> DataFrame:
     """Articles deduplicated on a stream with state that expires after the horizon."""
     base = run_dir(spark, "stream-dedup-articles")
-    normalized = articles.normalize_articles(read_table_stream(spark, folder, "article_polls"))
+    normalized = articles.normalize_articles(replay_stream(spark, folder, "article_polls"))
     kept = dedup.dedup_articles_stream(normalized, horizon)
     run_to_end(_file_sink(kept, f"{base}/out", f"{base}/checkpoint", AVAILABLE_NOW))
     return spark.read.parquet(f"{base}/out").select(*articles.NEWS_RECORD_COLUMNS)
@@ -315,10 +361,13 @@ def stream_restart(spark: SparkSession, folder: str, parts: int = 6, stop_after:
         return read(f"{base}/in/news"), read(f"{base}/in/quotes")
 
     news, quotes_ = streams()
-    first = start_insights_job(news, quotes_, lex, out, f"{base}/checkpoint", {"processingTime": "0 seconds"})
+    with rocksdb_state(spark):
+        first = start_insights_job(news, quotes_, lex, out, f"{base}/checkpoint", {"processingTime": "0 seconds"})
     while first.isActive and (first.lastProgress is None or first.lastProgress["batchId"] < stop_after - 1):
         time.sleep(0.2)
     first.stop()
     news, quotes_ = streams()
-    run_to_end(start_insights_job(news, quotes_, lex, out, f"{base}/checkpoint", AVAILABLE_NOW))
+    with rocksdb_state(spark):
+        second = start_insights_job(news, quotes_, lex, out, f"{base}/checkpoint", AVAILABLE_NOW)
+    run_to_end(second)
     return sinks.read_history(spark, out.history)
