@@ -31,6 +31,7 @@ larger one (or a different model) goes through :func:`score_with`.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -115,12 +116,14 @@ def _is_upper(t: Column) -> Column:
 
 
 def _lexicon_map(lexicon: Lexicon) -> Column:
+    """The lexicon as one map built from two array literals (cheap to analyse)."""
     if not lexicon.terms:
         return F.create_map().cast("map<string,double>")
-    items = []
-    for term, valence in lexicon.terms.items():
-        items.extend([F.lit(term), F.lit(float(valence))])
-    return F.create_map(*items)
+    terms = list(lexicon.terms)
+    return F.map_from_arrays(
+        F.lit(terms).cast("array<string>"),
+        F.lit([float(lexicon.terms[t]) for t in terms]).cast("array<double>"),
+    )
 
 
 def _count_char(text: Column, ch: str) -> Column:
@@ -140,21 +143,49 @@ def _amplifier(text: Column) -> Column:
 
 def _token_valences(df: DataFrame, text_col: str, lexicon: Lexicon, match_phrases: bool) -> DataFrame:
     """Adds ``_vals`` (per-token valences after rules 3-6) and ``_amp``."""
+    cols = df.columns
+    stages = _valence_stages(text_col, tuple(lexicon.terms.items()), match_phrases, _context_key())
+    # Columns each projection carries over from the one before it.
+    carried = ([], ["_tok"], ["_tok", "_low"], ["_tok", "_low", "_val", "_up", "_but"], [])
+    staged = df
+    for carry, stage in zip(carried, stages):
+        staged = staged.select(*cols, *carry, *stage)
+    return staged
+
+
+def _context_key() -> int:
+    from pyspark import SparkContext
+
+    return id(SparkContext._active_spark_context)
+
+
+@functools.lru_cache(maxsize=64)
+def _valence_stages(text_col: str, terms: tuple, match_phrases: bool, context: int) -> tuple:
+    """The projections that score ``text_col``, built once per lexicon.
+
+    Building the token expressions issues thousands of calls to the JVM, so
+    they are cached; the returned Columns are plain expressions and can be
+    used in any number of queries.
+    """
+    lexicon = Lexicon(dict(terms))
     toks = tokens(F.col(text_col))
     if match_phrases:
         toks = merge_phrases(toks, lexicon.phrases)
     lex = _lexicon_map(lexicon)
-    staged = df.withColumn("_tok", F.when(is_blank(F.col(text_col)), F.array().cast("array<string>")).otherwise(toks))
-    staged = staged.withColumn("_low", F.transform("_tok", lambda t: F.lower(F.replace(t, F.lit(_JOIN), F.lit(" ")))))
-    staged = staged.withColumn("_val", F.transform("_low", lambda l: F.try_element_at(lex, l)))
+    blank_tokens = F.array().cast("array<string>")
+    stage0 = [F.when(is_blank(F.col(text_col)), blank_tokens).otherwise(toks).alias("_tok")]
+    stage1 = [F.transform("_tok", lambda t: F.lower(F.replace(t, F.lit(_JOIN), F.lit(" ")))).alias("_low")]
     if match_phrases:
         upper = F.transform("_tok", lambda t: F.forall(F.split(t, _JOIN), _is_upper))
     else:
         upper = F.transform("_tok", lambda t, i: (F.upper(t) == t) & (F.get(F.col("_low"), i) != t))
-    staged = staged.withColumn("_up", upper)
+    stage2 = [
+        F.transform("_low", lambda l: F.try_element_at(lex, l)).alias("_val"),
+        upper.alias("_up"),
+        F.array_position("_low", "but").cast("int").alias("_but"),
+    ]
     n_up = F.size(F.filter("_up", lambda u: u))
-    staged = staged.withColumn("_capdiff", (n_up > 0) & (n_up < F.size("_tok")))
-    staged = staged.withColumn("_but", F.array_position("_low", "but").cast("int"))
+    stage3 = [((n_up > 0) & (n_up < F.size("_tok"))).alias("_capdiff")]
 
     low, val, up, capdiff, but = (F.col(c) for c in ("_low", "_val", "_up", "_capdiff", "_but"))
     w1, w2, w3 = LOOKBACK_WEIGHTS
@@ -195,9 +226,11 @@ def _token_valences(df: DataFrame, text_col: str, lexicon: Lexicon, match_phrase
             F.when(factor == F.lit(1.0), v).otherwise(v * factor)
         )
 
-    staged = staged.withColumn("_vals", F.transform("_tok", lambda t, i: at(i)))
-    staged = staged.withColumn("_amp", _amplifier(F.col(text_col)))
-    return staged.drop("_tok", "_low", "_val", "_up", "_capdiff", "_but")
+    stage4 = [
+        F.transform("_tok", lambda t, i: at(i)).alias("_vals"),
+        _amplifier(F.col(text_col)).alias("_amp"),
+    ]
+    return (stage0, stage1, stage2, stage3, stage4)
 
 
 def _compound(vals: Column, amp: Column) -> Column:
