@@ -55,26 +55,22 @@ def late_row_report(
     rows = side(topics.decode_quotes(quote_messages), "quotes").unionByName(
         side(topics.decode_news(news_messages), "news")
     )
-    # Per batch and topic the greatest event time (any row with a timestamp
-    # moves the watermark): one row per trigger interval.
-    per_batch = rows.groupBy("batch", "topic").agg(F.max("timestamp").alias("max_ts"))
-    seen = Window.partitionBy("topic").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    running = per_batch.withColumn("seen_max", F.max("max_ts").over(seen))
-    marks = (
-        running.groupBy("batch")
-        .agg(
-            F.min(F.when(F.col("topic") == "quotes", F.unix_micros("seen_max"))).alias("q"),
-            F.min(F.when(F.col("topic") == "news", F.unix_micros("seen_max"))).alias("n"),
-        )
+    # Per batch the greatest event time of each topic (any row with a
+    # timestamp moves the watermark): one row per trigger interval.
+    per_batch = rows.groupBy("batch").agg(
+        F.max(F.when(F.col("topic") == "quotes", F.unix_micros("timestamp"))).alias("q_max"),
+        F.max(F.when(F.col("topic") == "news", F.unix_micros("timestamp"))).alias("n_max"),
     )
-    # A topic that has not delivered yet holds the watermark at its start.
-    forward = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
-    marks = marks.select(
+    # What the job had seen before a batch: every strictly earlier batch.
+    # The table holds one row per trigger interval, not per message.
+    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_batch.select(
         "batch",
-        F.max("q").over(forward).alias("q"),
-        F.max("n").over(forward).alias("n"),
+        F.max("q_max").over(earlier).alias("q"),
+        F.max("n_max").over(earlier).alias("n"),
     ).select(
         "batch",
+        # A topic that has delivered nothing yet holds the watermark at its start.
         F.when(F.col("q").isNull() | F.col("n").isNull(), F.lit(None).cast("long"))
         .otherwise(F.least("q", "n") - F.lit(delay))
         .alias("wm_us"),
