@@ -151,3 +151,15 @@ def test_views(spark):
 
 def test_empty_buffer_gives_no_cards(spark):
     assert views.dashboard(_insights(spark, [])).cards.count() == 0
+
+
+def test_repartitioning_changes_nothing(spark):
+    from compare import same_rows
+
+    folder = data_dir("sf0.001")
+    news = signals.scored_news(spark, folder)
+    quotes = signals.decoded_quotes(spark, folder)
+    one = windows.insights(news, quotes, tie_breaker="msg_id").collect()
+    many = windows.insights(news.repartition(7, "headline"), quotes.repartition(5, "close"), tie_breaker="msg_id")
+    ok, msg = same_rows(one, many.collect())
+    assert ok, msg

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.operators.articles import NEWS_RECORD_COLUMNS
@@ -42,15 +43,15 @@ def _keep_first(horizon_us: int):
         for pdf in chunks:
             if pdf.empty:
                 continue
-            top = pdf.sort_values(["poll_ts", "fetch_id"], kind="mergesort").iloc[:1]
-            if best is None or (top["poll_ts"].iloc[0], top["fetch_id"].iloc[0]) < (
-                best["poll_ts"].iloc[0],
+            top = pdf.sort_values(["_ts_us", "fetch_id"], kind="mergesort").iloc[:1]
+            if best is None or (top["_ts_us"].iloc[0], top["fetch_id"].iloc[0]) < (
+                best["_ts_us"].iloc[0],
                 best["fetch_id"].iloc[0],
             ):
                 best = top
         if best is None:
             return
-        ts_us = int(pd.Timestamp(best["poll_ts"].iloc[0]).value // 1000)
+        ts_us = int(best["_ts_us"].iloc[0])
         last = state.get[0] if state.exists else None
         if last is not None and ts_us - last <= horizon_us:
             return
@@ -69,11 +70,13 @@ def dedup_articles_stream(normalized: DataFrame, horizon: str = DEFAULT_HORIZON)
     poll_ts lags by the horizon, so only sightings older than that are
     treated as late.
     """
-    tz = normalized.sparkSession.conf.get("spark.sql.session.timeZone")
-    if tz not in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
-        raise ValueError(f"the session time zone must be UTC for event-time state, not {tz}")
     horizon_us = _horizon_us(horizon)
-    rows = normalized.select("uid", "ticker", "poll_ts", "fetch_id", "headline", "summary", "publisher", "link")
+    # Event times reach the state function as epoch microseconds, so no time
+    # zone is involved in comparing them or in setting timeouts.
+    rows = normalized.select(
+        "uid", "ticker", "poll_ts", F.unix_micros("poll_ts").alias("_ts_us"), "fetch_id",
+        "headline", "summary", "publisher", "link",
+    )
     return (
         rows.withWatermark("poll_ts", horizon)
         .groupBy("uid")

@@ -334,7 +334,7 @@ def replay_files(df: DataFrame, path: str, time_col: str, parts: int, bounds: tu
     return bounds
 
 
-def stream_restart(spark: SparkSession, folder: str, parts: int = 6, stop_after: int = 2) -> DataFrame:
+def stream_restart(spark: SparkSession, folder: str, parts: int = 4, stop_after: int = 2) -> DataFrame:
     """Stop the insight job mid-input and resume it from its checkpoint.
 
     Both topics are replayed in ``parts`` micro-batches; the job is stopped
