@@ -179,8 +179,16 @@ def _valence_stages(text_col: str, terms: tuple, match_phrases: bool, context: i
         upper = F.transform("_tok", lambda t: F.forall(F.split(t, _JOIN), _is_upper))
     else:
         upper = F.transform("_tok", lambda t, i: (F.upper(t) == t) & (F.get(F.col("_low"), i) != t))
+    # Map lookups scan the map's keys; a hash-set membership test (Spark plans
+    # an IN over many literals as one) first lets the many non-lexicon tokens
+    # skip the scan.
+    known = list(lexicon.terms)
+
+    def valence(low: Column) -> Column:
+        return F.when(low.isin(*known), F.try_element_at(lex, low)) if known else F.lit(None).cast("double")
+
     stage2 = [
-        F.transform("_low", lambda l: F.try_element_at(lex, l)).alias("_val"),
+        F.transform("_low", valence).alias("_val"),
         upper.alias("_up"),
         F.array_position("_low", "but").cast("int").alias("_but"),
     ]
