@@ -30,6 +30,7 @@ def _write_step(spark, folder, step, records):
     df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/step-{step:02d}")
 
 
+# The topic records below are made up for the tests.
 def _news(ticker, ts, headline):
     value = sinks_json({"ticker": ticker, "timestamp": ts.isoformat(), "headline": headline,
                         "summary": "", "publisher": "unknown", "link": ""})
@@ -151,7 +152,7 @@ def test_stream_equals_batch_rows_of_closed_windows(spark):
 def test_restart_equals_uninterrupted_run(spark):
     folder = data_dir("sf0.001")
     restarted = jobs.stream_restart(spark, folder, parts=4, stop_after=2)
-    uninterrupted = jobs.stream_restart(spark, folder, parts=4, stop_after=0)
+    uninterrupted = jobs.stream_restart(spark, folder, parts=4, stop_after=None)
     assert uninterrupted.count() > 0
     ok, msg = same_rows(restarted.collect(), uninterrupted.collect())
     assert ok, msg

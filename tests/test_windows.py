@@ -163,3 +163,16 @@ def test_repartitioning_changes_nothing(spark):
     many = windows.insights(news.repartition(7, "headline"), quotes.repartition(5, "close"), tie_breaker="msg_id")
     ok, msg = same_rows(one, many.collect())
     assert ok, msg
+
+
+def test_latest_insights_runs_on_a_stream(spark, tmp_path):
+    df = _insights(spark, ROWS)
+    df.write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(schemas.INSIGHT).parquet(str(tmp_path / "in"))
+    q = views.latest_insights(stream).writeStream.format("memory").queryName("latest_cards").outputMode("complete").start()
+    try:
+        q.processAllAvailable()
+        got = {r.ticker: r.window_start for r in spark.sql("SELECT * FROM latest_cards").collect()}
+    finally:
+        q.stop()
+    assert got == {"A": T + M, "B": T + M, "C": T - 10 * M}

@@ -137,9 +137,10 @@ def write_history_batch(df: DataFrame, path: str, batch_id: int) -> bool:
     """Append one batch of insight rows to the Parquet history, idempotently.
 
     Each batch lands in its own ``batch_id=N`` subfolder. A batch whose
-    subfolder was already committed (it holds ``_SUCCESS``) is skipped, so a
-    replay after a failure never writes rows twice and never rewrites rows
-    already in the folder. Returns whether anything was written.
+    subfolder was already committed (it holds ``_SUCCESS``, written last by
+    the commit) is skipped, so a replay after a failure never writes rows
+    twice; nothing is ever deleted or rewritten. Returns whether anything
+    was written.
     """
     target = history_batch_path(path, batch_id)
     spark = df.sparkSession
@@ -149,7 +150,7 @@ def write_history_batch(df: DataFrame, path: str, batch_id: int) -> bool:
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("append").parquet(target)
     return True
 
 

@@ -10,13 +10,13 @@ job wrote; ``start_*`` functions start long-running jobs for deployment.
 
 from __future__ import annotations
 
-import time
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark import schemas
 from tidemark.config import DEFAULT_WINDOW, HISTORY_TRIGGER, WindowSpec
 from tidemark.operators import articles, quotes
 from tidemark.operators.lexicon import Lexicon
@@ -26,7 +26,6 @@ from tidemark.session import run_dir
 from tidemark.sources import sinks
 from tidemark.sources.tables import read_table, read_table_stream
 from tidemark.streaming import dedup, pipeline
-from tidemark.streaming.late import stream_late_rows
 
 AVAILABLE_NOW = {"availableNow": True}
 CONSOLE_PREVIEW_ROWS = 20
@@ -107,7 +106,7 @@ def guard_partitions(spark: SparkSession, checkpoint: str) -> None:
                 f"partitions, the session asks for {wanted}; restore the setting or start a new checkpoint"
             )
         return
-    spark.createDataFrame([(wanted,)], "shuffle_partitions int").coalesce(1).write.mode("overwrite").json(marker)
+    spark.createDataFrame([(wanted,)], "shuffle_partitions int").coalesce(1).write.mode("errorifexists").json(marker)
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, mode: str = "append"):
@@ -313,13 +312,11 @@ def stream_dedup_articles(spark: SparkSession, folder: str, horizon: str = dedup
 # ---------------------------------------------------------------------------
 
 
-def replay_files(df: DataFrame, path: str, time_col: str, parts: int, bounds: tuple | None = None) -> tuple:
-    """Write ``df`` as ``parts`` files in ``time_col`` order, oldest first.
+def time_parts(df: DataFrame, time_col: str, parts: int, bounds: tuple | None = None) -> tuple[DataFrame, tuple]:
+    """Tag rows with ``_part``: ``parts`` consecutive equal ranges of ``time_col``.
 
-    A file stream source picks files up in modification order, so reading
-    ``path`` with ``maxFilesPerTrigger=1`` replays the table in ``parts``
-    micro-batches of consecutive time ranges. Returns the (min, max) bounds
-    used, so several tables can be cut at the same instants.
+    Returns the tagged rows and the (min, max) bounds used, so several tables
+    can be cut at the same instants.
     """
     if bounds is None:
         row = df.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi")).collect()[0]
@@ -328,46 +325,52 @@ def replay_files(df: DataFrame, path: str, time_col: str, parts: int, bounds: tu
     lo_us = F.unix_micros(F.lit(lo).cast("timestamp"))
     span = F.lit(max(1, int((hi - lo).total_seconds() * 1e6) + 1))
     bucket = F.least(F.floor((F.unix_micros(F.col(time_col)) - lo_us) * F.lit(parts) / span), F.lit(parts - 1))
-    tagged = df.withColumn("_part", F.greatest(bucket, F.lit(0)).cast("int"))
-    for p in range(parts):
-        tagged.filter(F.col("_part") == p).drop("_part").coalesce(1).write.mode("overwrite").parquet(f"{path}/part-{p:04d}")
-    return bounds
+    return df.withColumn("_part", F.greatest(bucket, F.lit(0)).cast("int")), bounds
 
 
-def stream_restart(spark: SparkSession, folder: str, parts: int = 4, stop_after: int = 2) -> DataFrame:
+def stream_restart(spark: SparkSession, folder: str, parts: int = 4, stop_after: int | None = 2) -> DataFrame:
     """Stop the insight job mid-input and resume it from its checkpoint.
 
-    Both topics are replayed in ``parts`` micro-batches; the job is stopped
-    once ``stop_after`` batches have completed and restarted on the same
-    checkpoint. Returns the history, which equals an uninterrupted run's.
+    Both topics arrive in ``parts`` consecutive publish-time ranges, each
+    written to the input folders while the job runs and then processed.
+    Right after range ``stop_after`` is written the job is stopped (possibly
+    in the middle of a batch) and restarted on the same checkpoint before the
+    next range arrives, so every micro-batch holds the same rows as in an
+    uninterrupted run. Returns the history, which equals that run's.
     """
     base = run_dir(spark, "stream-restart")
-    news_t = read_table(spark, folder, "news_messages")
-    quote_t = read_table(spark, folder, "quote_messages")
-    bounds = replay_files(quote_t, f"{base}/in/quotes", "publish_ts", parts)
-    replay_files(news_t, f"{base}/in/news", "publish_ts", parts, bounds)
+    quote_t, bounds = time_parts(read_table(spark, folder, "quote_messages"), "publish_ts", parts)
+    news_t, _ = time_parts(read_table(spark, folder, "news_messages"), "publish_ts", parts, bounds)
     lex = lexicon_terms(spark, folder)
     out = InsightSinks(f"{base}/history", sinks.TopicSink("parquet", f"{base}/topic"))
 
     def read(path: str) -> DataFrame:
-        return (
-            spark.readStream.schema(news_t.schema)
-            .option("maxFilesPerTrigger", "1")
-            .option("recursiveFileLookup", "true")
-            .parquet(path)
-        )
+        return spark.readStream.schema(schemas.MESSAGE).option("recursiveFileLookup", "true").parquet(path)
 
-    def streams():
-        return read(f"{base}/in/news"), read(f"{base}/in/quotes")
+    def start():
+        with rocksdb_state(spark):
+            return start_insights_job(
+                read(f"{base}/in/news"), read(f"{base}/in/quotes"), lex, out, f"{base}/checkpoint",
+                {"processingTime": "0 seconds"},
+            )
 
-    news, quotes_ = streams()
-    with rocksdb_state(spark):
-        first = start_insights_job(news, quotes_, lex, out, f"{base}/checkpoint", {"processingTime": "0 seconds"})
-    while first.isActive and (first.lastProgress is None or first.lastProgress["batchId"] < stop_after - 1):
-        time.sleep(0.2)
-    first.stop()
-    news, quotes_ = streams()
-    with rocksdb_state(spark):
-        second = start_insights_job(news, quotes_, lex, out, f"{base}/checkpoint", AVAILABLE_NOW)
-    run_to_end(second)
+    def arrive(p: int) -> None:
+        for name, table in (("news", news_t), ("quotes", quote_t)):
+            rows = table.filter(F.col("_part") == p).drop("_part")
+            rows.write.mode("errorifexists").parquet(f"{base}/in/{name}/part-{p:04d}")
+
+    arrive(0)
+    query = start()
+    try:
+        for p in range(parts):
+            if p:
+                arrive(p)
+            if p == stop_after:
+                query.stop()
+                query = start()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
     return sinks.read_history(spark, out.history)
