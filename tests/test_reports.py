@@ -78,3 +78,41 @@ def test_quarantine_tables_keep_raw_bytes(spark, tmp_path):
     stored = spark.read.parquet(out)
     assert stored.count() == reasons.count() > 0
     assert set(stored.columns) >= {"msg_id", "publish_ts", "reason", "key", "value"}
+
+
+def test_pluggable_scorer_job_equals_native_scoring(spark):
+    folder = data_dir("sf0.001")
+    native = {r.msg_id: (r.compound, r.label) for r in signals.score_headlines(spark, folder).collect()}
+    plugged = {r.msg_id: (r.compound, r.label) for r in signals.score_with_scorer(spark, folder).collect()}
+    assert native.keys() == plugged.keys()
+    for k, (c, label) in native.items():
+        assert plugged[k][0] == pytest.approx(c, abs=1e-4 + 1e-12)
+
+
+def test_publishing_jobs_round_trip(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.plans import ingest
+    from tidemark.sources import topics
+
+    folder = data_dir("sf0.001")
+    cols = [f.name for f in schemas.QUOTE.fields]
+    records = ingest.quote_ingest(spark, folder)
+    decoded = topics.decode_quotes(records.withColumn("msg_id", F.lit(0)).withColumn("publish_ts", F.current_timestamp()))
+    snaps = ingest.quote_snapshots(spark, folder)
+    assert decoded.select(*cols).exceptAll(snaps).count() == 0 and snaps.exceptAll(decoded.select(*cols)).count() == 0
+    news_cols = [f.name for f in schemas.NEWS.fields]
+    news = ingest.news_ingest(spark, folder)
+    back = topics.decode_news(news.withColumn("msg_id", F.lit(0)).withColumn("publish_ts", F.current_timestamp()))
+    first = ingest.dedup_articles(spark, folder).select(*news_cols)
+    assert back.select(*news_cols).exceptAll(first).count() == 0 and first.exceptAll(back.select(*news_cols)).count() == 0
+
+
+def test_insights_job_history_equals_append_stream(spark):
+    from compare import same_rows
+
+    from tidemark.streaming import jobs
+
+    folder = data_dir("sf0.001")
+    ok, msg = same_rows(jobs.insights_job(spark, folder).collect(), jobs.stream_insights(spark, folder).collect())
+    assert ok, msg
