@@ -145,3 +145,18 @@ def test_pluggable_scorer(spark):
 def test_default_path_runs_no_python(spark, small):
     plan = signals.insights(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_real_headlines_agree_with_phrases(spark, small):
+    terms = signals.lexicon_terms(spark, small)
+    scored = signals.scored_news(spark, small, match_phrases=True).select("headline", "compound").collect()
+    scorer = LexiconScorer(terms.terms, match_phrases=True)
+    assert any(" " in t for t in terms.terms)
+    for row in scored:
+        assert row.compound == pytest.approx(scorer(row.headline), abs=1e-4 + 1e-12), row.headline
+
+
+def test_merge_with_builtin_finance_terms(spark):
+    base = spark.createDataFrame([("rally", 1.0), ("good", 1.9)], "term string, valence double")
+    merged = {r.term: r.valence for r in lex.merge_lexicons(base, lex.finance_terms(spark)).collect()}
+    assert merged["rally"] == 2.0 and merged["good"] == 1.9 and len(merged) == len(lex.FINANCE_TERMS) + 1
