@@ -144,3 +144,20 @@ def test_numbers_given_as_strings_are_null(spark):
     row = topics.decode_quotes(_messages(spark, values)).first()
     assert row.close is None and math.isnan(row.momentum_pct)
     assert row.high is None and row.low == float("-inf")
+
+
+def test_record_folders_read_as_batch_and_stream(spark, tmp_path, small):
+    folder = str(tmp_path / "topic")
+    sink = sinks.TopicSink("parquet", folder)
+    sink.write_batch(read_table(spark, small, "quote_messages"))
+    source = sinks.TopicSink("parquet", folder)
+    batch = sinks.read_records(spark, source, stream=False)
+    assert batch.count() == read_table(spark, small, "quote_messages").count()
+    stream = sinks.read_records(spark, source)
+    assert stream.isStreaming
+    q = sinks.write_console(topics.decode_quotes(stream).select("msg_id", "ticker", "close"))
+    try:
+        q.processAllAvailable()
+        assert q.lastProgress["numInputRows"] == batch.count()
+    finally:
+        q.stop()

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_SIGNAL, DEFAULT_WINDOW, SignalSpec, WindowSpec
-from tidemark.functions.signals import composite_score, composite_signal, signal_from_score
+from tidemark.functions.signals import composite_score, composite_signal
 
 INSIGHT_COLUMNS = (
     "ticker",
@@ -131,11 +131,6 @@ def with_score(fused: DataFrame, spec: SignalSpec = DEFAULT_SIGNAL) -> DataFrame
     return fused.withColumn("score", composite_score("avg_sentiment", "avg_momentum_pct", spec))
 
 
-def with_signal(scored: DataFrame, spec: SignalSpec = DEFAULT_SIGNAL) -> DataFrame:
-    """Adds ``signal`` from an existing ``score`` column."""
-    return scored.withColumn("signal", signal_from_score("score", spec))
-
-
 def insights(
     scored_news: DataFrame,
     quotes: DataFrame,
