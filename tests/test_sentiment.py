@@ -160,3 +160,19 @@ def test_merge_with_builtin_finance_terms(spark):
     base = spark.createDataFrame([("rally", 1.0), ("good", 1.9)], "term string, valence double")
     merged = {r.term: r.valence for r in lex.merge_lexicons(base, lex.finance_terms(spark)).collect()}
     assert merged["rally"] == 2.0 and merged["good"] == 1.9 and len(merged) == len(lex.FINANCE_TERMS) + 1
+
+
+def test_large_lexicon_uses_buckets_and_agrees(spark):
+    import random
+
+    rng = random.Random(7)
+    # A made-up lexicon, large enough to be split into hash buckets.
+    words = [f"w{i}" for i in range(3000)] + list(lex.FINANCE_TERMS)
+    terms = {w: round(rng.uniform(-4, 4), 1) or 0.5 for w in words}
+    big = lex.Lexicon(terms)
+    vocab = words[:50] + ["very", "not", "but", "the", "W7", "x"]
+    texts = [" ".join(rng.choice(vocab) for _ in range(rng.randint(0, 12))) + rng.choice(["", "!", "??"]) for _ in range(40)]
+    scorer = LexiconScorer(terms)
+    rows = _score(spark, texts, lexicon=big)
+    for text, row in zip(texts, rows):
+        assert row.compound == pytest.approx(scorer(text), abs=1e-4 + 1e-12), text

@@ -25,17 +25,19 @@ NLTK's idiom, 'least' and 'kind of' special cases are not applied.
 Everything is built from ``split``, ``transform``, ``filter`` and
 ``aggregate`` over one row's tokens, so scoring is stateless, partitions
 with the data and needs no Python worker. The lexicon is embedded in the
-plan as a map literal, which suits lexicons up to a few thousand terms; a
-larger one (or a different model) goes through :func:`score_with`.
+plan: a small one as a map behind a hash-set IN test, a large one (above a
+few hundred terms) as many small maps bucketed by the token's hash. Lexicons beyond
+``MAX_NATIVE_TERMS``, or other models, go through :func:`score_with`.
 """
 
 from __future__ import annotations
 
 import functools
+import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,15 +117,44 @@ def _is_upper(t: Column) -> Column:
     return (F.upper(t) == t) & (F.lower(t) != t)
 
 
+# Above this many terms the lexicon is split into hash buckets of about
+# BUCKET_SIZE terms each, so a lookup scans one small map, not all terms.
+BUCKET_THRESHOLD = 256
+BUCKET_SIZE = 8
+
+
+def _lexicon_lookup(lexicon: Lexicon) -> Callable[[Column], Column]:
+    """A function from a lower-cased token to its valence (NULL if absent).
+
+    Map lookups scan the map's keys. A small lexicon is one map behind an IN
+    over its terms (planned as a hash set), so only lexicon tokens scan it; a
+    large one is split into small maps and each token reads the one bucket
+    that Spark's ``hash`` of the token selects.
+    """
+    terms = list(lexicon.terms)
+    if not terms:
+        return lambda low: F.lit(None).cast("double")
+    if len(terms) <= BUCKET_THRESHOLD:
+        lex = _lexicon_map(lexicon)
+        return lambda low: F.when(low.isin(*terms), F.try_element_at(lex, low))
+    n = len(terms) // BUCKET_SIZE + 1
+    spark = SparkSession.getActiveSession()
+    listed = F.explode(F.from_json(F.lit(json.dumps(terms)), "array<string>")).alias("term")
+    ids = spark.range(1).select(listed).select("term", F.pmod(F.hash("term"), F.lit(n)).alias("b")).collect()
+    buckets: list[dict[str, float]] = [{} for _ in range(n)]
+    for row in ids:
+        buckets[row["b"]][row["term"]] = float(lexicon.terms[row["term"]])
+    # One JSON text literal, parsed once when the optimizer folds constants.
+    maps = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,double>>")
+    return lambda low: F.try_element_at(F.get(maps, F.pmod(F.hash(low), F.lit(n))), low)
+
+
 def _lexicon_map(lexicon: Lexicon) -> Column:
-    """The lexicon as one map built from two array literals (cheap to analyse)."""
+    """The lexicon as one map literal: a JSON text parsed once when the
+    optimizer folds constants (one expression, cheap to build)."""
     if not lexicon.terms:
         return F.create_map().cast("map<string,double>")
-    terms = list(lexicon.terms)
-    return F.map_from_arrays(
-        F.lit(terms).cast("array<string>"),
-        F.lit([float(lexicon.terms[t]) for t in terms]).cast("array<double>"),
-    )
+    return F.from_json(F.lit(json.dumps({t: float(v) for t, v in lexicon.terms.items()})), "map<string,double>")
 
 
 def _count_char(text: Column, ch: str) -> Column:
@@ -171,7 +202,7 @@ def _valence_stages(text_col: str, terms: tuple, match_phrases: bool, context: i
     toks = tokens(F.col(text_col))
     if match_phrases:
         toks = merge_phrases(toks, lexicon.phrases)
-    lex = _lexicon_map(lexicon)
+    lookup = _lexicon_lookup(lexicon)
     blank_tokens = F.array().cast("array<string>")
     stage0 = [F.when(is_blank(F.col(text_col)), blank_tokens).otherwise(toks).alias("_tok")]
     stage1 = [F.transform("_tok", lambda t: F.lower(F.replace(t, F.lit(_JOIN), F.lit(" ")))).alias("_low")]
@@ -179,16 +210,8 @@ def _valence_stages(text_col: str, terms: tuple, match_phrases: bool, context: i
         upper = F.transform("_tok", lambda t: F.forall(F.split(t, _JOIN), _is_upper))
     else:
         upper = F.transform("_tok", lambda t, i: (F.upper(t) == t) & (F.get(F.col("_low"), i) != t))
-    # Map lookups scan the map's keys; a hash-set membership test (Spark plans
-    # an IN over many literals as one) first lets the many non-lexicon tokens
-    # skip the scan.
-    known = list(lexicon.terms)
-
-    def valence(low: Column) -> Column:
-        return F.when(low.isin(*known), F.try_element_at(lex, low)) if known else F.lit(None).cast("double")
-
     stage2 = [
-        F.transform("_low", valence).alias("_val"),
+        F.transform("_low", lookup).alias("_val"),
         upper.alias("_up"),
         F.array_position("_low", "but").cast("int").alias("_but"),
     ]
