@@ -50,7 +50,13 @@ def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> Data
     """
     if df.isStreaming:
         return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Without access to the scan's splits (e.g. a remote client session)
+        # the input is left as it is.
+        return df
+    if splits >= target:
         return df
     return df.repartition(target, *keys)
