@@ -120,11 +120,17 @@ def test_history_write_is_idempotent(spark, tmp_path):
         schemas.INSIGHT,
     )
     path = str(tmp_path / "history")
+    assert sinks.read_history(spark, path).count() == 0
     assert sinks.write_history_batch(df, path, 0)
     assert not sinks.write_history_batch(df, path, 0)
     sinks.write_history_batch(df.withColumn("ticker", F.lit("MSFT")), path, 1)
+    # A write cut off before its commit marker (files present, no marker) is never read.
+    df.withColumn("ticker", F.lit("LOST")).write.parquet(f"{path}/batch_id=2/attempt=cut")
+    df.withColumn("ticker", F.lit("DUP")).write.parquet(f"{path}/batch_id=1/attempt=stray")
     back = sinks.read_history(spark, path).collect()
     assert sorted(r.ticker for r in back) == ["AAPL", "MSFT"] and math.isnan(back[0].last_close)
+    assert sinks.write_history_batch(df.withColumn("ticker", F.lit("LATE")), path, 2)
+    assert sorted(r.ticker for r in sinks.read_history(spark, path).collect()) == ["AAPL", "LATE", "MSFT"]
 
 
 def test_fan_out_sinks_agree(spark, small, tmp_path):

@@ -127,7 +127,7 @@ def _exists(spark, path):
 def _live_rows(spark, path):
     if not _exists(spark, path):
         return {}
-    revisions = spark.read.option("basePath", path).parquet(path)
+    revisions = sinks.read_history(spark, path, with_batch=True)
     return {r.window_start.strftime("%H:%M"): (r.avg_sentiment, r.avg_momentum_pct)
             for r in jobs.latest_revisions(revisions).collect()}
 

@@ -12,6 +12,7 @@ files with the same ``key``/``value`` columns (for replays and tests).
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -133,35 +134,64 @@ def history_batch_path(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 
 
-def write_history_batch(df: DataFrame, path: str, batch_id: int) -> bool:
-    """Append one batch of insight rows to the Parquet history, idempotently.
+def _commits_path(path: str) -> str:
+    return f"{path.rstrip('/')}/_commits"
 
-    Each batch lands in its own ``batch_id=N`` subfolder. A batch whose
-    subfolder was already committed (it holds ``_SUCCESS``, written last by
-    the commit) is skipped, so a replay after a failure never writes rows
-    twice; nothing is ever deleted or rewritten. Returns whether anything
-    was written.
-    """
-    target = history_batch_path(path, batch_id)
-    spark = df.sparkSession
+
+COMMIT_SCHEMA = "batch_id long, attempt string"
+
+
+def _committed(spark: SparkSession, path: str) -> DataFrame | None:
+    """(batch_id, attempt) of every committed write, or None before the first."""
     try:
-        spark.read.format("text").load(f"{target}/_SUCCESS")
-        return False
+        return spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(_commits_path(path))
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-    df.write.mode("append").parquet(target)
+        return None
+
+
+def write_history_batch(df: DataFrame, path: str, batch_id: int) -> bool:
+    """Append one batch of insight rows to the Parquet history, exactly once.
+
+    Rows go to a fresh ``batch_id=N/attempt=<id>`` folder; after that job has
+    committed, a marker row is added to the history's commit log
+    (``_commits``, which Parquet readers skip). A batch already in the log is
+    skipped, so replays never add rows twice, and readers keep only committed
+    attempts, so a write cut off half way is never seen. Nothing is deleted
+    or rewritten. Returns whether the batch was written.
+    """
+    spark = df.sparkSession
+    commits = _committed(spark, path)
+    if commits is not None and commits.filter(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0:
+        return False
+    attempt = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{history_batch_path(path, batch_id)}/attempt={attempt}")
+    marker = spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA).coalesce(1)
+    marker.write.mode("errorifexists").json(f"{_commits_path(path)}/commit-{batch_id}-{attempt}")
     return True
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """Every insight row in the history folder."""
-    return (
-        spark.read.schema(schemas.INSIGHT)
-        .option("basePath", path)
-        .parquet(path)
-        .select(*[f.name for f in schemas.INSIGHT.fields])
-    )
+def read_history(spark: SparkSession, path: str, batch_id: int | None = None, with_batch: bool = False) -> DataFrame:
+    """The insight rows of every committed batch (or of one batch).
+
+    One committed attempt per batch is kept (the smallest id, should two
+    concurrent retries both have committed). ``with_batch`` adds the
+    ``batch_id`` each row was written in.
+    """
+    columns = [f.name for f in schemas.INSIGHT.fields] + (["batch_id"] if with_batch else [])
+    commits = _committed(spark, path)
+    if commits is None:
+        empty = spark.createDataFrame([], schemas.INSIGHT)
+        return empty.withColumn("batch_id", F.lit(None).cast("long")) if with_batch else empty
+    if batch_id is not None:
+        commits = commits.filter(F.col("batch_id") == F.lit(batch_id))
+    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    schema = T.StructType(schemas.INSIGHT.fields + [
+        T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType()),
+    ])
+    rows = spark.read.schema(schema).option("basePath", path).parquet(path)
+    return rows.join(F.broadcast(chosen) if batch_id is not None else chosen, ["batch_id", "attempt"], "left_semi").select(*columns)
 
 
 def write_console(df: DataFrame, checkpoint: str | None = None, mode: str = "append"):

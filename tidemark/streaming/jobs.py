@@ -269,8 +269,7 @@ def stream_insights_live(spark: SparkSession, folder: str) -> DataFrame:
             .start()
         )
     run_to_end(query)
-    revisions = spark.read.option("basePath", f"{base}/revisions").parquet(f"{base}/revisions")
-    return latest_revisions(revisions)
+    return latest_revisions(sinks.read_history(spark, f"{base}/revisions", with_batch=True))
 
 
 def stream_quote_ingest(spark: SparkSession, folder: str) -> DataFrame:
