@@ -176,11 +176,8 @@ def start_insights_job(
 # ---------------------------------------------------------------------------
 
 
-def _streams(spark: SparkSession, folder: str, path_news: str | None = None, path_quotes: str | None = None,
-             max_files: int | None = None):
-    news = replay_stream(spark, folder, "news_messages", path_news, max_files)
-    quotes_ = replay_stream(spark, folder, "quote_messages", path_quotes, max_files)
-    return news, quotes_
+def _streams(spark: SparkSession, folder: str):
+    return replay_stream(spark, folder, "news_messages"), replay_stream(spark, folder, "quote_messages")
 
 
 def insights_job(spark: SparkSession, folder: str) -> DataFrame:
