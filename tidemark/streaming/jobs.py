@@ -324,7 +324,7 @@ def time_parts(df: DataFrame, time_col: str, parts: int, bounds: tuple | None =
     return df.withColumn("_part", F.greatest(bucket, F.lit(0)).cast("int")), bounds
 
 
-def stream_restart(spark: SparkSession, folder: str, parts: int = 4, stop_after: int | None = 2) -> DataFrame:
+def stream_restart(spark: SparkSession, folder: str, parts: int = 3, stop_after: int | None = 1) -> DataFrame:
     """Stop the insight job mid-input and resume it from its checkpoint.
 
     Both topics arrive in ``parts`` consecutive publish-time ranges, each
