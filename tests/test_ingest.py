@@ -1,4 +1,4 @@
-"""Bars, previous closes, watchlists and articles: cases, laws and reference SQL."""
+"""Bars, previous closes, watchlists and articles: cases, laws and expected SQL."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ UTC = dt.timezone.utc
 T = dt.datetime(2026, 1, 5, 15, 0, tzinfo=UTC)
 NAN = float("nan")
 
-REFERENCE = {
+EXPECTED_SQL = {
     "complete_bars": ingest.COMPLETE_BARS_SQL,
     "latest_bar": ingest.LATEST_BAR_SQL,
     "previous_close_lookup": ingest.PREVIOUS_CLOSE_LOOKUP_SQL,
@@ -36,15 +36,15 @@ REFERENCE = {
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(REFERENCE))
-def test_matches_reference_sql(spark, name, folder):
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
+def test_matches_expected_sql(spark, name, folder):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     got = getattr(ingest, name)(spark, path).collect()
-    ok, msg = same_rows(got, duckdb_rows(path, REFERENCE[name]))
+    ok, msg = same_rows(got, duckdb_rows(path, EXPECTED_SQL[name]))
     assert ok, msg
 
 
-def test_lexicon_overlay_matches_reference_sql(spark):
+def test_lexicon_overlay_matches_expected_sql(spark):
     path = data_dir("sf0.01")
     ok, msg = same_rows(signals.lexicon_overlay(spark, path).collect(), duckdb_rows(path, signals.LEXICON_OVERLAY_SQL))
     assert ok, msg

@@ -1,7 +1,8 @@
 """Default parameters of the signal pipeline.
 
-All of them can be overridden per call; the defaults are the values the
-original polling application was configured with.
+All of them can be overridden per call; the defaults are the pipeline's
+standard settings (five tickers, 5-minute windows sliding by one minute,
+a 2-minute watermark, a one-minute history trigger).
 """
 
 from __future__ import annotations

@@ -18,7 +18,7 @@ FINANCE = "finance"
 # lexicon in the query plan. Larger lexicons go through score_with().
 MAX_NATIVE_TERMS = 20000
 
-# The finance terms of the original analyser, on VADER's -4..+4 scale.
+# Built-in finance terms and their valences, on the -4..+4 scale of VADER.
 FINANCE_TERMS = {
     "beat estimates": 3.0,
     "beats estimates": 3.0,

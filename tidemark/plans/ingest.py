@@ -129,7 +129,7 @@ def watchlist_insights(spark: SparkSession, folder: str, watchlist_id: int | Non
 
 
 
-# Reference SQL (DuckDB) stating what the bar and article jobs return, over
+# SQL (DuckDB) stating what the bar and article jobs return, over
 # views named like the input tables. Timestamps are given as UTC wall time.
 
 # NaN is tested on the text form: DuckDB's isnan() does not flag the NaN

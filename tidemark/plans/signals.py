@@ -160,7 +160,7 @@ def quarantine_news_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) for the merged lexicon, over a view named lexicon_entries.
+# SQL (DuckDB) stating the merged lexicon, over a view named lexicon_entries.
 LEXICON_OVERLAY_SQL = """
 SELECT term, valence, source FROM (
   SELECT term, valence, source,
