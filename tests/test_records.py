@@ -167,3 +167,9 @@ def test_record_folders_read_as_batch_and_stream(spark, tmp_path, small):
         assert q.lastProgress["numInputRows"] == batch.count()
     finally:
         q.stop()
+
+
+def test_values_are_parsed_once(spark, small):
+    # The NULL-ticker filter and the join keys must not pull the parse into a pushed-down filter.
+    plan = signals.window_prices(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(StructField(ticker") == 1
