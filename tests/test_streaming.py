@@ -193,3 +193,16 @@ def test_stream_dedup_bounds(spark):
     short = jobs.stream_dedup_articles(spark, folder, horizon="2 minutes")
     assert short.count() >= batch.count()
     assert short.select("uid").distinct().count() == batch.count()
+
+
+def test_single_topic_streams_equal_closed_batch_windows(spark):
+    folder = data_dir("sf0.001")
+    for stream_job, batch_job, decoded in (
+        (jobs.stream_window_sentiment, signals.window_sentiment, signals.decoded_news),
+        (jobs.stream_window_prices, signals.window_prices, signals.decoded_quotes),
+    ):
+        latest = decoded(spark, folder).filter(F.col("timestamp").isNotNull()).agg(F.max("timestamp")).first()[0]
+        closed = batch_job(spark, folder).filter(F.col("window_end") <= F.lit(latest - dt.timedelta(minutes=2)))
+        assert closed.count() > 0
+        ok, msg = same_rows(stream_job(spark, folder).collect(), closed.collect())
+        assert ok, msg
