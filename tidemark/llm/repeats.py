@@ -23,15 +23,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.spans import ragged, span_hashes, text_slices, window_hashes, word_spans
+from tidemark.llm.spans import mix, ragged, span_hashes, text_slices, window_hashes, word_spans
 
 WINDOW = 20
 BLOCK = 10
 
 #: Occurrences of window hashes, packed: for each document its id and number
 #: of occurrences, then all hashes and the steps between word positions.
-#: ``settled`` marks occurrences that are already known to be hits.
-PACKED = "part int, settled boolean, docs binary, counts binary, hashes binary, steps binary"
+#: ``settled`` marks occurrences that are already known to be hits, and
+#: ``origin`` the documents that were read together.
+PACKED = "part int, origin long, settled boolean, docs binary, counts binary, hashes binary, steps binary"
+#: Hits go back packed in the same way, one row for each origin and part.
+PACKED_HITS = "origin long, docs binary, places binary"
 HITS = "doc_id long, places array<int>"
 
 
@@ -41,7 +44,7 @@ def _planes(steps: np.ndarray) -> bytes:
     return steps.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def _pack(parts: int, settled: bool, docs: np.ndarray, places: np.ndarray, hashes: np.ndarray, part: np.ndarray) -> pa.RecordBatch:
+def _pack(origin: int, settled: bool, docs: np.ndarray, places: np.ndarray, hashes: np.ndarray, part: np.ndarray) -> pa.RecordBatch:
     """Occurrences, which stand in order of document, as one row per part."""
     order = np.argsort(part, kind="stable")
     docs, places, hashes, part = docs[order], places[order], hashes[order], part[order]
@@ -53,10 +56,10 @@ def _pack(parts: int, settled: bool, docs: np.ndarray, places: np.ndarray, hashe
         heads = np.flatnonzero(first)
         counts = np.diff(heads, append=b - a).astype(np.int32)
         own = b"" if settled else hashes[a:b].tobytes()
-        rows.append((int(p), settled, docs[a:b][first].astype(np.int64).tobytes(), counts.tobytes(), own, _planes(steps)))
-    names = ["part", "settled", "docs", "counts", "hashes", "steps"]
-    kinds = [pa.int32(), pa.bool_(), *[pa.binary()] * 4]
-    return pa.record_batch([pa.array(list(c), k) for c, k in zip(zip(*rows) if rows else [[]] * 6, kinds)], names)
+        rows.append((int(p), origin, settled, docs[a:b][first].astype(np.int64).tobytes(), counts.tobytes(), own, _planes(steps)))
+    names = ["part", "origin", "settled", "docs", "counts", "hashes", "steps"]
+    kinds = [pa.int32(), pa.int64(), pa.bool_(), *[pa.binary()] * 4]
+    return pa.record_batch([pa.array(list(c), k) for c, k in zip(zip(*rows) if rows else [[]] * 7, kinds)], names)
 
 
 def _unpack(row: dict, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,11 +72,23 @@ def _unpack(row: dict, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.repeat(np.frombuffer(row["docs"], np.int64), counts), places, np.frombuffer(row["hashes"], kind)
 
 
-def _hits(docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+def _packed_hits(origins: np.ndarray, docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    order = np.argsort(origins, kind="stable")
+    docs, places = docs[order], places[order].astype(np.int32)
+    found, heads = np.unique(origins[order], return_index=True)
+    cuts = list(zip(heads, np.append(heads[1:], len(order))))
+    packed = [pa.array([x[a:b].tobytes() for a, b in cuts], pa.binary()) for x in (docs, places)]
+    return pa.record_batch([pa.array(found, pa.int64()), *packed], ["origin", "docs", "places"])
+
+
+def _by_document(group: pa.Table) -> pa.Table:
+    """One row for each document from all hits of an origin."""
+    docs = np.frombuffer(b"".join(group["docs"].to_pylist()), np.int64)
+    places = np.frombuffer(b"".join(group["places"].to_pylist()), np.int32)
     order = np.argsort(docs, kind="stable")
     found, heads = np.unique(docs[order], return_index=True)
-    lists = pa.ListArray.from_arrays(pa.array(np.append(heads, len(docs)), pa.int32()), pa.array(places[order], pa.int32()))
-    return pa.record_batch([found, lists], ["doc_id", "places"])
+    lists = pa.ListArray.from_arrays(pa.array(np.append(heads, len(docs)), pa.int32()), pa.array(places[order]))
+    return pa.table([pa.array(found), lists], ["doc_id", "places"])
 
 
 def _anchor_hits(docs: np.ndarray, places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -100,8 +115,9 @@ def _spread(
 ) -> Iterator[pa.RecordBatch]:
     """Rows for the exchange: occurrences to compare, and settled hits."""
     part = (hashes[sent] % np.uint64(parts)).astype(np.int64)
-    yield _pack(parts, False, docs[sent], places[sent], (hashes[sent] >> np.uint64(64 - 8 * kind().itemsize)).astype(kind), part)
-    yield _pack(parts, True, docs[local], places[local], hashes[local], docs[local] % parts)
+    origin = int(mix(np.unique(docs).view(np.uint64)).sum().view(np.int64))
+    yield _pack(origin, False, docs[sent], places[sent], (hashes[sent] >> np.uint64(64 - 8 * kind().itemsize)).astype(kind), part)
+    yield _pack(origin, True, docs[local], places[local], hashes[local], np.full(int(local.sum()), origin % parts))
 
 
 def _matched(packed: DataFrame, kind: type, hit: Callable) -> DataFrame:
@@ -109,15 +125,17 @@ def _matched(packed: DataFrame, kind: type, hit: Callable) -> DataFrame:
 
     def match(group: pa.Table) -> pa.Table:
         rows = group.to_pylist()
-        fresh = [_unpack(r, kind) for r in rows if not r["settled"]]
-        out = [_hits(*_unpack(r, kind)[:2]) for r in rows if r["settled"]]
+        fresh = [(r["origin"], *_unpack(r, kind)) for r in rows if not r["settled"]]
+        settled = [(r["origin"], *_unpack(r, kind)[:2]) for r in rows if r["settled"]]
+        out = [_packed_hits(np.full(len(docs), origin), docs, places) for origin, docs, places in settled]
         if fresh:
-            docs, places, hashes = (np.concatenate(x) for x in zip(*fresh))
+            docs, places, hashes = (np.concatenate(x) for x in list(zip(*fresh))[1:])
+            origins = np.repeat([f[0] for f in fresh], [len(f[1]) for f in fresh])
             found = hit(docs, places, hashes)
-            out.append(_hits(docs[found], places[found]))
+            out.append(_packed_hits(origins[found], docs[found], places[found]))
         return pa.Table.from_batches(out)
 
-    hits = packed.groupBy("part").applyInArrow(match, HITS)
+    hits = packed.groupBy("part").applyInArrow(match, PACKED_HITS).groupBy("origin").applyInArrow(_by_document, HITS)
     return hits.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
 
 
