@@ -13,7 +13,7 @@ STATE = 16
 CLASS_SIZE = 32
 #: Words that backpropagation reaches back; the state itself runs on.
 SPAN = 16
-STREAMS = 256
+STREAMS = 512
 
 Weights = dict[str, np.ndarray]
 
@@ -62,31 +62,37 @@ def _outputs(w: Weights, h: np.ndarray, y: np.ndarray, gradient: Weights | None
     ``gradient`` the derivatives of the summed loss."""
     classes = len(w["word"])
     words = classes * CLASS_SIZE
-    group = np.where(y < words, y // CLASS_SIZE, y - words + classes)
-    p = _softmax(h @ w["class"] + w["class_bias"])
+    group = np.where(y < words, y // CLASS_SIZE, y - words + classes).astype(np.int16)
+    # In order of class, so that the words of one class are one piece.
+    order = np.argsort(group, kind="stable")
+    h, group, member = h[order], group[order], y[order] % CLASS_SIZE
+    ends = np.searchsorted(group, np.arange(classes + 1))
     every = np.arange(len(y))
-    log_p = np.log(p[every, group] + 1e-30)
-    back = None
+    p = _softmax(h @ w["class"] + w["class_bias"])
+    chosen = p[every, group]
     if gradient is not None:
         p[every, group] -= 1
         back = p @ w["class"].T
         gradient["class"] += h.T @ p
         gradient["class_bias"] += p.sum(axis=0)
-    order = np.argsort(group, kind="stable")
-    ends = np.searchsorted(group[order], np.arange(classes + 1))
-    for c in range(classes):
-        rows = order[ends[c] : ends[c + 1]]
-        if not len(rows):
+    for c, a, b in zip(range(classes), ends[:-1], ends[1:]):
+        if a == b:
             continue
-        inner = _softmax(h[rows] @ w["word"][c] + w["word_bias"][c])
-        member = y[rows] % CLASS_SIZE
-        log_p[rows] += np.log(inner[np.arange(len(rows)), member] + 1e-30)
+        own, at = h[a:b], (every[: b - a], member[a:b])
+        inner = _softmax(own @ w["word"][c] + w["word_bias"][c])
+        chosen[a:b] *= inner[at]
         if gradient is not None:
-            inner[np.arange(len(rows)), member] -= 1
-            back[rows] += inner @ w["word"][c].T
-            gradient["word"][c] += h[rows].T @ inner
+            inner[at] -= 1
+            back[a:b] += inner @ w["word"][c].T
+            gradient["word"][c] += own.T @ inner
             gradient["word_bias"][c] += inner.sum(axis=0)
-    return log_p, back
+    log_p = np.empty_like(chosen)
+    log_p[order] = np.log(chosen + np.float32(1e-30))
+    if gradient is None:
+        return log_p, None
+    unsorted = np.empty_like(back)
+    unsorted[order] = back
+    return log_p, unsorted
 
 
 def train(w: Weights, ids: np.ndarray, starts: np.ndarray, rate: float = 0.01) -> Weights:
@@ -134,7 +140,10 @@ def train(w: Weights, ids: np.ndarray, starts: np.ndarray, rate: float = 0.01) -
             through[:, 2 * STATE :] *= use
             gradient["state"] += before.T @ through
             carried = np.where(new[:, at + t, None], np.float32(0), d * keep + through @ w["state"].T)
-        np.add.at(gradient["input"], x[:, span].T.reshape(-1), given.reshape(-1, 3 * STATE))
+        read = x[:, span].T.reshape(-1).astype(np.int16)
+        order = np.argsort(read, kind="stable")
+        found, heads = np.unique(read[order], return_index=True)
+        gradient["input"][found] = np.add.reduceat(given.reshape(-1, 3 * STATE)[order], heads)
         for k, g in gradient.items():
             g /= max(1, counted.sum())
             mean, square = moments[k]
@@ -163,7 +172,7 @@ def log_likelihood(w: Weights, ids: np.ndarray, counts: np.ndarray) -> np.ndarra
         targets.append(x)
         owners.append(order[:n])
         held += n
-        if held >= 50_000 or t + 1 == sizes[0]:
+        if held >= 10_000 or t + 1 == sizes[0]:
             log_p, _ = _outputs(w, np.concatenate(states), np.concatenate(targets))
             total += np.bincount(np.concatenate(owners), log_p, len(counts))
             states, targets, owners, held = [], [], [], 0

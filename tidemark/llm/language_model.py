@@ -23,7 +23,7 @@ from tidemark.llm.gated_network import log_likelihood, new_network, train
 from tidemark.llm.spans import lower_ascii, mix, span_hashes, text_slices, word_spans
 from tidemark.llm.text import stored
 
-WORDS = 1024
+WORDS = 512
 GROUPS = 32
 ROUNDS = 3
 #: Word counts that every task holds, at most. Rarer words are looked up by a join.
