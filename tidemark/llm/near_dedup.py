@@ -31,6 +31,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: At a similarity of 0.8, one pair in 80,000 shares no band.
 BANDS, BAND_ROWS = 48, 7
+#: Distinct shingles that are signed together; bounds a task's memory.
+SIGNED_SHINGLES = 300_000
 
 _U = np.uint64
 _STEP = _U(0x9E3779B97F4A7C15)
@@ -94,27 +96,37 @@ def bag_min_hash(n: int, rows: np.ndarray, hashes: np.ndarray, weights: np.ndarr
     return signature.reshape(n, size)
 
 
+def _signed(doc_ids: pa.Array, parts: list[tuple]) -> pa.RecordBatch:
+    """Rows of ``signatures`` for successive runs of shingled rows."""
+    start = parts[0][0]
+    rows = np.concatenate([p[0] - start + p[1] for p in parts])
+    found, weights = np.concatenate([p[2] for p in parts]), np.concatenate([p[3] for p in parts])
+    whole, filled = np.concatenate([p[4] for p in parts]), np.concatenate([p[5] for p in parts]) > 0
+    signed = bag_min_hash(len(filled), rows, found, weights, BANDS * BAND_ROWS)
+    bits = signed[filled].view(np.uint64).reshape(-1, BANDS, BAND_ROWS)
+    bands = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(bits), 1))
+    for k in range(BAND_ROWS):
+        bands = mix(bands * _STEP + bits[:, :, k])
+    places = np.concatenate([[0], np.cumsum(filled * BANDS)]).astype(np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(places), pa.array(bands.reshape(-1).view(np.int64)))
+    keys = [pa.array(whole[:, k].copy().view(np.int64)) for k in (0, 1)]
+    return pa.record_batch([doc_ids.slice(start, len(filled)), *keys, lists], ["doc_id", "text_a", "text_b", "bands"])
+
+
 def signatures(docs: DataFrame) -> DataFrame:
     """``doc_id, text_a, text_b, bands``: two hashes of the word sequence and a
     hash of each band; no bands for texts without words."""
 
     def sign(batches):
         for batch in batches:
-            parts = list(shingles(batch["text"]))
-            if not parts:
-                continue
-            rows = np.concatenate([p[0] + p[1] for p in parts])
-            found, weights = np.concatenate([p[2] for p in parts]), np.concatenate([p[3] for p in parts])
-            whole, filled = np.concatenate([p[4] for p in parts]), np.concatenate([p[5] for p in parts]) > 0
-            signed = bag_min_hash(batch.num_rows, rows, found, weights, BANDS * BAND_ROWS)
-            bits = signed[filled].view(np.uint64).reshape(-1, BANDS, BAND_ROWS)
-            bands = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(bits), 1))
-            for k in range(BAND_ROWS):
-                bands = mix(bands * _STEP + bits[:, :, k])
-            places = np.concatenate([[0], np.cumsum(filled * BANDS)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(places), pa.array(bands.reshape(-1).view(np.int64)))
-            keys = [pa.array(whole[:, k].copy().view(np.int64)) for k in (0, 1)]
-            yield pa.record_batch([batch["doc_id"], *keys, lists], ["doc_id", "text_a", "text_b", "bands"])
+            held: list[tuple] = []
+            for part in shingles(batch["text"]):
+                held.append(part)
+                if sum(len(p[1]) for p in held) >= SIGNED_SHINGLES:
+                    yield _signed(batch["doc_id"], held)
+                    held = []
+            if held:
+                yield _signed(batch["doc_id"], held)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return texts.mapInArrow(sign, "doc_id long, text_a long, text_b long, bands array<long>")
