@@ -10,10 +10,11 @@ than rare ones, and a process stops as soon as its next point comes too late
 for every place.
 
 Signatures are cut into bands. Documents that share a band are compared in
-full, but not all with all: a band's members are compared with its first
-member, found groups are joined, and only members of different groups are then
-compared with one another. No link between documents that share a band is
-lost by that, and a large group of copies costs one comparison per document.
+full, but not all with all: each is compared with one other first, then with
+the first member of each band, and then members of a band that are still in
+different groups with one another. Documents that the links found so far join
+are not compared again, so no class is cut short by that, and a large group of
+copies costs about one comparison per document.
 """
 
 from __future__ import annotations
@@ -110,12 +111,16 @@ def _signed(doc_ids: pa.Array, parts: list[tuple]) -> pa.RecordBatch:
     places = np.concatenate([[0], np.cumsum(filled * BANDS)]).astype(np.int32)
     lists = pa.ListArray.from_arrays(pa.array(places), pa.array(bands.reshape(-1).view(np.int64)))
     keys = [pa.array(whole[:, k].copy().view(np.int64)) for k in (0, 1)]
-    return pa.record_batch([doc_ids.slice(start, len(filled)), *keys, lists], ["doc_id", "text_a", "text_b", "bands"])
+    sizes = np.bincount(rows, weights, len(filled)).astype(np.int32)
+    return pa.record_batch(
+        [doc_ids.slice(start, len(filled)), *keys, pa.array(sizes), lists], ["doc_id", "text_a", "text_b", "size", "bands"]
+    )
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_a, text_b, bands``: two hashes of the word sequence and a
-    hash of each band; no bands for texts without words."""
+    """``doc_id, text_a, text_b, size, bands``: two hashes of the word sequence,
+    the number of shingles and a hash of each band; no bands for texts without
+    words."""
 
     def sign(batches):
         for batch in batches:
@@ -129,7 +134,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                 yield _signed(batch["doc_id"], held)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return texts.mapInArrow(sign, "doc_id long, text_a long, text_b long, bands array<long>")
+    return texts.mapInArrow(sign, "doc_id long, text_a long, text_b long, size int, bands array<long>")
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -171,21 +176,26 @@ def near_copies(docs: DataFrame) -> DataFrame:
     signed = stored(signatures(docs), "signatures")
     known = signed.filter("doc_id is not null and size(bands) > 0")
     texts = stored(
-        known.groupBy("text_a", "text_b").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "distinct-texts"
+        known.groupBy("text_a", "text_b").agg(F.min("doc_id").alias("id"), F.first("size").alias("size"), F.first("bands").alias("bands")),
+        "distinct-texts",
     )
-    members = texts.select("id", F.explode("bands").alias("band"))
+    members = texts.select("id", "size", F.explode("bands").alias("band"))
     firsts = members.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
     shared = stored(members.join(firsts.select("band", "first"), "band"), "shared-bands")
     needed = shared.select("id").distinct()
     bags = stored(
         shingle_sets(docs.join(needed, F.col("doc_id") == F.col("id"), "left_semi")).dropDuplicates(["id"]), "shingle-sets"
     )
-    starts = shared.filter("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
-    links = stored(_similar(starts, bags), "similar-pairs")
+    # Three steps, each for the links that the groups so far leave open: every
+    # document with one other, with the first of each band, with other groups.
+    nearest = shared.filter("id <> first").groupBy("id").agg(F.min("first").alias("b")).withColumnRenamed("id", "a")
+    links = stored(_similar(nearest, bags), "similar-pairs")
     grouped = components(links)
-    rest = stored(_across_groups(shared, grouped), "pairs-across-groups")
-    more = stored(_similar(rest, bags), "similar-pairs")
-    grouped = components(links.union(more)) if not more.isEmpty() else grouped
+    for open_pairs in (_with_first, _across_groups):
+        found = stored(_similar(stored(open_pairs(shared, grouped), "open-pairs"), bags), "similar-pairs")
+        if not found.isEmpty():
+            links = links.union(found)
+            grouped = components(links)
     classes = texts.select("text_a", "text_b", "id").join(grouped, "id", "left").select(
         "text_a", "text_b", F.coalesce("component", "id").alias("class_id")
     )
@@ -194,11 +204,19 @@ def near_copies(docs: DataFrame) -> DataFrame:
     return of_known.union(alone)
 
 
+def _with_first(shared: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Members of a band with its first member, where they are in two groups."""
+    firsts = grouped.select(F.col("id").alias("first"), F.col("component").alias("first_group"))
+    placed = shared.filter("id <> first").select("id", "first").distinct().join(grouped, "id", "left").join(firsts, "first", "left")
+    apart = placed.filter(F.coalesce("component", "id") != F.coalesce("first_group", "first"))
+    return apart.select(F.col("id").alias("a"), F.col("first").alias("b"))
+
+
 def _across_groups(shared: DataFrame, grouped: DataFrame) -> DataFrame:
     """Pairs that share a band but no group yet. In each band the members of
     all groups but its largest meet the members of other groups, so a band
     with one large group and few others stays cheap."""
-    placed = shared.join(grouped, "id", "left").select("band", "id", F.coalesce("component", "id").alias("group"))
+    placed = shared.join(grouped, "id", "left").select("band", "id", "size", F.coalesce("component", "id").alias("group"))
     sizes = placed.groupBy("band", "group").count()
     mixed = (
         sizes.groupBy("band")
@@ -206,8 +224,12 @@ def _across_groups(shared: DataFrame, grouped: DataFrame) -> DataFrame:
         .filter("groups > 1")
     )
     open_ = placed.join(mixed.select("band", "largest"), "band")
-    small = open_.filter("group <> largest").select("band", F.col("id").alias("a"), F.col("group").alias("group_a"))
-    pairs = small.join(open_, "band").filter("group_a <> group and (group = largest or group_a < group)")
+    small = open_.filter("group <> largest").select(
+        "band", F.col("id").alias("a"), F.col("group").alias("group_a"), F.col("size").alias("size_a")
+    )
+    # Multisets whose sizes differ more than this cannot be similar enough.
+    near = F.least("size", "size_a") >= SIMILARITY * F.greatest("size", "size_a")
+    pairs = small.join(open_, "band").filter("group_a <> group and (group = largest or group_a < group)").filter(near)
     return pairs.select(F.greatest("a", "id").alias("a"), F.least("a", "id").alias("b")).distinct()
 
 
