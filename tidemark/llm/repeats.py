@@ -65,10 +65,11 @@ def _pack(origin: int, settled: bool, docs: np.ndarray, places: np.ndarray, hash
 def _unpack(row: dict, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document, word position and hash of each occurrence."""
     counts = np.frombuffer(row["counts"], np.int32)
-    steps = np.frombuffer(row["steps"], np.uint8).reshape(4, -1).T.copy().view(np.uint32).reshape(-1).astype(np.int64)
-    walked = np.cumsum(steps)
+    steps = np.frombuffer(row["steps"], np.uint8).reshape(4, -1).T.copy().view(np.uint32).reshape(-1)
+    # Rows that repeat an id step backwards; sums modulo 2**32 allow for that.
+    walked = np.cumsum(steps, dtype=np.uint32)
     heads = np.cumsum(counts) - counts
-    places = walked - np.repeat(walked[heads] - steps[heads], counts)
+    places = (walked - np.repeat(walked[heads] - steps[heads], counts)).astype(np.int64)
     return np.repeat(np.frombuffer(row["docs"], np.int64), counts), places, np.frombuffer(row["hashes"], kind)
 
 

@@ -45,12 +45,12 @@ class Rule:
 
 
 RULES = (
-    Rule("symbols", "n_symbols / n_words", keep=0.02, reject=0.25),
-    Rule("upper_case", "n_upper / word_chars", keep=0.2, reject=0.5),
-    Rule("repeated_words", "n_repeat_words / n_words", keep=0.15, reject=0.2),
-    Rule("repeated_lines", "n_dup_lines / n_lines", keep=0.3, reject=0.5),
-    Rule("few_distinct_words", "1 - n_distinct_words / least(n_words, 200)", keep=0.6, reject=0.85),
-    Rule("long_words", "word_chars / n_words", keep=12, reject=20),
+    Rule("symbols", "n_symbols / nullif(n_words, 0)", keep=0.02, reject=0.25),
+    Rule("upper_case", "n_upper / nullif(word_chars, 0)", keep=0.2, reject=0.5),
+    Rule("repeated_words", "n_repeat_words / nullif(n_words, 0)", keep=0.15, reject=0.2),
+    Rule("repeated_lines", "n_dup_lines / nullif(n_lines, 0)", keep=0.3, reject=0.5),
+    Rule("few_distinct_words", "1 - n_distinct_words / nullif(least(n_words, 200), 0)", keep=0.6, reject=0.85),
+    Rule("long_words", "word_chars / nullif(n_words, 0)", keep=12, reject=20),
 )
 
 
