@@ -121,16 +121,21 @@ def test_history_write_is_idempotent(spark, tmp_path):
     )
     path = str(tmp_path / "history")
     assert sinks.read_history(spark, path).count() == 0
-    assert sinks.write_history_batch(df, path, 0)
-    assert not sinks.write_history_batch(df, path, 0)
-    sinks.write_history_batch(df.withColumn("ticker", F.lit("MSFT")), path, 1)
+    assert sinks.write_history_batch(df, path, 0, "a")
+    assert not sinks.write_history_batch(df, path, 0, "a")
+    sinks.write_history_batch(df.withColumn("ticker", F.lit("MSFT")), path, 1, "a")
     # A write cut off before its commit marker (files present, no marker) is never read.
     df.withColumn("ticker", F.lit("LOST")).write.parquet(f"{path}/batch_id=2/attempt=cut")
     df.withColumn("ticker", F.lit("DUP")).write.parquet(f"{path}/batch_id=1/attempt=stray")
     back = sinks.read_history(spark, path).collect()
     assert sorted(r.ticker for r in back) == ["AAPL", "MSFT"] and math.isnan(back[0].last_close)
-    assert sinks.write_history_batch(df.withColumn("ticker", F.lit("LATE")), path, 2)
+    assert sinks.write_history_batch(df.withColumn("ticker", F.lit("LATE")), path, 2, "a")
     assert sorted(r.ticker for r in sinks.read_history(spark, path).collect()) == ["AAPL", "LATE", "MSFT"]
+    # Another job may use the same batch number; a repeat of it adds nothing.
+    other = df.withColumn("ticker", F.lit("NEW"))
+    assert sinks.write_history_batch(other, path, 0, "b") and not sinks.write_history_batch(other, path, 0, "b")
+    assert sorted(r.ticker for r in sinks.read_history(spark, path).collect()) == ["AAPL", "LATE", "MSFT", "NEW"]
+    assert [r.ticker for r in sinks.read_history(spark, path, 0, job="b").collect()] == ["NEW"]
 
 
 def test_fan_out_sinks_agree(spark, small, tmp_path):
@@ -173,3 +178,11 @@ def test_values_are_parsed_once(spark, small):
     # The NULL-ticker filter and the join keys must not pull the parse into a pushed-down filter.
     plan = signals.window_prices(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json(StructField(ticker") == 1
+
+
+def test_print_rows_shows_every_row_untruncated(spark, capsys):
+    from tidemark.streaming.jobs import print_rows
+
+    print_rows(spark.range(50).selectExpr("id", "repeat('x', 100) AS text"))
+    lines = capsys.readouterr().out.splitlines()
+    assert len(lines) == 51 and all(line.endswith("x" * 100) for line in lines[1:])

@@ -138,55 +138,56 @@ def _commits_path(path: str) -> str:
     return f"{path.rstrip('/')}/_commits"
 
 
-COMMIT_SCHEMA = "batch_id long, attempt string"
+COMMIT_SCHEMA = "job string, batch_id long, attempt string"
 
 
-def _committed(spark: SparkSession, path: str) -> DataFrame | None:
-    """(batch_id, attempt) of every committed write, or None before the first."""
+def _committed(spark: SparkSession, path: str, markers: str = "*") -> DataFrame | None:
+    """(job, batch_id, attempt) of the committed writes whose markers match,
+    or None if there is none."""
     try:
-        return spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(_commits_path(path))
+        return spark.read.schema(COMMIT_SCHEMA).json(f"{_commits_path(path)}/commit-{markers}")
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
         return None
 
 
-def write_history_batch(df: DataFrame, path: str, batch_id: int) -> bool:
+def write_history_batch(df: DataFrame, path: str, batch_id: int, job: str) -> bool:
     """Append one batch of insight rows to the Parquet history, exactly once.
 
     Rows go to a fresh ``batch_id=N/attempt=<id>`` folder; after that job has
     committed, a marker row is added to the history's commit log
-    (``_commits``, which Parquet readers skip). A batch already in the log is
-    skipped, so replays never add rows twice, and readers keep only committed
-    attempts, so a write cut off half way is never seen. Nothing is deleted
-    or rewritten. Returns whether the batch was written.
+    (``_commits``, which Parquet readers skip). A batch that ``job`` already
+    has in the log is skipped, so replays never add rows twice; equal batch
+    numbers of other jobs do not count. Readers keep only committed attempts,
+    so a write cut off half way is never seen. Nothing is deleted or
+    rewritten. Returns whether the batch was written.
     """
     spark = df.sparkSession
-    commits = _committed(spark, path)
-    if commits is not None and commits.filter(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0:
+    if _committed(spark, path, f"{job}-{batch_id}-*") is not None:
         return False
     attempt = uuid.uuid4().hex
     df.write.mode("errorifexists").parquet(f"{history_batch_path(path, batch_id)}/attempt={attempt}")
-    marker = spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA).coalesce(1)
-    marker.write.mode("errorifexists").json(f"{_commits_path(path)}/commit-{batch_id}-{attempt}")
+    marker = spark.createDataFrame([(job, batch_id, attempt)], COMMIT_SCHEMA).coalesce(1)
+    marker.write.mode("errorifexists").json(f"{_commits_path(path)}/commit-{job}-{batch_id}-{attempt}")
     return True
 
 
-def read_history(spark: SparkSession, path: str, batch_id: int | None = None, with_batch: bool = False) -> DataFrame:
-    """The insight rows of every committed batch (or of one batch).
+def read_history(
+    spark: SparkSession, path: str, batch_id: int | None = None, with_batch: bool = False, job: str = "*"
+) -> DataFrame:
+    """The insight rows of every committed batch (or of one batch of a job).
 
-    One committed attempt per batch is kept (the smallest id, should two
+    One committed attempt per job and batch is kept (the smallest id, should two
     concurrent retries both have committed). ``with_batch`` adds the
     ``batch_id`` each row was written in.
     """
     columns = [f.name for f in schemas.INSIGHT.fields] + (["batch_id"] if with_batch else [])
-    commits = _committed(spark, path)
+    commits = _committed(spark, path, "*" if batch_id is None else f"{job}-{batch_id}-*")
     if commits is None:
         empty = spark.createDataFrame([], schemas.INSIGHT)
         return empty.withColumn("batch_id", F.lit(None).cast("long")) if with_batch else empty
-    if batch_id is not None:
-        commits = commits.filter(F.col("batch_id") == F.lit(batch_id))
-    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    chosen = commits.groupBy("job", "batch_id").agg(F.min("attempt").alias("attempt"))
     schema = T.StructType(schemas.INSIGHT.fields + [
         T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType()),
     ])

@@ -10,6 +10,8 @@ job wrote; ``start_*`` functions start long-running jobs for deployment.
 
 from __future__ import annotations
 
+import uuid
+
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -28,7 +30,6 @@ from tidemark.sources.tables import read_table, read_table_stream
 from tidemark.streaming import dedup, pipeline
 
 AVAILABLE_NOW = {"availableNow": True}
-CONSOLE_PREVIEW_ROWS = 20
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Unique (or nearly unique) keys to spread each replayed table by.
@@ -84,8 +85,8 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
-def guard_partitions(spark: SparkSession, checkpoint: str) -> None:
-    """Refuse to resume a checkpoint under a different shuffle partition count.
+def guard_partitions(spark: SparkSession, checkpoint: str) -> str:
+    """The job id kept with a checkpoint; refuses to resume a checkpoint under a different shuffle partition count.
 
     Spark silently keeps the checkpointed count for stateful operators; a
     job configured otherwise is stopped here instead, so that a changed
@@ -94,7 +95,7 @@ def guard_partitions(spark: SparkSession, checkpoint: str) -> None:
     wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
     marker = f"{checkpoint.rstrip('/')}/_job_conf"
     try:
-        stored = spark.read.schema("shuffle_partitions int").json(marker).collect()
+        stored = spark.read.schema("shuffle_partitions int, job string").json(marker).collect()
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
@@ -105,8 +106,11 @@ def guard_partitions(spark: SparkSession, checkpoint: str) -> None:
                 f"checkpoint {checkpoint} was written with {stored[0]['shuffle_partitions']} shuffle "
                 f"partitions, the session asks for {wanted}; restore the setting or start a new checkpoint"
             )
-        return
-    spark.createDataFrame([(wanted,)], "shuffle_partitions int").coalesce(1).write.mode("errorifexists").json(marker)
+        return stored[0]["job"]
+    job = uuid.uuid4().hex
+    conf = spark.createDataFrame([(wanted, job)], "shuffle_partitions int, job string")
+    conf.coalesce(1).write.mode("errorifexists").json(marker)
+    return job
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, mode: str = "append"):
@@ -122,30 +126,35 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, mode: s
 
 @dataclass(frozen=True)
 class InsightSinks:
-    """Outputs of the insight job: Parquet history, insight topic, console preview."""
+    """Outputs of the insight job: Parquet history, insight topic, console."""
 
     history: str
     topic: sinks.TopicSink
     console: bool = False
 
 
-def fan_out_batch(out: InsightSinks):
+def print_rows(df: DataFrame) -> None:
+    """Print every row untruncated, fetching one partition at a time."""
+    print(" | ".join(df.columns))
+    for row in df.toLocalIterator():
+        print(" | ".join(map(str, row)))
+
+
+def fan_out_batch(out: InsightSinks, job: str):
     """``foreachBatch`` writer: one computation per batch, delivered to every sink.
 
-    The batch is persisted once; the history write is idempotent per batch
-    id (a replayed batch is skipped), the topic write is at least once. An
-    error in either sink fails the query, so no sink silently falls behind.
+    The history write is idempotent per job and batch (a replayed batch is
+    skipped). Topic and console get the rows that the history holds, so the
+    sinks agree also after a crash between two of them; the topic write is at
+    least once. An error in a sink fails the query, so none falls behind.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            sinks.write_history_batch(batch, out.history, batch_id)
-            out.topic.write_batch(sinks.encode_insights(batch))
-            if out.console:
-                batch.show(CONSOLE_PREVIEW_ROWS, truncate=False)
-        finally:
-            batch.unpersist()
+        sinks.write_history_batch(batch, out.history, batch_id, job)
+        written = sinks.read_history(batch.sparkSession, out.history, batch_id, job=job)
+        out.topic.write_batch(sinks.encode_insights(written))
+        if out.console:
+            print_rows(written)
 
     return write
 
@@ -160,10 +169,10 @@ def start_insights_job(
     spec: WindowSpec = DEFAULT_WINDOW,
 ):
     """Start the insight job: final rows to history, topic and console."""
-    guard_partitions(news_messages.sparkSession, checkpoint)
+    job = guard_partitions(news_messages.sparkSession, checkpoint)
     final = pipeline.final_insights(news_messages, quote_messages, lexicon, spec)
     return (
-        final.writeStream.foreachBatch(fan_out_batch(out))
+        final.writeStream.foreachBatch(fan_out_batch(out, job))
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(**(trigger or {"processingTime": HISTORY_TRIGGER}))
@@ -244,7 +253,7 @@ def revisions_writer(revisions_path: str, topic: sinks.TopicSink):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            sinks.write_history_batch(batch, revisions_path, batch_id)
+            sinks.write_history_batch(batch, revisions_path, batch_id, "live")
             topic.write_batch(sinks.encode_insights(batch))
         finally:
             batch.unpersist()
