@@ -26,6 +26,8 @@ from tidemark.llm.spans import SpanTable, cut_spans, ragged, row_sums, text_slic
 
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
+#: Ids that are decoded at a time; bounds a task's memory.
+DECODED_IDS = 300_000
 
 
 @dataclass(frozen=True)
@@ -247,13 +249,17 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         sizes = np.array([len(p) for p in spelled], np.int64)
         starts, letters = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(spelled), np.uint8)
         for batch in batches:
-            lists = batch["ids"]
-            places = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0))]).astype(np.int64)
-            ids = lists.flatten().to_numpy(zero_copy_only=False)
-            data = letters[ragged(starts[ids], sizes[ids])].tobytes()
-            ends = np.concatenate([[0], np.cumsum(sizes[ids])])[places]
-            texts = [data[a + 1 : b].decode(errors="replace") for a, b in zip(ends[:-1], ends[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+            places = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(batch["ids"]), 0))]).astype(np.int64)
+            row = 0
+            while row < batch.num_rows:
+                stop = max(row + 1, int(np.searchsorted(places, places[row] + DECODED_IDS, "right")) - 1)
+                part = batch.slice(row, stop - row)
+                ids = part["ids"].flatten().to_numpy(zero_copy_only=False)
+                data = letters[ragged(starts[ids], sizes[ids])].tobytes()
+                ends = np.concatenate([[0], np.cumsum(sizes[ids])])[places[row : stop + 1] - places[row]]
+                texts = [data[a + 1 : b].decode(errors="replace") for a, b in zip(ends[:-1], ends[1:])]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
+                row = stop
 
     kept = encoded.select("doc_id", "ids")
     return kept.mapInArrow(decode, T.StructType([*kept.schema.fields, T.StructField("text", T.StringType())]))

@@ -120,7 +120,7 @@ class SpanTable:
     spans and returns how many ids each has and all ids in a row. The table
     starts anew when it holds ``LIMIT`` spans; that changes no result."""
 
-    LIMIT = 1_000_000
+    LIMIT = 500_000
 
     def __init__(self, encode):
         self.encode = encode
