@@ -117,6 +117,8 @@ def test_pieces_equal_the_unigram_library_and_come_back(docs, none, tmp_path):
     assert all(r.ids == library.encode(texts[r.doc_id]) for r in encoded.collect())
     assert all(r.text == texts[r.doc_id] for r in pieces.decode_pieces(encoded, vocabulary).collect())
     assert all(r.n_tokens == len(library.encode(texts[r.doc_id])) for r in pieces.count_pieces(docs, vocabulary).collect())
+    both = pieces.encode_and_decode(docs, vocabulary).collect()
+    assert all((r.ids, r.text) == (library.encode(texts[r.doc_id]), texts[r.doc_id]) for r in both)
     assert pieces.count_pieces(none, vocabulary).count() == 0
 
 

@@ -221,9 +221,7 @@ def count_pieces(docs: DataFrame, vocabulary: Vocabulary, name: str = "n_tokens"
     return kept.mapInArrow(count, T.StructType([kept.schema["doc_id"], T.StructField(name, T.LongType())]))
 
 
-def encode_pieces(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id`` and ``ids``, the piece ids of each text; none for null and
-    empty texts."""
+def _encoder(vocabulary: Vocabulary):
     key = vocabulary.key
 
     def encode(batches):
@@ -233,14 +231,10 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(places), pa.array(ids))
                 yield pa.record_batch([batch["doc_id"].slice(row, len(counts)), lists], ["doc_id", "ids"])
 
-    kept = docs.select("doc_id", "text")
-    return kept.mapInArrow(encode, T.StructType([kept.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+    return encode
 
 
-def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``encoded`` with the ``text`` that its ``ids`` spell. Gives back the
-    encoded text, except that a literal space mark comes back as a space.
-    Null ids give an empty text; bytes that are no UTF-8 give U+FFFD."""
+def _decoder(vocabulary: Vocabulary):
     spelled = list(vocabulary.pieces)
     for byte, i in enumerate(vocabulary.byte_ids):
         spelled[i] = bytes([byte])
@@ -261,5 +255,31 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
                 row = stop
 
+    return decode
+
+
+_IDS = T.StructField("ids", T.ArrayType(T.IntegerType()))
+_TEXT = T.StructField("text", T.StringType())
+
+
+def encode_pieces(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``doc_id`` and ``ids``, the piece ids of each text; none for null and
+    empty texts."""
+    kept = docs.select("doc_id", "text")
+    return kept.mapInArrow(_encoder(vocabulary), T.StructType([kept.schema["doc_id"], _IDS]))
+
+
+def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encoded`` with the ``text`` that its ``ids`` spell. Gives back the
+    encoded text, except that a literal space mark comes back as a space.
+    Null ids give an empty text; bytes that are no UTF-8 give U+FFFD."""
     kept = encoded.select("doc_id", "ids")
-    return kept.mapInArrow(decode, T.StructType([*kept.schema.fields, T.StructField("text", T.StringType())]))
+    return kept.mapInArrow(_decoder(vocabulary), T.StructType([*kept.schema.fields, _TEXT]))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``doc_id``, ``ids`` and the ``text`` decoded from them, in one pass and
+    one Python worker for each task."""
+    encode, decode = _encoder(vocabulary), _decoder(vocabulary)
+    kept = docs.select("doc_id", "text")
+    return kept.mapInArrow(lambda batches: decode(encode(batches)), T.StructType([kept.schema["doc_id"], _IDS, _TEXT]))
