@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -72,6 +73,45 @@ def test_near_copies_match_brute_force(docs, none):
     assert near_dedup.near_copies(none).count() == 0
 
 
+def test_near_copies_of_one_original_match_brute_force(spark):
+    """Edited copies of one text: about half are too far from it, and a few of
+    those are close to one another; others are cut short."""
+    draw = random.Random(3)
+    base = prose(7, 120).split(" ")
+    texts = [base, *(base[:n] for n in range(70, 120, 3))]
+    for i in range(120):
+        text = list(base)
+        for place in draw.sample(range(120), draw.randint(1, 8)):
+            text[place] = f"edit{i}x{place}"
+        texts.append(text)
+        if i % 10 == 0:
+            texts.append([*text[:-1], "end"])
+    rows = [(i, " ".join(t)) for i, t in enumerate(draw.sample(texts, len(texts)))]
+    bags = {i: Counter(zip(*(t.split(" ")[k:] for k in range(5)), strict=False)) for i, t in rows}
+    expected = {i: i for i in bags}
+    for a in bags:
+        for b in range(a + 1, len(bags)):
+            shared = (bags[a] & bags[b]).total()
+            if shared >= 0.8 * (bags[a].total() + bags[b].total() - shared) and expected[a] != expected[b]:
+                low, high = sorted((expected[a], expected[b]))
+                expected = {k: low if v == high else v for k, v in expected.items()}
+    got = near_dedup.near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in got.collect()} == expected
+    assert 20 < len(set(expected.values())) < len(rows) - 20
+
+
+def test_similar_sets_share_a_rare_shingle(spark):
+    draw = random.Random(4)
+    common = [draw.getrandbits(62) for _ in range(150)]
+    sets = [(i, draw.sample(common, draw.randint(100, 150)) + [draw.getrandbits(62) for _ in range(draw.randint(0, 12))]) for i in range(80)]
+    keys: dict[int, set] = {i: set() for i, _ in sets}
+    for r in near_dedup.rare_shingles(spark.createDataFrame(sets, "id long, bag array<long>")).collect():
+        keys[r.id].add(r.band)
+    similar = [(a, b) for a, x in sets for b, y in sets if a < b and len({*x} & {*y}) >= 0.8 * len({*x} | {*y})]
+    assert len(similar) > 50
+    assert all(keys[a] & keys[b] for a, b in similar)
+
+
 def test_signatures_estimate_weighted_similarity():
     draw = np.random.default_rng(5)
     hashes = draw.integers(0, 2**63, 60, dtype=np.uint64)

@@ -10,11 +10,14 @@ than rare ones, and a process stops as soon as its next point comes too late
 for every place.
 
 Signatures are cut into bands. Documents that share a band are compared in
-full, but not all with all: each is compared with one other first, then with
-the first member of each band, and then members of a band that are still in
-different groups with one another. Documents that the links found so far join
-are not compared again, so no class is cut short by that, and a large group of
-copies costs about one comparison per document.
+full, but not all with all. Each band has a hub, the member that shares most
+bands with others: each document is compared with its best hub first, then with
+the hubs of its other bands. Documents that the links found so far join are not
+compared again, so no class is cut short by that, and a large group of copies
+costs about one comparison per document. Where a band still holds several
+groups, their members are compared if they share one of their rarest shingles,
+as similar ones must: two texts that differ from a common original in too many
+places share only what everyone there shares.
 """
 
 from __future__ import annotations
@@ -34,6 +37,12 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 48, 7
 #: Distinct shingles that are signed together; bounds a task's memory.
 SIGNED_SHINGLES = 300_000
+#: Shingles that are ranked together; bounds a task's memory.
+RANKED_SHINGLES = 1_000_000
+#: Counters that shingles are hashed to, to tell rare from common ones.
+COUNTERS = 1 << 18
+#: Sizes that differ by less than this factor are in one class.
+SIZE_STEP = 1.02
 
 _U = np.uint64
 _STEP = _U(0x9E3779B97F4A7C15)
@@ -179,20 +188,19 @@ def near_copies(docs: DataFrame) -> DataFrame:
         known.groupBy("text_a", "text_b").agg(F.min("doc_id").alias("id"), F.first("size").alias("size"), F.first("bands").alias("bands")),
         "distinct-texts",
     )
-    members = texts.select("id", "size", F.explode("bands").alias("band"))
-    firsts = members.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    shared = stored(members.join(firsts.select("band", "first"), "band"), "shared-bands")
+    shared = stored(_with_hubs(texts.select("id", "size", F.explode("bands").alias("band"))), "shared-bands")
     needed = shared.select("id").distinct()
     bags = stored(
         shingle_sets(docs.join(needed, F.col("doc_id") == F.col("id"), "left_semi")).dropDuplicates(["id"]), "shingle-sets"
     )
     # Three steps, each for the links that the groups so far leave open: every
-    # document with one other, with the first of each band, with other groups.
-    nearest = shared.filter("id <> first").groupBy("id").agg(F.min("first").alias("b")).withColumnRenamed("id", "a")
+    # document with its best hub, with the hub of each band, with other groups.
+    best = F.max_by("hub", F.struct("hub_score", -F.col("hub")))
+    nearest = shared.groupBy("id").agg(best.alias("b")).filter("id <> b").withColumnRenamed("id", "a")
     links = stored(_similar(nearest, bags), "similar-pairs")
     grouped = components(links)
-    for open_pairs in (_with_first, _across_groups):
-        found = stored(_similar(stored(open_pairs(shared, grouped), "open-pairs"), bags), "similar-pairs")
+    for open_pairs in (_with_hub_of_each_band, _across_groups):
+        found = stored(_similar(stored(open_pairs(shared, grouped, bags), "open-pairs"), bags), "similar-pairs")
         if not found.isEmpty():
             links = links.union(found)
             grouped = components(links)
@@ -204,35 +212,118 @@ def near_copies(docs: DataFrame) -> DataFrame:
     return of_known.union(alone)
 
 
-def _with_first(shared: DataFrame, grouped: DataFrame) -> DataFrame:
-    """Members of a band with its first member, where they are in two groups."""
-    firsts = grouped.select(F.col("id").alias("first"), F.col("component").alias("first_group"))
-    placed = shared.filter("id <> first").select("id", "first").distinct().join(grouped, "id", "left").join(firsts, "first", "left")
-    apart = placed.filter(F.coalesce("component", "id") != F.coalesce("first_group", "first"))
-    return apart.select(F.col("id").alias("a"), F.col("first").alias("b"))
+def _with_hubs(members: DataFrame) -> DataFrame:
+    """``members`` (``id, size, band``) of bands with two members or more, with
+    each band's ``hub`` and ``hub_score``: the member that meets most others
+    over all its bands, and how many."""
+    counts = members.groupBy("band").agg(F.count("*").alias("met")).filter("met > 1")
+    met = stored(members.join(counts, "band"), "met-in-bands")
+    scores = met.groupBy("id").agg(F.sum("met").alias("score"))
+    best = F.max(F.struct("score", (-F.col("id")).alias("id")))
+    hubs = met.select("id", "band").join(scores, "id").groupBy("band").agg(best.alias("best"))
+    hubs = hubs.select("band", (-F.col("best.id")).alias("hub"), F.col("best.score").alias("hub_score"))
+    return met.drop("met").join(hubs, "band")
 
 
-def _across_groups(shared: DataFrame, grouped: DataFrame) -> DataFrame:
-    """Pairs that share a band but no group yet. In each band the members of
-    all groups but its largest meet the members of other groups, so a band
-    with one large group and few others stays cheap."""
-    placed = shared.join(grouped, "id", "left").select("band", "id", "size", F.coalesce("component", "id").alias("group"))
+def _with_hub_of_each_band(shared: DataFrame, grouped: DataFrame, bags: DataFrame) -> DataFrame:
+    """Members of a band with its hub, where they are in two groups."""
+    hubs = grouped.select(F.col("id").alias("hub"), F.col("component").alias("hub_group"))
+    placed = shared.filter("id <> hub").select("id", "hub").distinct().join(grouped, "id", "left").join(hubs, "hub", "left")
+    apart = placed.filter(F.coalesce("component", "id") != F.coalesce("hub_group", "hub"))
+    return apart.select(F.col("id").alias("a"), F.col("hub").alias("b"))
+
+
+def _in_mixed(members: DataFrame, grouped: DataFrame) -> DataFrame:
+    """``band, id, size, group, largest`` for members of bands that hold more
+    than one group; ``largest`` is the group with most members there."""
+    placed = members.join(grouped, "id", "left").select("band", "id", "size", F.coalesce("component", "id").alias("group"))
     sizes = placed.groupBy("band", "group").count()
     mixed = (
         sizes.groupBy("band")
-        .agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups"))
+        .agg(F.max(F.struct("count", "group")).alias("most"), F.count("*").alias("groups"))
         .filter("groups > 1")
     )
-    open_ = placed.join(mixed.select("band", "largest"), "band")
-    small = open_.filter("group <> largest").select(
+    return placed.join(mixed.select("band", F.col("most.group").alias("largest")), "band")
+
+
+def _across_groups(shared: DataFrame, grouped: DataFrame, bags: DataFrame) -> DataFrame:
+    """Pairs of two groups that may be similar, for documents whose bands hold
+    more than one group. They meet by their rare shingles; under each, the
+    members of all groups but the largest meet the members of other groups."""
+    open_ids = _in_mixed(shared, grouped).select("id").distinct()
+    keys = stored(rare_shingles(stored(bags.join(open_ids, "id", "left_semi"), "open-sets")), "rare-shingles")
+    met = _in_mixed(keys, grouped)
+    small = met.filter("group <> largest").select(
         "band", F.col("id").alias("a"), F.col("group").alias("group_a"), F.col("size").alias("size_a")
     )
     # Multisets whose sizes differ more than this cannot be similar enough.
     near = F.least("size", "size_a") >= SIMILARITY * F.greatest("size", "size_a")
-    pairs = small.join(open_, "band").filter("group_a <> group and (group = largest or group_a < group)").filter(near)
+    pairs = small.join(met, "band").filter("group_a <> group and (group = largest or group_a < group)").filter(near)
     return pairs.select(F.greatest("a", "id").alias("a"), F.least("a", "id").alias("b")).distinct()
 
 
+def _flat(bags: pa.Array):
+    """First row, row sizes and values of successive runs of ``bags``."""
+    ends = np.cumsum(bags.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
+    row = 0
+    while row < len(bags):
+        done = ends[row - 1] if row else 0
+        stop = max(row + 1, int(np.searchsorted(ends, done + RANKED_SHINGLES, "right")))
+        part = bags.slice(row, stop - row)
+        yield row, np.diff(ends[row:stop], prepend=done), part.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+        row = stop
+
+
+def rare_shingles(bags: DataFrame) -> DataFrame:
+    """``id, size, band``: keys of which any two similar enough sets of ``bags``
+    share at least one.
+
+    With the shingles of all sets in one order, two sets of ``n`` and ``m`` that
+    share ``s`` or more share one of the first ``n - s + 1`` and ``m - s + 1``.
+    Rare shingles come first, so few sets meet by chance. How many must be
+    shared depends on both sizes, so a key is a shingle and the size class of
+    the smaller set. The order comes from a fixed number of counters; shingles
+    that share a counter only count as more common than they are.
+    """
+
+    def count(batches):
+        for batch in batches:
+            for _, _, found in _flat(batch["bag"]):
+                counter, times = np.unique(found % _U(COUNTERS), return_counts=True)
+                yield pa.record_batch([pa.array(counter.astype(np.int32)), pa.array(times)], ["counter", "times"])
+
+    counted = bags.select("bag").mapInArrow(count, "counter int, times long").groupBy("counter").agg(F.sum("times").alias("times")).toArrow()
+    times = np.zeros(COUNTERS, np.int64)
+    times[counted["counter"].to_numpy()] = counted["times"].to_numpy()
+    shared_times = bags.sparkSession.sparkContext.broadcast(times)
+
+    def size_class(sizes: np.ndarray) -> np.ndarray:
+        return np.floor(np.log(sizes) / np.log(SIZE_STEP)).astype(np.int64)
+
+    def rank(batches):
+        for batch in batches:
+            for row, sizes, found in _flat(batch["bag"]):
+                common = shared_times.value[found % _U(COUNTERS)]
+                rows = np.repeat(np.arange(len(sizes)), sizes)
+                order = np.lexsort((found, common, rows))
+                place = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                found, met = found[order], common[order] > 1
+                least = np.maximum(np.ceil(SIMILARITY * sizes - 1e-6), 1)
+                lowest, own = size_class(least), size_class(np.maximum(sizes, 1))
+                for back in range(int((own - lowest).max(initial=-1)) + 1):
+                    smaller = np.maximum(np.floor(SIZE_STEP ** (own - back)), least)
+                    must_share = np.ceil(SIMILARITY / (1 + SIMILARITY) * (sizes + smaller) - 1e-6)
+                    first = np.where(own - back >= lowest, sizes - must_share + 1, 0)
+                    at = np.flatnonzero(met & (place < first[rows]))
+                    keys = mix(found[at] + (own - back)[rows[at]].astype(np.uint64) * _STEP)
+                    ids = batch["id"].take(pa.array(row + rows[at]))
+                    yield pa.record_batch(
+                        [ids, pa.array(sizes[rows[at]].astype(np.int32)), pa.array(keys.view(np.int64))], ["id", "size", "band"]
+                    )
+
+    return bags.select("id", "bag").mapInArrow(rank, "id long, size int, band long")
+
+
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each class, its columns unchanged: the one with
     the class's smallest ``doc_id``. Of rows that repeat a ``doc_id`` one
