@@ -14,10 +14,11 @@ full, but not all with all. Each band has a hub, the member that shares most
 bands with others: each document is compared with its best hub first, then with
 the hubs of its other bands. Documents that the links found so far join are not
 compared again, so no class is cut short by that, and a large group of copies
-costs about one comparison per document. Where a band still holds several
-groups, their members are compared if they share one of their rarest shingles,
-as similar ones must: two texts that differ from a common original in too many
-places share only what everyone there shares.
+costs about one comparison per document. Where a small band still holds
+several groups, their members are compared. In a large one they are compared if
+they share one of their rarest shingles, as similar ones must: two texts that
+differ from a common original in too many places share only what everyone there
+shares.
 """
 
 from __future__ import annotations
@@ -37,6 +38,9 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 48, 7
 #: Distinct shingles that are signed together; bounds a task's memory.
 SIGNED_SHINGLES = 300_000
+#: Members of a band that may all be compared with one another; in larger bands
+#: rare shingles tell which pairs can be similar, with the same links found.
+FEW_MEMBERS = 40
 #: Shingles that are ranked together; bounds a task's memory.
 RANKED_SHINGLES = 1_000_000
 #: Counters that shingles are hashed to, to tell rare from common ones.
@@ -234,32 +238,39 @@ def _with_hub_of_each_band(shared: DataFrame, grouped: DataFrame, bags: DataFram
 
 
 def _in_mixed(members: DataFrame, grouped: DataFrame) -> DataFrame:
-    """``band, id, size, group, largest`` for members of bands that hold more
-    than one group; ``largest`` is the group with most members there."""
+    """``band, id, size, group, largest, members`` for members of bands that hold
+    more than one group; ``largest`` is the group with most members there and
+    ``members`` the number of all."""
     placed = members.join(grouped, "id", "left").select("band", "id", "size", F.coalesce("component", "id").alias("group"))
     sizes = placed.groupBy("band", "group").count()
     mixed = (
         sizes.groupBy("band")
-        .agg(F.max(F.struct("count", "group")).alias("most"), F.count("*").alias("groups"))
+        .agg(F.max(F.struct("count", "group")).alias("most"), F.count("*").alias("groups"), F.sum("count").alias("members"))
         .filter("groups > 1")
     )
-    return placed.join(mixed.select("band", F.col("most.group").alias("largest")), "band")
+    return placed.join(mixed.select("band", F.col("most.group").alias("largest"), "members"), "band")
 
 
 def _across_groups(shared: DataFrame, grouped: DataFrame, bags: DataFrame) -> DataFrame:
-    """Pairs of two groups that may be similar, for documents whose bands hold
-    more than one group. They meet by their rare shingles; under each, the
-    members of all groups but the largest meet the members of other groups."""
-    open_ids = _in_mixed(shared, grouped).select("id").distinct()
-    keys = stored(rare_shingles(stored(bags.join(open_ids, "id", "left_semi"), "open-sets")), "rare-shingles")
-    met = _in_mixed(keys, grouped)
-    small = met.filter("group <> largest").select(
+    """Pairs of documents in two groups that may be similar, from all bands that
+    hold more than one group."""
+    mixed = stored(_in_mixed(shared, grouped), "mixed-bands")
+    crowded = mixed.filter(F.col("members") > FEW_MEMBERS).select("id").distinct()
+    keys = stored(rare_shingles(stored(bags.join(crowded, "id", "left_semi"), "crowded-sets")), "rare-shingles")
+    pairs = _pairs(mixed.filter(F.col("members") <= FEW_MEMBERS)).union(_pairs(_in_mixed(keys, grouped)))
+    return pairs.distinct()
+
+
+def _pairs(mixed: DataFrame) -> DataFrame:
+    """Members of all groups of a band but the largest, each with the members of
+    other groups."""
+    small = mixed.filter("group <> largest").select(
         "band", F.col("id").alias("a"), F.col("group").alias("group_a"), F.col("size").alias("size_a")
     )
     # Multisets whose sizes differ more than this cannot be similar enough.
     near = F.least("size", "size_a") >= SIMILARITY * F.greatest("size", "size_a")
-    pairs = small.join(met, "band").filter("group_a <> group and (group = largest or group_a < group)").filter(near)
-    return pairs.select(F.greatest("a", "id").alias("a"), F.least("a", "id").alias("b")).distinct()
+    pairs = small.join(mixed, "band").filter("group_a <> group and (group = largest or group_a < group)").filter(near)
+    return pairs.select(F.greatest("a", "id").alias("a"), F.least("a", "id").alias("b"))
 
 
 def _flat(bags: pa.Array):
