@@ -238,10 +238,12 @@ def _with_hub_of_each_band(shared: DataFrame, grouped: DataFrame, bags: DataFram
 
 
 def _in_mixed(members: DataFrame, grouped: DataFrame) -> DataFrame:
-    """``band, id, size, group, largest, members`` for members of bands that hold
+    """``band, id, size, own_class, group, largest, members`` for members of bands that hold
     more than one group; ``largest`` is the group with most members there and
     ``members`` the number of all."""
-    placed = members.join(grouped, "id", "left").select("band", "id", "size", F.coalesce("component", "id").alias("group"))
+    placed = members.join(grouped, "id", "left").select(
+        "band", "id", "size", "own_class", F.coalesce("component", "id").alias("group")
+    )
     sizes = placed.groupBy("band", "group").count()
     mixed = (
         sizes.groupBy("band")
@@ -254,7 +256,7 @@ def _in_mixed(members: DataFrame, grouped: DataFrame) -> DataFrame:
 def _across_groups(shared: DataFrame, grouped: DataFrame, bags: DataFrame) -> DataFrame:
     """Pairs of documents in two groups that may be similar, from all bands that
     hold more than one group."""
-    mixed = stored(_in_mixed(shared, grouped), "mixed-bands")
+    mixed = stored(_in_mixed(shared.withColumn("own_class", F.lit(True)), grouped), "mixed-bands")
     crowded = mixed.filter(F.col("members") > FEW_MEMBERS).select("id").distinct()
     keys = stored(rare_shingles(stored(bags.join(crowded, "id", "left_semi"), "crowded-sets")), "rare-shingles")
     pairs = _pairs(mixed.filter(F.col("members") <= FEW_MEMBERS)).union(_pairs(_in_mixed(keys, grouped)))
@@ -265,10 +267,12 @@ def _pairs(mixed: DataFrame) -> DataFrame:
     """Members of all groups of a band but the largest, each with the members of
     other groups."""
     small = mixed.filter("group <> largest").select(
-        "band", F.col("id").alias("a"), F.col("group").alias("group_a"), F.col("size").alias("size_a")
+        "band", F.col("id").alias("a"), F.col("group").alias("group_a"), F.col("size").alias("size_a"), F.col("own_class").alias("own_a")
     )
     # Multisets whose sizes differ more than this cannot be similar enough.
     near = F.least("size", "size_a") >= SIMILARITY * F.greatest("size", "size_a")
+    # Rare shingles count in the size class of the smaller set only.
+    near &= F.when(F.col("size_a") < F.col("size"), F.col("own_a")).otherwise(F.col("own_class"))
     pairs = small.join(mixed, "band").filter("group_a <> group and (group = largest or group_a < group)").filter(near)
     return pairs.select(F.greatest("a", "id").alias("a"), F.least("a", "id").alias("b"))
 
@@ -286,8 +290,8 @@ def _flat(bags: pa.Array):
 
 
 def rare_shingles(bags: DataFrame) -> DataFrame:
-    """``id, size, band``: keys of which any two similar enough sets of ``bags``
-    share at least one.
+    """``id, size, band, own_class``: keys of which any two similar enough sets of
+    ``bags`` share at least one, where it is of the smaller set's ``own_class``.
 
     With the shingles of all sets in one order, two sets of ``n`` and ``m`` that
     share ``s`` or more share one of the first ``n - s + 1`` and ``m - s + 1``.
@@ -328,11 +332,10 @@ def rare_shingles(bags: DataFrame) -> DataFrame:
                     at = np.flatnonzero(met & (place < first[rows]))
                     keys = mix(found[at] + (own - back)[rows[at]].astype(np.uint64) * _STEP)
                     ids = batch["id"].take(pa.array(row + rows[at]))
-                    yield pa.record_batch(
-                        [ids, pa.array(sizes[rows[at]].astype(np.int32)), pa.array(keys.view(np.int64))], ["id", "size", "band"]
-                    )
+                    columns = [ids, sizes[rows[at]].astype(np.int32), keys.view(np.int64), np.full(len(at), back == 0)]
+                    yield pa.record_batch([pa.array(c) for c in columns], ["id", "size", "band", "own_class"])
 
-    return bags.select("id", "bag").mapInArrow(rank, "id long, size int, band long")
+    return bags.select("id", "bag").mapInArrow(rank, "id long, size int, band long, own_class boolean")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
