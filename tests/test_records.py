@@ -9,6 +9,7 @@ import math
 from pyspark.sql import functions as F
 
 from tidemark import schemas
+from tidemark.operators import articles
 from tidemark.plans import ingest, outputs, signals
 from tidemark.sources import sinks, topics
 from tidemark.sources.tables import read_table
@@ -51,6 +52,15 @@ def test_quote_decoding_is_tolerant(spark):
     assert rows[10].timestamp == dt.datetime(2026, 1, 5, 20, 0, 10, 500000) and rows[10].close is None
 
 
+def test_only_json_decodes(spark):
+    # Made-up records: single quotes, text after the object, white space after it.
+    values = [b"{'ticker': 'AAPL', 'close': 1.5}", b'{"ticker": "AAPL", "close": 1.5} x', b'{"ticker": "AAPL", "close": 1.5} \n']
+    rows = sorted(topics.decode_quotes(_messages(spark, values)).collect(), key=lambda r: r.msg_id)
+    assert [(r.valid_json, r.ticker, r.close) for r in rows] == [(False, None, None)] * 2 + [(True, "AAPL", 1.5)]
+    payloads = spark.createDataFrame([('{"title": "a"} x',), ('{"title": "a"} ',)], "payload string")
+    assert [r.reason for r in articles.parse_payloads(payloads).collect()] == ["malformed", None]
+
+
 def test_news_decoding_resolves_escapes(spark):
     # Made-up news records.
     values = [

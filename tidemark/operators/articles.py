@@ -38,7 +38,9 @@ def parse_payloads(polls: DataFrame) -> DataFrame:
     """
     v = F.try_parse_json(F.col("payload"))
     blank = F.col("payload").isNull() | F.col("payload").rlike(r"^\s*$")
-    staged = polls.withColumn("_v", F.when(~blank, v))
+    # The parser stops at the closing brace of an object; nothing may follow it.
+    cut_off = F.col("payload").rlike(r"^\s*\{") & ~F.col("payload").rlike(r"\}\s*$")
+    staged = polls.withColumn("_v", F.when(~blank & ~cut_off, v))
     reason = (
         F.when(blank, F.lit("empty"))
         .when(F.col("_v").isNull(), F.lit("malformed"))

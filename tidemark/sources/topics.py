@@ -19,6 +19,8 @@ from tidemark import schemas
 from tidemark.functions.timestamps import parse_iso_instant
 
 _CORRUPT = "_corrupt_record"
+#: JSON has no strings in single quotes; Spark reads them unless told not to.
+_STRICT = {"allowSingleQuotes": "false"}
 
 
 def _wire_schema(schema: T.StructType) -> T.StructType:
@@ -44,7 +46,7 @@ def decode_values(df: DataFrame, schema: T.StructType, value: str = "value") ->
     """
     wire = _wire_schema(schema)
     text = value_text(value)
-    parsed = F.from_json(F.col("_text"), wire, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    parsed = F.from_json(F.col("_text"), wire, _STRICT | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
     keep = [c for c in df.columns if c not in ("key", value)]
     staged = df.select(*keep, text.alias("_text")).select(
         *keep, "_text", parsed.alias("_d")
@@ -54,8 +56,10 @@ def decode_values(df: DataFrame, schema: T.StructType, value: str = "value") ->
     is_object = (
         F.when(F.col("_d").isNull(), F.lit(False))
         .when(F.col(f"_d.{_CORRUPT}").isNull(), F.lit(True))
-        .otherwise(F.from_json(F.col("_text"), "map<string,string>").isNotNull())
+        .otherwise(F.from_json(F.col("_text"), "map<string,string>", _STRICT).isNotNull())
     )
+    # The reader stops at the closing brace; text after it makes the value invalid.
+    is_object &= F.coalesce(F.col("_text").rlike(r"\}\s*$"), F.lit(False))
     staged = staged.select(*keep, "_text", "_d", is_object.alias("valid_json"))
     out = []
     for f in schema.fields:
