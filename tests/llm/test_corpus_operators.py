@@ -104,16 +104,14 @@ def test_similar_sets_share_a_rare_shingle(spark):
     draw = random.Random(4)
     common = [draw.getrandbits(62) for _ in range(150)]
     sets = [(i, draw.sample(common, draw.randint(100, 150)) + [draw.getrandbits(62) for _ in range(draw.randint(0, 12))]) for i in range(80)]
-    keys: dict[int, set] = {i: set() for i, _ in sets}
-    own: dict[int, set] = {i: set() for i, _ in sets}
-    sizes = {i: len(x) for i, x in sets}
+    left: dict[int, dict] = {i: {} for i, _ in sets}
     for r in near_dedup.rare_shingles(spark.createDataFrame(sets, "id long, bag array<long>")).collect():
-        keys[r.id].add(r.band)
-        if r.own_class:
-            own[r.id].add(r.band)
+        left[r.id][r.band] = r.size - r.place
     similar = [(a, b) for a, x in sets for b, y in sets if a < b and len({*x} & {*y}) >= 0.8 * len({*x} | {*y})]
     assert len(similar) > 50
-    assert all(own[min(pair, key=sizes.get)] & keys[max(pair[::-1], key=sizes.get)] for pair in similar)
+    for a, b in similar:
+        enough = len({*sets[a][1]} & {*sets[b][1]})
+        assert any(min(left[a][k], left[b][k]) >= enough for k in left[a].keys() & left[b].keys())
 
 
 def test_signatures_estimate_weighted_similarity():

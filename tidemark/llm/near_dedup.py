@@ -45,8 +45,6 @@ FEW_MEMBERS = 40
 RANKED_SHINGLES = 1_000_000
 #: Counters that shingles are hashed to, to tell rare from common ones.
 COUNTERS = 1 << 18
-#: Sizes that differ by less than this factor are in one class.
-SIZE_STEP = 1.02
 
 _U = np.uint64
 _STEP = _U(0x9E3779B97F4A7C15)
@@ -238,11 +236,11 @@ def _with_hub_of_each_band(shared: DataFrame, grouped: DataFrame, bags: DataFram
 
 
 def _in_mixed(members: DataFrame, grouped: DataFrame) -> DataFrame:
-    """``band, id, size, own_class, group, largest, members`` for members of bands that hold
+    """``band, id, size, place, group, largest, members`` for members of bands that hold
     more than one group; ``largest`` is the group with most members there and
     ``members`` the number of all."""
     placed = members.join(grouped, "id", "left").select(
-        "band", "id", "size", "own_class", F.coalesce("component", "id").alias("group")
+        "band", "id", "size", "place", F.coalesce("component", "id").alias("group")
     )
     sizes = placed.groupBy("band", "group").count()
     mixed = (
@@ -256,7 +254,7 @@ def _in_mixed(members: DataFrame, grouped: DataFrame) -> DataFrame:
 def _across_groups(shared: DataFrame, grouped: DataFrame, bags: DataFrame) -> DataFrame:
     """Pairs of documents in two groups that may be similar, from all bands that
     hold more than one group."""
-    mixed = stored(_in_mixed(shared.withColumn("own_class", F.lit(True)), grouped), "mixed-bands")
+    mixed = stored(_in_mixed(shared.withColumn("place", F.lit(0)), grouped), "mixed-bands")
     crowded = mixed.filter(F.col("members") > FEW_MEMBERS).select("id").distinct()
     keys = stored(rare_shingles(stored(bags.join(crowded, "id", "left_semi"), "crowded-sets")), "rare-shingles")
     pairs = _pairs(mixed.filter(F.col("members") <= FEW_MEMBERS)).union(_pairs(_in_mixed(keys, grouped)))
@@ -267,12 +265,13 @@ def _pairs(mixed: DataFrame) -> DataFrame:
     """Members of all groups of a band but the largest, each with the members of
     other groups."""
     small = mixed.filter("group <> largest").select(
-        "band", F.col("id").alias("a"), F.col("group").alias("group_a"), F.col("size").alias("size_a"), F.col("own_class").alias("own_a")
+        "band", F.col("id").alias("a"), F.col("group").alias("group_a"), F.col("size").alias("size_a"), F.col("place").alias("place_a")
     )
     # Multisets whose sizes differ more than this cannot be similar enough.
     near = F.least("size", "size_a") >= SIMILARITY * F.greatest("size", "size_a")
-    # Rare shingles count in the size class of the smaller set only.
-    near &= F.when(F.col("size_a") < F.col("size"), F.col("own_a")).otherwise(F.col("own_class"))
+    # From the first shared shingle on, both must hold all that they have to share.
+    must_share = F.ceil(SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("size_a")) - 1e-6)
+    near &= F.least(F.col("size") - F.col("place"), F.col("size_a") - F.col("place_a")) >= must_share
     pairs = small.join(mixed, "band").filter("group_a <> group and (group = largest or group_a < group)").filter(near)
     return pairs.select(F.greatest("a", "id").alias("a"), F.least("a", "id").alias("b"))
 
@@ -290,15 +289,15 @@ def _flat(bags: pa.Array):
 
 
 def rare_shingles(bags: DataFrame) -> DataFrame:
-    """``id, size, band, own_class``: keys of which any two similar enough sets of
-    ``bags`` share at least one, where it is of the smaller set's ``own_class``.
-
-    With the shingles of all sets in one order, two sets of ``n`` and ``m`` that
-    share ``s`` or more share one of the first ``n - s + 1`` and ``m - s + 1``.
-    Rare shingles come first, so few sets meet by chance. How many must be
-    shared depends on both sizes, so a key is a shingle and the size class of
-    the smaller set. The order comes from a fixed number of counters; shingles
-    that share a counter only count as more common than they are.
+    """``id, size, band, place``: the shingles of which any two similar enough sets
+    of ``bags`` share at least one, and how many of the set come before each.
+
+    With the shingles of all sets in one order, the first one that two sets share
+    has at least as many from there on in either set as they share in all. A set
+    of ``n`` shares ``SIMILARITY * n`` or more with any similar one, so the others
+    and one more are enough. Rare shingles come first, so few sets meet by chance.
+    The order comes from a fixed number of counters; shingles that share a counter
+    only count as more common than they are.
     """
 
     def count(batches):
@@ -312,9 +311,6 @@ def rare_shingles(bags: DataFrame) -> DataFrame:
     times[counted["counter"].to_numpy()] = counted["times"].to_numpy()
     shared_times = bags.sparkSession.sparkContext.broadcast(times)
 
-    def size_class(sizes: np.ndarray) -> np.ndarray:
-        return np.floor(np.log(sizes) / np.log(SIZE_STEP)).astype(np.int64)
-
     def rank(batches):
         for batch in batches:
             for row, sizes, found in _flat(batch["bag"]):
@@ -323,19 +319,13 @@ def rare_shingles(bags: DataFrame) -> DataFrame:
                 order = np.lexsort((found, common, rows))
                 place = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 found, met = found[order], common[order] > 1
-                least = np.maximum(np.ceil(SIMILARITY * sizes - 1e-6), 1)
-                lowest, own = size_class(least), size_class(np.maximum(sizes, 1))
-                for back in range(int((own - lowest).max(initial=-1)) + 1):
-                    smaller = np.maximum(np.floor(SIZE_STEP ** (own - back)), least)
-                    must_share = np.ceil(SIMILARITY / (1 + SIMILARITY) * (sizes + smaller) - 1e-6)
-                    first = np.where(own - back >= lowest, sizes - must_share + 1, 0)
-                    at = np.flatnonzero(met & (place < first[rows]))
-                    keys = mix(found[at] + (own - back)[rows[at]].astype(np.uint64) * _STEP)
-                    ids = batch["id"].take(pa.array(row + rows[at]))
-                    columns = [ids, sizes[rows[at]].astype(np.int32), keys.view(np.int64), np.full(len(at), back == 0)]
-                    yield pa.record_batch([pa.array(c) for c in columns], ["id", "size", "band", "own_class"])
-
-    return bags.select("id", "bag").mapInArrow(rank, "id long, size int, band long, own_class boolean")
+                first = sizes - np.ceil(SIMILARITY * sizes - 1e-6).astype(np.int64) + 1
+                at = np.flatnonzero(met & (place < first[rows]))
+                ids = batch["id"].take(pa.array(row + rows[at]))
+                columns = [sizes[rows[at]].astype(np.int32), found[at].view(np.int64), place[at].astype(np.int32)]
+                yield pa.record_batch([ids, *map(pa.array, columns)], ["id", "size", "band", "place"])
+
+    return bags.select("id", "bag").mapInArrow(rank, "id long, size int, band long, place int")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
