@@ -128,9 +128,10 @@ def test_article_layouts_and_defaults(spark):
         ("AAPL", 0, 6, "null"),
         ("AAPL", 0, 7, "{"),
         ("AAPL", 0, 8, "[1]"),
+        ("AAPL", 0, 9, '{"title": "first", "title": "last"}'),
     ]
     got = {r.position: r for r in articles.normalize_articles(_polls(spark, rows)).collect()}
-    assert set(got) == {0, 1, 2, 3, 4}
+    assert set(got) == {0, 1, 2, 3, 4, 9} and got[9].headline == "last"
     assert (got[0].uid, got[0].headline, got[0].summary, got[0].publisher, got[0].link) == ("a", "T", "", "Wire", "u")
     assert (got[1].uid, got[1].publisher, got[1].link) == ("TAAPL", "unknown", "")
     assert got[2].publisher == "unknown" and got[2].link == ""
@@ -140,6 +141,12 @@ def test_article_layouts_and_defaults(spark):
     assert reasons == {5: "empty", 6: "not_object", 7: "malformed", 8: "not_object"}
 
 
+def test_payloads_are_parsed_once(spark):
+    polls = _polls(spark, [("AAPL", 0, 0, "{}")]).repartition(2)
+    plan = articles.normalize_articles(polls)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") + plan.lower().count("parse_json") == 1
+
+
 def test_dedup_first_sighting_and_laws(spark):
     a = json.dumps({"content": {"id": "x", "title": "Same"}})
     legacy = json.dumps({"title": "Legacy"})

@@ -61,6 +61,15 @@ def test_only_json_decodes(spark):
     assert [r.reason for r in articles.parse_payloads(payloads).collect()] == ["malformed", None]
 
 
+def test_text_fields_take_json_strings_only(spark):
+    # Made-up records whose ticker is a number, an object, a flag, and text that looks like each.
+    tickers = ['123', '{"ticker": 1}', "true", '"123"', '"{x}"', '"true"', "null"]
+    values = [f'{{"ticker": {t}, "close": 1.5}}'.encode() for t in tickers]
+    rows = sorted(topics.decode_quotes(_messages(spark, values)).collect(), key=lambda r: r.msg_id)
+    assert [r.ticker for r in rows] == [None, None, None, "123", "{x}", "true", None]
+    assert all(r.valid_json and r.close == 1.5 for r in rows)
+
+
 def test_news_decoding_resolves_escapes(spark):
     # Made-up news records.
     values = [

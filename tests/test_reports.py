@@ -71,6 +71,21 @@ def test_dashboard_refresh_reads_the_topic(spark):
     assert [tuple(c) for c in cards] == [tuple(c) for c in direct]
 
 
+def test_dashboard_views_come_from_one_stored_buffer(spark, tmp_path):
+    path = str(tmp_path / "board")
+    outputs.refresh_dashboard(outputs.encode_insight_records(spark, data_dir("sf0.001")), path, n=20)
+    buffer = spark.read.parquet(f"{path}/buffer")
+    assert buffer.count() == 20
+    for name, columns in {
+        "sentiment_trend": ["ticker", "window_start", "avg_sentiment"],
+        "momentum_trend": ["ticker", "window_start", "avg_momentum_pct"],
+        "feed": buffer.columns,
+    }.items():
+        view = spark.read.parquet(f"{path}/{name}")
+        assert view.columns == columns and view.exceptAll(buffer.select(*columns)).count() == 0 and view.count() == 20
+    assert spark.read.parquet(f"{path}/cards").count() == buffer.select("ticker").distinct().count()
+
+
 def test_quarantine_tables_keep_raw_bytes(spark, tmp_path):
     folder = data_dir("sf0.01")
     out = str(tmp_path / "q")
@@ -89,7 +104,7 @@ def test_pluggable_scorer_job_equals_native_scoring(spark):
         assert plugged[k][0] == pytest.approx(c, abs=1e-4 + 1e-12)
 
 
-def test_publishing_jobs_round_trip(spark):
+def test_publishing_jobs_round_trip(spark, tmp_path):
     from pyspark.sql import functions as F
 
     from tidemark.plans import ingest
@@ -102,7 +117,10 @@ def test_publishing_jobs_round_trip(spark):
     snaps = ingest.quote_snapshots(spark, folder)
     assert decoded.select(*cols).exceptAll(snaps).count() == 0 and snaps.exceptAll(decoded.select(*cols)).count() == 0
     news_cols = [f.name for f in schemas.NEWS.fields]
-    news = ingest.news_ingest(spark, folder)
+    folder = data_dir("sf0.01")
+    news = ingest.news_ingest(spark, folder, rejected=str(tmp_path / "rejected"))
+    rejected = ingest.quarantine_article_payloads(spark, folder)
+    assert spark.read.parquet(str(tmp_path / "rejected")).count() == rejected.count() > 0
     back = topics.decode_news(news.withColumn("msg_id", F.lit(0)).withColumn("publish_ts", F.current_timestamp()))
     first = ingest.dedup_articles(spark, folder).select(*news_cols)
     assert back.select(*news_cols).exceptAll(first).count() == 0 and first.exceptAll(back.select(*news_cols)).count() == 0

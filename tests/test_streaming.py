@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -206,3 +207,40 @@ def test_single_topic_streams_equal_closed_batch_windows(spark):
         assert closed.count() > 0
         ok, msg = same_rows(stream_job(spark, folder).collect(), closed.collect())
         assert ok, msg
+
+
+def test_unchanged_windows_give_no_revision(spark, tmp_path):
+    """The second batch repeats one window as it was and changes the other."""
+    path, topic = str(tmp_path / "live"), sinks.TopicSink("parquet", str(tmp_path / "topic"))
+    write = jobs.revisions_writer(path, topic)
+    rows = [(t, at(10, 0), at(10, 5), None, 10.0, float("nan"), "Mixed / Neutral") for t in ("A", "B")]
+    write(spark.createDataFrame(rows, schemas.INSIGHT), 0)
+    write(spark.createDataFrame([rows[0], (*rows[1][:4], 11.0, *rows[1][5:])], schemas.INSIGHT), 1)
+    second = sinks.read_history(spark, path, 1, job="live").collect()
+    assert [(r.ticker, r.last_close) for r in second] == [("B", 11.0)]
+    assert topic.read(spark).count() == 3
+
+
+def test_quote_ingest_sees_previous_closes_of_new_days(spark, tmp_path):
+    bars, closes = str(tmp_path / "bars"), str(tmp_path / "closes")
+    topic = sinks.TopicSink("parquet", str(tmp_path / "topic"))
+
+    def trading_day(n):
+        poll = at(15, 0) + dt.timedelta(days=n)
+        spark.createDataFrame([("A", poll.date(), 10.0 * (n + 1))], schemas.PREV_CLOSE).write.mode("append").parquet(closes)
+        bar = ("A", poll, poll - dt.timedelta(minutes=1), 30.0, 30.0, 30.0, 30.0, 5)
+        spark.createDataFrame([bar], schemas.BAR_POLL).write.mode("append").parquet(bars)
+
+    trading_day(0)
+    query = jobs.start_quote_ingest(
+        spark.readStream.schema(schemas.BAR_POLL).parquet(bars), lambda: spark.read.parquet(closes), topic,
+        str(tmp_path / "checkpoint"), {"processingTime": "0 seconds"},
+    )
+    try:
+        query.processAllAvailable()
+        trading_day(1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    momenta = [json.loads(bytes(r.value))["momentum_pct"] for r in topic.read(spark).collect()]
+    assert sorted(momenta) == [50.0, 200.0]

@@ -134,6 +134,8 @@ def test_views(spark):
     df = _insights(spark, ROWS)
     latest = {r.ticker: r.window_start for r in views.latest_insights(df).collect()}
     assert latest == {"A": T + M, "B": T + M, "C": T - 10 * M}
+    assert {str(r) for r in views.latest_insights(df).collect()} == {str(r) for r in df.collect()[1:]}
+    assert "SortAggregate" not in views.latest_insights(df)._jdf.queryExecution().toString()
     recent = [(r.ticker, r.window_start) for r in views.recent_insights(df, 2).collect()]
     assert recent == [("B", T + M), ("A", T + M)]
     feed = [(r.ticker, r.window_start) for r in views.signal_feed(df).collect()]

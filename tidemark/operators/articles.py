@@ -34,7 +34,9 @@ def parse_payloads(polls: DataFrame) -> DataFrame:
     """Adds ``_v`` (the parsed payload) and ``reason`` (NULL for JSON objects).
 
     Reasons: ``empty`` (empty or white space only), ``not_object`` (valid
-    JSON that is not an object), ``malformed`` (anything else).
+    JSON that is not an object), ``malformed`` (anything else). Sessions of
+    :func:`tidemark.session.build_session` take objects that repeat a key, and
+    the last value counts.
     """
     v = F.try_parse_json(F.col("payload"))
     blank = F.col("payload").isNull() | F.col("payload").rlike(r"^\s*$")
@@ -46,7 +48,10 @@ def parse_payloads(polls: DataFrame) -> DataFrame:
         .when(F.col("_v").isNull(), F.lit("malformed"))
         .when(~F.col("payload").rlike(r"^\s*\{"), F.lit("not_object"))
     )
-    return staged.withColumn("reason", reason)
+    staged = staged.withColumn("reason", reason)
+    # A filter on the reason would be pushed below the projection and parse every
+    # payload twice; a generator keeps it above.
+    return staged.select(F.inline(F.array(F.struct(*staged.columns))))
 
 
 def article_uid(article_id: Column, headline: Column, ticker: Column) -> Column:

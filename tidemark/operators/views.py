@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.config import DASHBOARD_BUFFER
 from tidemark.functions.formatting import momentum_text, price_text, sentiment_text
-from tidemark.functions.signals import signal_color
+from tidemark.functions.signals import SIGNAL_COLORS, signal_color
 from tidemark.operators.windows import INSIGHT_COLUMNS
 
 SUMMARY_COLUMNS = ("ticker", "window_start", "signal", "price_text", "momentum_text", "sentiment_text", "color")
@@ -22,9 +22,15 @@ SUMMARY_COLUMNS = ("ticker", "window_start", "signal", "price_text", "momentum_t
 
 def latest_insights(insights: DataFrame) -> DataFrame:
     """Each ticker's insight row with the greatest window_start."""
-    rest = [c for c in INSIGHT_COLUMNS if c != "ticker"]
-    best = insights.groupBy("ticker").agg(F.max(F.struct(*rest)).alias("_r"))
-    return best.select("ticker", *[F.col(f"_r.{c}").alias(c) for c in rest])
+    # Text in an aggregate's state makes Spark sort all rows; the signal's place
+    # in the list of signals is a number, as all other values are.
+    names = F.array(*map(F.lit, SIGNAL_COLORS))
+    rows = insights.withColumn("signal", F.array_position(names, F.col("signal")).cast("int"))
+    rest = [c for c in INSIGHT_COLUMNS if c not in ("ticker", "window_start")]
+    best = rows.groupBy("ticker").agg(
+        F.max("window_start").alias("window_start"), *[F.max_by(c, "window_start").alias(c) for c in rest]
+    )
+    return best.withColumn("signal", F.get(names, F.col("signal") - 1)).select(*INSIGHT_COLUMNS)
 
 
 def recent_insights(insights: DataFrame, n: int = DASHBOARD_BUFFER) -> DataFrame:

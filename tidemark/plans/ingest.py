@@ -109,8 +109,16 @@ def encode_news_records(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.encode_news(dedup_articles(spark, folder))
 
 
-def news_ingest(spark: SparkSession, folder: str, sink: sinks.TopicSink | None = None) -> DataFrame:
-    """Publish deduplicated news records to the news topic; returns what the sink holds."""
+def news_ingest(
+    spark: SparkSession, folder: str, sink: sinks.TopicSink | None = None, rejected: str | None = None
+) -> DataFrame:
+    """Publish deduplicated news records to the news topic; returns what the sink holds.
+
+    Payloads that are not JSON objects are appended, with the reason, to the
+    Parquet table ``rejected`` (by default a new one in the shared folder).
+    """
+    rejected = rejected or run_dir(spark, "rejected-articles")
+    quarantine_article_payloads(spark, folder).write.mode("append").parquet(rejected)
     sink = sink or sinks.TopicSink("parquet", run_dir(spark, "news-topic"))
     sink.write_batch(encode_news_records(spark, folder))
     return sink.read(spark)

@@ -68,6 +68,8 @@ def decode_values(df: DataFrame, schema: T.StructType, value: str = "value") ->
             raw = parse_iso_instant(raw)
         elif isinstance(f.dataType, T.DoubleType):
             raw = _number_not_string(raw, f.name)
+        elif isinstance(f.dataType, T.StringType):
+            raw = _string_not_other(raw, f.name)
         out.append(F.when(F.col("valid_json"), raw).alias(f.name))
     decoded = staged.select(*keep, *out, "valid_json")
     # Later filters on decoded fields (NULL tickers, join keys) would be pushed
@@ -85,6 +87,14 @@ def _number_not_string(value: Column, name: str) -> Column:
     return F.when(special & quoted, F.lit(None).cast("double")).otherwise(value)
 
 
+def _string_not_other(value: Column, name: str) -> Column:
+    """Spark's JSON reader gives numbers, booleans, arrays and objects as text
+    where a string is wanted; they are NULL here. Only values that begin like
+    one of those pay for the check on the raw text."""
+    quoted = F.col("_text").rlike(f'"{name}"\\s*:\\s*"')
+    return F.when(value.rlike(r"^[-+0-9NItf{\[]") & ~quoted, F.lit(None).cast("string")).otherwise(value)
+
+
 def decode_quotes(messages: DataFrame) -> DataFrame:
     """Quote records: ticker, timestamp, OHLC, 64-bit volume, momentum_pct."""
     return decode_values(messages, schemas.QUOTE)

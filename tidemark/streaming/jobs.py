@@ -11,9 +11,11 @@ job wrote; ``start_*`` functions start long-running jobs for deployment.
 from __future__ import annotations
 
 import uuid
-
+from collections.abc import Callable
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -248,13 +250,26 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 
 def revisions_writer(revisions_path: str, topic: sinks.TopicSink):
     """``foreachBatch`` writer of live revisions: tagged with the batch id
-    (idempotent per batch) and published to the insight topic."""
+    (idempotent per batch) and published to the insight topic.
+
+    Spark gives every window that received a row; only those whose values differ
+    from the last revision are written.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         batch = batch.persist()
         try:
-            sinks.write_history_batch(batch, revisions_path, batch_id, "live")
-            topic.write_batch(sinks.encode_insights(batch))
+            oldest = batch.agg(F.min("window_start")).first()[0]
+            if oldest is None:
+                return
+            earlier = sinks.read_history(spark, revisions_path, with_batch=True)
+            earlier = earlier.filter((F.col("batch_id") < batch_id) & (F.col("window_start") >= F.lit(oldest)))
+            known = latest_revisions(earlier).select(*[F.col(c).alias(f"known_{c}") for c in INSIGHT_COLUMNS])
+            same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in INSIGHT_COLUMNS])
+            sinks.write_history_batch(batch.join(known, same, "left_anti"), revisions_path, batch_id, "live")
+            written = sinks.read_history(spark, revisions_path, batch_id, job="live")
+            topic.write_batch(sinks.encode_insights(written))
         finally:
             batch.unpersist()
 
@@ -282,18 +297,24 @@ def stream_quote_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Bar polls read as a stream become keyed quote records, poll by poll."""
     base = run_dir(spark, "stream-quote-ingest")
     topic = sinks.TopicSink("parquet", f"{base}/topic")
-    prev = read_table(spark, folder, "prev_closes")
-    query = start_quote_ingest(replay_stream(spark, folder, "bar_polls"), prev, topic, f"{base}/checkpoint", AVAILABLE_NOW)
+    query = start_quote_ingest(
+        replay_stream(spark, folder, "bar_polls"), lambda: read_table(spark, folder, "prev_closes"), topic,
+        f"{base}/checkpoint", AVAILABLE_NOW,
+    )
     run_to_end(query)
     return topic.read(spark)
 
 
-def start_quote_ingest(bar_polls: DataFrame, prev_closes: DataFrame, topic: sinks.TopicSink, checkpoint: str,
-                       trigger: dict | None = None):
-    """Start the quote publishing job; every micro-batch holds whole polls."""
+def start_quote_ingest(bar_polls: DataFrame, prev_closes: Callable[[], DataFrame], topic: sinks.TopicSink,
+                       checkpoint: str, trigger: dict | None = None):
+    """Start the quote publishing job; every micro-batch holds whole polls.
+
+    ``prev_closes`` opens the table of previous closes. It is called for every
+    micro-batch, since an open table does not see the files of later trading days.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        topic.write_batch(sinks.encode_quotes(quotes.quote_snapshots(batch, prev_closes)))
+        topic.write_batch(sinks.encode_quotes(quotes.quote_snapshots(batch, prev_closes())))
 
     return (
         bar_polls.writeStream.foreachBatch(write)
