@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from llm.corpora import SCHEMA, odd_rows, prose, split_words
 from tidemark.llm import exact_dedup, language_model, mixing, near_dedup, packed_ids, pieces, quality, repeats, rule_voting
+from tidemark.llm.text import distinct_share, whole, words
 from tidemark.session import run_dir
 
 
@@ -220,6 +221,25 @@ def test_classifier_learns_from_labels(spark, docs, none):
     assert quality.classify_quality(none, labels, host, path).count() == 0
 
 
+def test_classifier_sees_repetition_behind_a_clean_start(spark):
+    """Texts made up for the test: junk repeats one line, and the last text
+    does so after 200 words of prose."""
+    line = " ".join([prose(7, 8)] * 400)
+    rows = [(i, prose(i, 300) if i % 2 else " ".join([prose(i, 8)] * 40), "s", "en") for i in range(80)]
+    corpus = spark.createDataFrame([*rows, (80, f"{prose(80, 200)} {line}", "s", "en")], "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, quality int")
+    got = quality.classify_quality(corpus, labels, F.col("source"), F.col("lang")).collect()
+    assert {r.doc_id for r in got if r.good} == set(range(1, 80, 2))
+
+
+def test_distinct_share_covers_every_block(docs):
+    for r in docs.select("text", distinct_share(words(whole(F.col("text")))).alias("share")).collect():
+        w = split_words(r.text)
+        blocks = [w[max(0, min(i, len(w) - 200)) :][:200] for i in range(0, len(w), 200)]
+        expected = sum(len(set(b)) / len(b) for b in blocks) / len(blocks) if w else None
+        assert r.share == (expected and pytest.approx(expected))
+
+
 def test_mix_meets_its_targets(spark, docs, none):
     rows = [(i, prose(i, 1 + i % 40), "abcd"[min(3, i % 8)]) for i in range(2000)]
     plan = mixing.plan_mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()

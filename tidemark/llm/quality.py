@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import WHITE_SPACE, let, stored, whole, without, words
+from tidemark.llm.text import WHITE_SPACE, distinct_share, let, stored, whole, without, words
 
 #: Labelled documents that the logistic model is fitted on, at most.
 TRAINING_ROWS = 20_000
@@ -24,7 +24,7 @@ TRAINING_ROWS = 20_000
 MEASURES = {
     "symbols": "least(n_symbols / n_words, 1)",
     "upper_case": "n_upper / n_chars",
-    "repeats": "1 - n_distinct / least(n_words, 200)",
+    "repeats": "1 - distinct_share",
     "punctuation": "least(n_marks / n_words, 1)",
     "word_length": "least(n_chars / n_words, 30) / 10",
     "short": "1 / n_words",
@@ -37,11 +37,7 @@ def text_measures(text: Column) -> Column:
     text = whole(text)
     counts = let(
         words(text),
-        lambda w: F.struct(
-            F.size(w).alias("n_words"),
-            # Distinct words among the first 200 tell repetition alike in short and long texts.
-            F.size(F.array_distinct(F.slice(w, 1, 200))).alias("n_distinct"),
-        ),
+        lambda w: F.struct(F.size(w).alias("n_words"), distinct_share(w).alias("distinct_share")),
     )
     return F.struct(
         counts.alias("w"),

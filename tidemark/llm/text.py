@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tidemark.session import run_dir
 
 WHITE_SPACE = " \t\n\x0b\f\r"
+#: Words of a block in which distinct words are counted.
+BLOCK = 200
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,5 +50,18 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
+def distinct_share(tokens: Column) -> Column:
+    """Mean share of distinct words in the successive ``BLOCK``-word blocks of
+    a text, null without words. Blocks of one length tell repetition alike in
+    short and long texts; the last one ends with the text and may overlap the
+    one before."""
+    n = F.size(tokens)
+    last = F.greatest(n - BLOCK, F.lit(0))
+    starts = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)), F.lit(BLOCK))
+    distinct = F.transform(starts, lambda i: F.size(F.array_distinct(F.slice(tokens, F.least(i, last) + 1, BLOCK))))
+    total = F.aggregate(distinct, F.lit(0).cast("long"), lambda a, x: a + x)
+    return total / F.nullif(F.size(starts) * F.least(n, F.lit(BLOCK)), F.lit(0))
+
+
 def word_count(text: Column) -> Column:
     return F.size(words(whole(text))).cast("long")
