@@ -34,7 +34,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return jobs.round_trip(docs)
+    """``doc_id, ids, text`` and each row's ``position``. The mix is written in
+    training order, but Spark reads files in another, so the position is the
+    row's place in the files: sorting by it gives the training order."""
+    name = F.col("_metadata.file_name")
+    position = F.struct(
+        # Part numbers have more than five digits in tables of many files.
+        F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long").alias("part"),
+        name.alias("file"),
+        F.col("_metadata.row_index").alias("row"),
+    )
+    # Encoding passes the key of a row through as it is.
+    encoded = jobs.round_trip(docs.select(F.struct("doc_id", position.alias("position")).alias("doc_id"), "text"))
+    return encoded.select("doc_id.doc_id", "ids", "text", "doc_id.position")
 
 
 STAGES = [
@@ -47,7 +59,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Token ids of the corpus that all stages leave, in training order."""
+    """Token ids of the corpus that all stages leave. Sorting by ``position``
+    gives the training order."""
     docs = documents(spark, folder)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))

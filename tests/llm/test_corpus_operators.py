@@ -13,9 +13,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from llm.corpora import SCHEMA, odd_rows, prose, split_words
 from tidemark.llm import exact_dedup, language_model, mixing, near_dedup, packed_ids, pieces, quality, repeats, rule_voting
-from tidemark.llm.text import distinct_share, whole, words
+from tidemark.llm.text import distinct_share, stored, whole, words
 from tidemark.session import run_dir
 
 
@@ -265,6 +266,21 @@ def test_mix_meets_its_targets(spark, docs, none):
     assert mixing.mix_documents(docs).columns == docs.columns
 
 
+def test_encoded_corpus_keeps_the_training_order(spark):
+    rows = [(i, prose(i, 1 + i * i % 97), f"s{i % 3}") for i in range(300)]
+    corpus = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    uses = mixing.plan_mix(corpus).select("doc_id", F.explode("positions").alias("position"))
+    expected = [r.doc_id for r in uses.sort("position", "doc_id").collect()]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        mixed = stored(corpus_pipeline.mix_sources(spark, corpus, ""), "mixed")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(mixed.inputFiles()) > 3 and [r.doc_id for r in mixed.collect()] != expected
+    encoded = stored(corpus_pipeline.encode(spark, mixed, ""), "encoded")
+    assert [r.doc_id for r in encoded.sort("position").collect()] == expected
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark, docs, none):
     def page(i):
         own = [prose(10 * (i % 4) + k, 1) for k in range(10)]
