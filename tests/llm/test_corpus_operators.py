@@ -210,6 +210,14 @@ def test_votes_separate_junk_from_prose(spark):
     assert all((r.quality >= 0.5) == (r.doc_id < 100) for r in judged)
 
 
+def test_few_distinct_words_are_found_in_long_texts(spark):
+    """Each 200 words of the text are drawn from 25 of their own."""
+    draw = random.Random(6)
+    text = " ".join(draw.choice("abcdefghijklmnopqrstuvwxy") + str(i // 200) for i in range(4000))
+    row = rule_voting.judge_quality(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row.few_distinct_words, row.repeated_words) == (rule_voting.REJECT, rule_voting.KEEP)
+
+
 def test_classifier_learns_from_labels(spark, docs, none):
     rows = [(i, prose(i, 100) if i % 3 else ("###" + prose(i, 40)).replace(" ", " ### "), f"s{i % 4}", "en") for i in range(120)]
     corpus = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import WHITE_SPACE, let, stored, whole, without, words
+from tidemark.llm.text import WHITE_SPACE, distinct_share, let, stored, whole, without, words
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -49,7 +49,7 @@ RULES = (
     Rule("upper_case", "n_upper / nullif(word_chars, 0)", keep=0.2, reject=0.5),
     Rule("repeated_words", "n_repeat_words / nullif(n_words, 0)", keep=0.15, reject=0.2),
     Rule("repeated_lines", "n_dup_lines / nullif(n_lines, 0)", keep=0.3, reject=0.5),
-    Rule("few_distinct_words", "1 - n_distinct_words / nullif(least(n_words, 200), 0)", keep=0.6, reject=0.85),
+    Rule("few_distinct_words", "1 - distinct_share", keep=0.6, reject=0.85),
     Rule("long_words", "word_chars / nullif(n_words, 0)", keep=12, reject=20),
 )
 
@@ -91,7 +91,7 @@ def measures(docs: DataFrame) -> DataFrame:
         words(text),
         lambda w: F.struct(
             F.size(w).alias("n_words"),
-            F.size(F.array_distinct(w)).alias("n_distinct_words"),
+            distinct_share(w).alias("distinct_share"),
             repeated_words(w).alias("n_repeat_words"),
         ),
     )
