@@ -210,6 +210,12 @@ def test_votes_separate_junk_from_prose(spark):
     assert all((r.quality >= 0.5) == (r.doc_id < 100) for r in judged)
 
 
+def test_votes_tell_how_often_a_rule_misses_its_own_kind(spark):
+    votes = [(1, 1)] * 9000 + [(-1, 0)] * 700 + [(0, 0)] * 300
+    model = rule_voting.fit_votes(spark.createDataFrame(votes, "a int, b int"), ["a", "b"])
+    assert 0.65 < model.votes["a"]["a"][rule_voting.REJECT] < 0.8
+
+
 def test_few_distinct_words_are_found_in_long_texts(spark):
     """Each 200 words of the text are drawn from 25 of their own."""
     draw = random.Random(6)

@@ -25,8 +25,10 @@ WINDOW = 5
 
 KEEP, ABSTAIN, REJECT = 1, 0, -1
 GOOD = "good"
-#: Votes of a rule on the kind of bad documents that it was written for.
+#: Expected votes of a rule on the kind of bad documents that it was written
+#: for, and how many documents this expectation counts as.
 OWN_KIND = {KEEP: 0.01, ABSTAIN: 0.01, REJECT: 0.98}
+OWN_WEIGHT = 100
 
 
 @dataclass(frozen=True)
@@ -138,10 +140,11 @@ def fit_votes(votes: DataFrame, names: list[str], rounds: int = 50) -> VoteModel
     """Estimate the vote model by expectation-maximisation.
 
     Bad documents are bad for different reasons, so each rule has its own kind
-    of bad document, in which that rule rejects almost always (``OWN_KIND``,
-    not estimated) and the other rules vote as the data show. A small prior
-    count keeps every probability above zero. Without documents the starting
-    values are returned.
+    of bad document. That rule is expected to reject it (``OWN_KIND``), which
+    counts as ``OWN_WEIGHT`` documents beside the data and ties the kind to its
+    rule also when few documents are of it. Elsewhere a small prior count keeps
+    every probability above zero. Without documents the starting values are
+    returned.
     """
     patterns = [(tuple(r[n] for n in names), r["count"]) for r in votes.groupBy(*names).count().collect()]
     kinds = [GOOD, *names]
@@ -149,7 +152,7 @@ def fit_votes(votes: DataFrame, names: list[str], rounds: int = 50) -> VoteModel
     table = {k: {n: OWN_KIND if k == n else {KEEP: 0.9, ABSTAIN: 0.098, REJECT: 0.002} for n in names} for k in kinds}
     total = sum(count for _, count in patterns)
     for _ in range(rounds if total else 0):
-        mass = {k: {n: {v: 0.01 for v in OWN_KIND} for n in names} for k in kinds}
+        mass = {k: {n: {v: OWN_WEIGHT * p if k == n else 0.01 for v, p in OWN_KIND.items()} for n in names} for k in kinds}
         sums = {k: 0.01 for k in kinds}
         for pattern, count in patterns:
             joint = {k: shares[k] * math.prod(table[k][n][v] for n, v in zip(names, pattern)) for k in kinds}
@@ -161,8 +164,7 @@ def fit_votes(votes: DataFrame, names: list[str], rounds: int = 50) -> VoteModel
         shares = {k: m / sum(sums.values()) for k, m in sums.items()}
         for k in kinds:
             for n in names:
-                if k != n:
-                    table[k][n] = {v: m / sum(mass[k][n].values()) for v, m in mass[k][n].items()}
+                table[k][n] = {v: m / sum(mass[k][n].values()) for v, m in mass[k][n].items()}
     return VoteModel(shares, table)
 
 
