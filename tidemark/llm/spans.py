@@ -171,3 +171,21 @@ def row_sums(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(values) + 1, np.int64)
     np.cumsum(values, out=sums[1:])
     return np.diff(sums[places])
+
+
+def seeded_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """64-bit hash of each span of at least one byte and its seed. Every eight
+    bytes are mixed with their place in the span before they are added up, so
+    that no pattern of repeated letters cancels out."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    sizes = ends - starts
+    steps = (sizes + 7) // 8
+    first = np.cumsum(steps) - steps
+    step = np.arange(int(steps.sum())) - np.repeat(first, steps)
+    left = np.repeat(sizes, steps) - 8 * step
+    eights = np.ndarray((len(data),), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    read = eights[np.repeat(starts, steps) + 8 * step]
+    unused = np.uint64(8) * np.maximum(8 - left, 0).astype(np.uint64)
+    mixed = mix((read << unused) ^ mix((step + 1).astype(np.uint64) * np.uint64(_BASE)))
+    return mix(np.add.reduceat(mixed, first) ^ mix(seeds + sizes.astype(np.uint64)))
