@@ -1,10 +1,4 @@
-"""A per-string scorer with the same rules as the native expression scorer.
-
-It is the default backend of :func:`tidemark.operators.sentiment.score_with`
-(the pluggable scorer runs inside Arrow-batched pandas UDFs) and a
-row-by-row statement of the rules that the native scorer can be checked
-against.
-"""
+"""A row-by-row statement of the scoring rules, to check the native scorer against."""
 
 from __future__ import annotations
 

@@ -53,20 +53,31 @@ def test_quote_decoding_is_tolerant(spark):
 
 
 def test_only_json_decodes(spark):
-    # Made-up records: single quotes, text after the object, white space after it.
-    values = [b"{'ticker': 'AAPL', 'close': 1.5}", b'{"ticker": "AAPL", "close": 1.5} x', b'{"ticker": "AAPL", "close": 1.5} \n']
-    rows = sorted(topics.decode_quotes(_messages(spark, values)).collect(), key=lambda r: r.msg_id)
-    assert [(r.valid_json, r.ticker, r.close) for r in rows] == [(False, None, None)] * 2 + [(True, "AAPL", 1.5)]
-    payloads = spark.createDataFrame([('{"title": "a"} x',), ('{"title": "a"} ',)], "payload string")
-    assert [r.reason for r in articles.parse_payloads(payloads).collect()] == ["malformed", None]
+    # Made-up records: single quotes, and text, braces or values after the object.
+    bad = [b"{'ticker': 'AAPL', 'close': 1.5}", b'{"ticker": "AAPL", "close": 1.5} x',
+           b'{"ticker": "A"} {"x": 1}', b'{"ticker": "A"}}', b'{"ticker": "A"}, {"x": 1}', b'{"ticker": "A"}] x}', b'{"ticker": "A"},}']
+    good = [b'{"ticker": "A", "close": 1.5} \n', b'{"x": {"y": 1}, "ticker": "A", "close": 1.5}', b'{"y": "}", "ticker": "A", "close": 1.5}']
+    rows = sorted(topics.decode_quotes(_messages(spark, bad + good)).collect(), key=lambda r: r.msg_id)
+    assert [(r.valid_json, r.ticker, r.close) for r in rows] == [(False, None, None)] * len(bad) + [(True, "A", 1.5)] * len(good)
+
+
+def test_payloads_are_exactly_one_value(spark):
+    # Made-up payloads.
+    expected = {
+        '{"title": "a"} ': None, '{"title": "a"} x': "malformed", '{"title": "a"} {"b": 1}': "malformed",
+        '{"title": "a"}}': "malformed", "[1] x": "malformed", "null x": "malformed", "5 5": "malformed", "1,2": "malformed",
+        "[1]": "not_object", "null": "not_object", "5": "not_object", " \n": "empty", "": "empty", "{": "malformed",
+    }
+    payloads = spark.createDataFrame([(p,) for p in expected], "payload string")
+    assert {r.payload: r.reason for r in articles.parse_payloads(payloads).collect()} == expected
 
 
 def test_text_fields_take_json_strings_only(spark):
     # Made-up records whose ticker is a number, an object, a flag, and text that looks like each.
-    tickers = ['123', '{"ticker": 1}', "true", '"123"', '"{x}"', '"true"', "null"]
-    values = [f'{{"ticker": {t}, "close": 1.5}}'.encode() for t in tickers]
+    tickers = ['123', '{"ticker": 1}', "true", '"123"', '"{x}"', '"true"', "null", '5, "x": {"ticker": "q"}']
+    values = [f'{{"ticker": {t}, "close": 1.5, "low": NaN}}'.encode() for t in tickers]
     rows = sorted(topics.decode_quotes(_messages(spark, values)).collect(), key=lambda r: r.msg_id)
-    assert [r.ticker for r in rows] == [None, None, None, "123", "{x}", "true", None]
+    assert [r.ticker for r in rows] == [None, None, None, "123", "{x}", "true", None, None]
     assert all(r.valid_json and r.close == 1.5 for r in rows)
 
 
@@ -132,31 +143,6 @@ def test_insight_records_keep_nan_and_nulls(spark):
     assert '"avg_momentum_pct":null' in text or '"avg_momentum_pct":Infinity' in text
 
 
-def test_history_write_is_idempotent(spark, tmp_path):
-    df = spark.createDataFrame(
-        [("AAPL", dt.datetime(2026, 1, 5, 15, 0, tzinfo=UTC), dt.datetime(2026, 1, 5, 15, 5, tzinfo=UTC),
-          0.1, float("nan"), 1.0, "Bullish")],
-        schemas.INSIGHT,
-    )
-    path = str(tmp_path / "history")
-    assert sinks.read_history(spark, path).count() == 0
-    assert sinks.write_history_batch(df, path, 0, "a")
-    assert not sinks.write_history_batch(df, path, 0, "a")
-    sinks.write_history_batch(df.withColumn("ticker", F.lit("MSFT")), path, 1, "a")
-    # A write cut off before its commit marker (files present, no marker) is never read.
-    df.withColumn("ticker", F.lit("LOST")).write.parquet(f"{path}/batch_id=2/attempt=cut")
-    df.withColumn("ticker", F.lit("DUP")).write.parquet(f"{path}/batch_id=1/attempt=stray")
-    back = sinks.read_history(spark, path).collect()
-    assert sorted(r.ticker for r in back) == ["AAPL", "MSFT"] and math.isnan(back[0].last_close)
-    assert sinks.write_history_batch(df.withColumn("ticker", F.lit("LATE")), path, 2, "a")
-    assert sorted(r.ticker for r in sinks.read_history(spark, path).collect()) == ["AAPL", "LATE", "MSFT"]
-    # Another job may use the same batch number; a repeat of it adds nothing.
-    other = df.withColumn("ticker", F.lit("NEW"))
-    assert sinks.write_history_batch(other, path, 0, "b") and not sinks.write_history_batch(other, path, 0, "b")
-    assert sorted(r.ticker for r in sinks.read_history(spark, path).collect()) == ["AAPL", "LATE", "MSFT", "NEW"]
-    assert [r.ticker for r in sinks.read_history(spark, path, 0, job="b").collect()] == ["NEW"]
-
-
 def test_fan_out_sinks_agree(spark, small, tmp_path):
     hist = outputs.fan_out(signals.insights(spark, small), str(tmp_path / "h"), sinks.TopicSink("parquet", str(tmp_path / "t")))
     topic_rows = outputs.consume_insights(sinks.TopicSink("parquet", str(tmp_path / "t")).read(spark))
@@ -185,12 +171,10 @@ def test_record_folders_read_as_batch_and_stream(spark, tmp_path, small):
     assert batch.count() == read_table(spark, small, "quote_messages").count()
     stream = sinks.read_records(spark, source)
     assert stream.isStreaming
-    q = sinks.write_console(topics.decode_quotes(stream).select("msg_id", "ticker", "close"))
-    try:
-        q.processAllAvailable()
-        assert q.lastProgress["numInputRows"] == batch.count()
-    finally:
-        q.stop()
+    seen = topics.decode_quotes(stream).select("msg_id", "ticker", "close")
+    query = seen.writeStream.format("memory").queryName("record_folder").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("record_folder").count() == batch.count()
 
 
 def test_values_are_parsed_once(spark, small):

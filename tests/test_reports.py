@@ -9,7 +9,7 @@ import pytest
 
 from conftest import data_dir
 from tidemark import schemas
-from tidemark.operators.scorers import LexiconScorer
+from plain_scorer import LexiconScorer
 from tidemark.plans import outputs, signals
 from tidemark.streaming.late import late_row_report
 
@@ -95,13 +95,17 @@ def test_quarantine_tables_keep_raw_bytes(spark, tmp_path):
     assert set(stored.columns) >= {"msg_id", "publish_ts", "reason", "key", "value"}
 
 
-def test_pluggable_scorer_job_equals_native_scoring(spark):
+def test_scorer_replaces_the_lexicon_rules(spark):
     folder = data_dir("sf0.001")
-    native = {r.msg_id: (r.compound, r.label) for r in signals.score_headlines(spark, folder).collect()}
-    plugged = {r.msg_id: (r.compound, r.label) for r in signals.score_with_scorer(spark, folder).collect()}
-    assert native.keys() == plugged.keys()
-    for k, (c, label) in native.items():
-        assert plugged[k][0] == pytest.approx(c, abs=1e-4 + 1e-12)
+    by_length = signals.score_with_scorer(spark, folder, lambda: lambda text: min(len(text) / 100, 1.0)).collect()
+    assert by_length and all(r.compound == min(len(r.headline or "") / 100, 1.0) for r in by_length)
+    score = signals.price_direction_scorer()
+    # Made-up headlines.
+    assert [score(t) for t in ("Acme soars, RISES", "Acme gains as Bolt falls and sinks", "Acme", "")] == [1.0, -1 / 3, 0.0, 0.0]
+    built_in = {r.msg_id: r.compound for r in signals.score_headlines(spark, folder).collect()}
+    rows = signals.score_with_scorer(spark, folder).collect()
+    assert all(r.compound == score(r.headline or "") for r in rows)
+    assert any(r.compound != built_in[r.msg_id] for r in rows)
 
 
 def test_publishing_jobs_round_trip(spark, tmp_path):

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tidemark.operators import lexicon as lex
 from tidemark.operators import sentiment
-from tidemark.operators.scorers import LexiconScorer
+from plain_scorer import LexiconScorer
 from tidemark.plans import signals
 from tidemark.sources.tables import read_table
 

@@ -76,7 +76,7 @@ def test_watermark_scenario(spark, tmp_path):
     live = pipeline.live_insights(_stream(spark, news_dir), _stream(spark, quote_dir), FINANCE)
     fq = final.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "c1")).start(final_dir)
     lq = (
-        live.writeStream.foreachBatch(jobs.revisions_writer(live_dir, sinks.TopicSink("parquet", str(tmp_path / "t"))))
+        live.writeStream.foreachBatch(jobs.revisions_writer(live_dir, sinks.TopicSink("parquet", str(tmp_path / "t")), "live"))
         .option("checkpointLocation", str(tmp_path / "c2"))
         .outputMode("update")
         .start()
@@ -112,7 +112,7 @@ def test_watermark_scenario(spark, tmp_path):
 
 
 def signals_compound(headline):
-    from tidemark.operators.scorers import LexiconScorer
+    from plain_scorer import LexiconScorer
 
     return LexiconScorer(lex.FINANCE_TERMS)(headline)
 
@@ -126,11 +126,8 @@ def _exists(spark, path):
 
 
 def _live_rows(spark, path):
-    if not _exists(spark, path):
-        return {}
-    revisions = sinks.read_history(spark, path, with_batch=True)
     return {r.window_start.strftime("%H:%M"): (r.avg_sentiment, r.avg_momentum_pct)
-            for r in jobs.latest_revisions(revisions).collect()}
+            for r in jobs.latest_revisions(jobs.insight_revisions(path).read(spark)).collect()}
 
 
 def test_stream_equals_batch_rows_of_closed_windows(spark):
@@ -209,16 +206,32 @@ def test_single_topic_streams_equal_closed_batch_windows(spark):
         assert ok, msg
 
 
+def _window(ticker, close, minute=0, signal="Mixed / Neutral"):
+    return (ticker, at(10, minute), at(10, minute + 5), None, close, float("nan"), signal)
+
+
 def test_unchanged_windows_give_no_revision(spark, tmp_path):
     """The second batch repeats one window as it was and changes the other."""
     path, topic = str(tmp_path / "live"), sinks.TopicSink("parquet", str(tmp_path / "topic"))
-    write = jobs.revisions_writer(path, topic)
-    rows = [(t, at(10, 0), at(10, 5), None, 10.0, float("nan"), "Mixed / Neutral") for t in ("A", "B")]
-    write(spark.createDataFrame(rows, schemas.INSIGHT), 0)
-    write(spark.createDataFrame([rows[0], (*rows[1][:4], 11.0, *rows[1][5:])], schemas.INSIGHT), 1)
-    second = sinks.read_history(spark, path, 1, job="live").collect()
-    assert [(r.ticker, r.last_close) for r in second] == [("B", 11.0)]
+    write, table = jobs.revisions_writer(path, topic, "one"), jobs.insight_revisions(path)
+    write(spark.createDataFrame([_window("A", 10.0), _window("B", 10.0)], schemas.INSIGHT), 0)
+    second = spark.createDataFrame([_window("A", 10.0), _window("B", 11.0)], schemas.INSIGHT)
+    write(second, 1)
+    assert [(r.ticker, r.last_close, r.revision) for r in table.read_batch(spark, "one").collect()] == [("B", 11.0, 2)]
     assert topic.read(spark).count() == 3
+    write(second, 1)  # a replay adds no revision
+    assert table.read(spark).count() == 3
+
+
+def test_a_new_checkpoint_goes_on_with_the_revisions(spark, tmp_path):
+    path, topic = str(tmp_path / "live"), sinks.TopicSink("parquet", str(tmp_path / "topic"))
+    jobs.revisions_writer(path, topic, "one")(spark.createDataFrame([_window("A", 10.0)], schemas.INSIGHT), 0)
+    jobs.revisions_writer(path, topic, "two")(spark.createDataFrame([_window("A", 12.0)], schemas.INSIGHT), 0)
+    revisions = jobs.insight_revisions(path).read(spark)
+    assert revisions.count() == 2
+    assert [r.last_close for r in jobs.latest_revisions(revisions).collect()] == [12.0]
+    values = [json.loads(bytes(r.value))["last_close"] for r in topic.read(spark).collect()]
+    assert sorted(values) == [10.0, 12.0]
 
 
 def test_quote_ingest_sees_previous_closes_of_new_days(spark, tmp_path):

@@ -38,19 +38,23 @@ def parse_payloads(polls: DataFrame) -> DataFrame:
     :func:`tidemark.session.build_session` take objects that repeat a key, and
     the last value counts.
     """
-    v = F.try_parse_json(F.col("payload"))
-    blank = F.col("payload").isNull() | F.col("payload").rlike(r"^\s*$")
-    # The parser stops at the closing brace of an object; nothing may follow it.
-    cut_off = F.col("payload").rlike(r"^\s*\{") & ~F.col("payload").rlike(r"\}\s*$")
-    staged = polls.withColumn("_v", F.when(~blank & ~cut_off, v))
+    # The parser stops at the end of the first value. The payload is read as the
+    # first of two elements, and the second, its checksum, is only found if the
+    # payload is exactly one value.
+    check = F.crc32(F.col("payload").cast("binary"))
+    both = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(","), check.cast("string"), F.lit("]")))
+    staged = polls.withColumn("_both", both)
+    alone = F.coalesce(F.try_variant_get("_both", "$[1]", "long") == check, F.lit(False))
+    staged = staged.withColumn("_v", F.when(alone, F.variant_get("_both", "$[0]", "variant")))
     reason = (
-        F.when(blank, F.lit("empty"))
-        .when(F.col("_v").isNull(), F.lit("malformed"))
+        F.when(F.col("payload").isNull() | F.col("payload").rlike(r"^\s*$"), F.lit("empty"))
+        .when(~alone, F.lit("malformed"))
         .when(~F.col("payload").rlike(r"^\s*\{"), F.lit("not_object"))
     )
     staged = staged.withColumn("reason", reason)
     # A filter on the reason would be pushed below the projection and parse every
     # payload twice; a generator keeps it above.
+    staged = staged.drop("_both")
     return staged.select(F.inline(F.array(F.struct(*staged.columns))))
 
 

@@ -7,11 +7,12 @@ the size-checked lexicon.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import lexicon as lex
 from tidemark.operators import sentiment, windows
-from tidemark.operators.scorers import LexiconScorer
 from tidemark.session import run_dir
 from tidemark.sources import topics
 from tidemark.sources.tables import read_table, spread
@@ -78,15 +79,24 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     return sentiment.score_text(docs, "text", lexicon_terms(spark, folder)).select("doc_id", "compound", "label")
 
 
-def score_with_scorer(spark: SparkSession, folder: str, scorer_factory=None) -> DataFrame:
-    """Headlines scored by a pluggable scorer (default: the lexicon rules in Python)."""
-    if scorer_factory is None:
-        terms = lexicon_terms(spark, folder).terms
-        bc = spark.sparkContext.broadcast(terms)
+# Words of the price-direction scorer.
+UP_WORDS = frozenset("beats climbs gains higher jumps raises rallies record rises soars surges tops up".split())
+DOWN_WORDS = frozenset("cuts down drops falls lower misses plunges probe recall sinks slides slumps warns".split())
+
+
+def price_direction_scorer():
+    """A scorer that needs no lexicon: it weighs words for rising against words for falling prices."""
+
+    def score(text: str) -> float:
+        words = re.findall(r"[a-z]+", text.lower())
+        up, down = (sum(w in side for w in words) for side in (UP_WORDS, DOWN_WORDS))
+        return (up - down) / (up + down) if up + down else 0.0
+
+    return score
 
-        def scorer_factory():
-            return LexiconScorer(bc.value)
 
+def score_with_scorer(spark: SparkSession, folder: str, scorer_factory=price_direction_scorer) -> DataFrame:
+    """Headlines scored by a scorer of the caller's in place of the lexicon rules."""
     scored = sentiment.score_with(decoded_news(spark, folder), "headline", scorer_factory)
     return scored.select(*SCORED_COLUMNS)
 

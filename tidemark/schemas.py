@@ -43,6 +43,32 @@ INSIGHT = T.StructType(
     ]
 )
 
+# A change of a ticker's signal.
+SIGNAL_ALERT = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("previous_signal", T.StringType()),
+        T.StructField("signal", T.StringType()),
+    ]
+)
+
+# A topic record that cannot be placed in any window, as it came.
+REJECTED_MESSAGE = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("msg_id", T.LongType()),
+        T.StructField("publish_ts", T.TimestampType()),
+        T.StructField("key", T.BinaryType()),
+        T.StructField("value", T.BinaryType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+# An article kept by deduplication.
+KEPT_ARTICLE = T.StructType([T.StructField("uid", T.StringType()), *NEWS.fields])
+
 # Keyed records as a message broker stores them.
 MESSAGE = T.StructType(
     [

@@ -1,4 +1,4 @@
-"""Keyed JSON encoding and the topic, history and console sinks.
+"""Keyed JSON encoding, the topic sink and the insight history.
 
 Records are ``(key, value)`` pairs: the ticker as UTF-8 bytes (NULL when
 empty) and the row as a UTF-8 JSON object. Every field is written, NULL as
@@ -12,7 +12,6 @@ files with the same ``key``/``value`` columns (for replays and tests).
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +20,7 @@ from pyspark.sql import types as T
 
 from tidemark import schemas
 from tidemark.functions.timestamps import ISO_WRITE_FORMAT
+from tidemark.sources.batch_table import BatchTable
 
 
 def encode_records(df: DataFrame, schema: T.StructType, key: str = "ticker") -> DataFrame:
@@ -130,74 +130,6 @@ def read_records(spark: SparkSession, source: TopicSink, schema: T.StructType =
     return reader.load(source.path)
 
 
-def history_batch_path(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/batch_id={batch_id}"
-
-
-def _commits_path(path: str) -> str:
-    return f"{path.rstrip('/')}/_commits"
-
-
-COMMIT_SCHEMA = "job string, batch_id long, attempt string"
-
-
-def _committed(spark: SparkSession, path: str, markers: str = "*") -> DataFrame | None:
-    """(job, batch_id, attempt) of the committed writes whose markers match,
-    or None if there is none."""
-    try:
-        return spark.read.schema(COMMIT_SCHEMA).json(f"{_commits_path(path)}/commit-{markers}")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return None
-
-
-def write_history_batch(df: DataFrame, path: str, batch_id: int, job: str) -> bool:
-    """Append one batch of insight rows to the Parquet history, exactly once.
-
-    Rows go to a fresh ``batch_id=N/attempt=<id>`` folder; after that job has
-    committed, a marker row is added to the history's commit log
-    (``_commits``, which Parquet readers skip). A batch that ``job`` already
-    has in the log is skipped, so replays never add rows twice; equal batch
-    numbers of other jobs do not count. Readers keep only committed attempts,
-    so a write cut off half way is never seen. Nothing is deleted or
-    rewritten. Returns whether the batch was written.
-    """
-    spark = df.sparkSession
-    if _committed(spark, path, f"{job}-{batch_id}-*") is not None:
-        return False
-    attempt = uuid.uuid4().hex
-    df.write.mode("errorifexists").parquet(f"{history_batch_path(path, batch_id)}/attempt={attempt}")
-    marker = spark.createDataFrame([(job, batch_id, attempt)], COMMIT_SCHEMA).coalesce(1)
-    marker.write.mode("errorifexists").json(f"{_commits_path(path)}/commit-{job}-{batch_id}-{attempt}")
-    return True
-
-
-def read_history(
-    spark: SparkSession, path: str, batch_id: int | None = None, with_batch: bool = False, job: str = "*"
-) -> DataFrame:
-    """The insight rows of every committed batch (or of one batch of a job).
-
-    One committed attempt per job and batch is kept (the smallest id, should two
-    concurrent retries both have committed). ``with_batch`` adds the
-    ``batch_id`` each row was written in.
-    """
-    columns = [f.name for f in schemas.INSIGHT.fields] + (["batch_id"] if with_batch else [])
-    commits = _committed(spark, path, "*" if batch_id is None else f"{job}-{batch_id}-*")
-    if commits is None:
-        empty = spark.createDataFrame([], schemas.INSIGHT)
-        return empty.withColumn("batch_id", F.lit(None).cast("long")) if with_batch else empty
-    chosen = commits.groupBy("job", "batch_id").agg(F.min("attempt").alias("attempt"))
-    schema = T.StructType(schemas.INSIGHT.fields + [
-        T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType()),
-    ])
-    rows = spark.read.schema(schema).option("basePath", path).parquet(path)
-    return rows.join(F.broadcast(chosen) if batch_id is not None else chosen, ["batch_id", "attempt"], "left_semi").select(*columns)
-
-
-def write_console(df: DataFrame, checkpoint: str | None = None, mode: str = "append"):
-    """Start a streaming query printing rows untruncated (no checkpoint by default)."""
-    writer = df.writeStream.format("console").option("truncate", "false").outputMode(mode)
-    if checkpoint:
-        writer = writer.option("checkpointLocation", checkpoint)
-    return writer.start()
+def insight_history(path: str) -> BatchTable:
+    """The Parquet history of insight rows under ``path``."""
+    return BatchTable(path.rstrip("/"), schemas.INSIGHT, "window_start")

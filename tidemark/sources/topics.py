@@ -39,6 +39,21 @@ def value_text(value: Column | str = "value") -> Column:
     return F.when(F.is_valid_utf8(v.cast("string")), v.cast("string"))
 
 
+def closes_at_end(text: Column) -> Column:
+    """Whether a text that Spark could read as a JSON object is nothing but that object.
+
+    Spark's reader stops at the object's closing brace. If the first closing
+    brace ends the text, nothing can follow it. The others are read again as
+    the first of two elements of an array; the second, a checksum of the text,
+    is only found there if the text is exactly one value.
+    """
+    bare = F.regexp_replace(text, r"\s+$", "")
+    check = F.crc32(text.cast("binary"))
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(","), check.cast("string"), F.lit("]")), "array<string>", _STRICT)
+    alone = (F.size(both) == 2) & (F.get(both, F.lit(1)) == check.cast("string"))
+    return F.when(F.instr(bare, "}") == F.length(bare), F.lit(True)).otherwise(F.coalesce(alone, F.lit(False)))
+
+
 def decode_values(df: DataFrame, schema: T.StructType, value: str = "value") -> DataFrame:
     """Decode ``value`` with ``schema``; adds the schema's fields and ``valid_json``.
 
@@ -58,8 +73,7 @@ def decode_values(df: DataFrame, schema: T.StructType, value: str = "value") ->
         .when(F.col(f"_d.{_CORRUPT}").isNull(), F.lit(True))
         .otherwise(F.from_json(F.col("_text"), "map<string,string>", _STRICT).isNotNull())
     )
-    # The reader stops at the closing brace; text after it makes the value invalid.
-    is_object &= F.coalesce(F.col("_text").rlike(r"\}\s*$"), F.lit(False))
+    is_object = F.when(is_object, closes_at_end(F.col("_text"))).otherwise(F.lit(False))
     staged = staged.select(*keep, "_text", "_d", is_object.alias("valid_json"))
     out = []
     for f in schema.fields:
@@ -78,21 +92,28 @@ def decode_values(df: DataFrame, schema: T.StructType, value: str = "value") ->
     return decoded.select(F.inline(F.array(F.struct(*decoded.columns))))
 
 
+def _is_string(name: str) -> Column:
+    """Whether the object's field is a JSON string. Bare NaN and Infinity, which
+    only numbers can be, are taken out for the parser that knows types."""
+    plain = F.regexp_replace("_text", r":\s*-?(NaN|Infinity|INF)\b", ":0")
+    node = F.variant_get(F.try_parse_json(plain), f"$.{name}", "variant")
+    return F.coalesce(F.schema_of_variant(node) == F.lit("STRING"), F.lit(False))
+
+
 def _number_not_string(value: Column, name: str) -> Column:
     """Spark's JSON reader turns the strings "NaN" and "Infinity" into doubles;
     a number given as a string is NULL here. Only non-finite values, which
-    are rare, pay for the check on the raw text."""
-    quoted = F.col("_text").rlike(f'"{name}"\\s*:\\s*"')
+    are rare, pay for the check on the field's type."""
     special = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
-    return F.when(special & quoted, F.lit(None).cast("double")).otherwise(value)
+    return F.when(special, F.when(~_is_string(name), value)).otherwise(value)
 
 
 def _string_not_other(value: Column, name: str) -> Column:
     """Spark's JSON reader gives numbers, booleans, arrays and objects as text
     where a string is wanted; they are NULL here. Only values that begin like
-    one of those pay for the check on the raw text."""
-    quoted = F.col("_text").rlike(f'"{name}"\\s*:\\s*"')
-    return F.when(value.rlike(r"^[-+0-9NItf{\[]") & ~quoted, F.lit(None).cast("string")).otherwise(value)
+    one of those pay for the check on the field's type."""
+    other = value.rlike(r"^([-+0-9{\[]|NaN|Inf|INF|true$|false$)")
+    return F.when(other, F.when(_is_string(name), value)).otherwise(value)
 
 
 def decode_quotes(messages: DataFrame) -> DataFrame:
@@ -143,3 +164,19 @@ def split_quarantine(messages: DataFrame, decoder) -> tuple[DataFrame, DataFrame
         F.col("_raw_value").alias("value"),
     )
     return passing, failing
+
+
+#: The fields that decide whether a record can be placed in a window.
+_PLACED_BY = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("timestamp", T.TimestampType())])
+
+
+def rejected(messages: DataFrame) -> DataFrame:
+    """msg_id, publish_ts, key, value, reason of the records that no window takes.
+
+    The reasons are those of :func:`quarantine_reason`. The record's bytes are
+    kept, so it can be sent again after a fix.
+    """
+    kept = messages.select("msg_id", "publish_ts", F.col("key").alias("_key"), F.col("value").alias("_value"), "value")
+    decoded = decode_values(kept, _PLACED_BY)
+    failing = decoded.withColumn("reason", quarantine_reason(decoded)).filter(F.col("reason").isNotNull())
+    return failing.select("msg_id", "publish_ts", F.col("_key").alias("key"), F.col("_value").alias("value"), "reason")

@@ -1,90 +1,55 @@
-"""Article deduplication on a stream, with bounded, checkpointed state.
-
-State per article uid is one timestamp: when the article was last kept. A
-sighting is emitted when the uid has no state, or when it comes more than
-the horizon after the last kept one; the state then expires (event-time
-timeout) a horizon after the last kept sighting, so state grows with the
-number of articles seen within one horizon, not with the whole history.
-
-Within one micro-batch the earliest sighting (poll time, then fetch_id) of
-each uid is the candidate. Sightings reach the function in Arrow chunks, so
-a uid that recurs in very many polls never has to fit in memory at once.
+"""Article deduplication on a stream, without state that grows for ever.
+
+The table of kept articles is the memory. Each micro-batch is reduced to the
+first sighting of every article and compared with the articles kept within
+the horizon before the newest one; older folders of the table are not opened.
+A sighting is left out only because of an article that was kept no more than
+the horizon away from it, so every article is kept at least once, however late
+it arrives.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import datetime as dt
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidemark.operators.articles import NEWS_RECORD_COLUMNS
+from tidemark import schemas
+from tidemark.operators.articles import dedup_articles
+from tidemark.sources.batch_table import BatchTable
 
-OUTPUT_SCHEMA = (
-    "uid string, ticker string, timestamp timestamp, headline string, "
-    "summary string, publisher string, link string"
-)
-STATE_SCHEMA = "last_kept_us long"
 DEFAULT_HORIZON = "24 hours"
 
 
-def _horizon_us(horizon: str) -> int:
-    return int(pd.Timedelta(horizon).value // 1000)
+def kept_articles(path: str) -> BatchTable:
+    """The table of kept articles under ``path``."""
+    return BatchTable(path, schemas.KEPT_ARTICLE, "timestamp")
+
+
+def new_articles(normalized: DataFrame, kept: DataFrame, horizon: str = DEFAULT_HORIZON) -> DataFrame:
+    """The first sighting of each article that ``kept`` does not hold within the horizon."""
+    first = dedup_articles(normalized)
+    known = kept.select(F.col("uid").alias("_uid"), F.unix_micros("timestamp").alias("_kept"))
+    near = F.abs(F.unix_micros("timestamp") - F.col("_kept")) <= F.lit(_micros(horizon))
+    return first.join(known, (F.col("uid") == F.col("_uid")) & near, "left_anti")
 
 
-def _keep_first(horizon_us: int):
-    def fn(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        best = None
-        for pdf in chunks:
-            if pdf.empty:
-                continue
-            top = pdf.sort_values(["_ts_us", "fetch_id"], kind="mergesort").iloc[:1]
-            if best is None or (top["_ts_us"].iloc[0], top["fetch_id"].iloc[0]) < (
-                best["_ts_us"].iloc[0],
-                best["fetch_id"].iloc[0],
-            ):
-                best = top
-        if best is None:
-            return
-        ts_us = int(best["_ts_us"].iloc[0])
-        last = state.get[0] if state.exists else None
-        if last is not None and ts_us - last <= horizon_us:
-            return
-        state.update((ts_us,))
-        state.setTimeoutTimestamp((ts_us + horizon_us) // 1000)
-        out = best.rename(columns={"poll_ts": "timestamp"})
-        yield out[list(NEWS_RECORD_COLUMNS)]
-
-    return fn
-
-
-def dedup_articles_stream(normalized: DataFrame, horizon: str = DEFAULT_HORIZON) -> DataFrame:
-    """Keep the first sighting of each article; forget it a horizon after it was kept.
-
-    ``normalized`` is a stream of normalised article rows. The watermark on
-    poll_ts lags by the horizon, so only sightings older than that are
-    treated as late.
-    """
-    horizon_us = _horizon_us(horizon)
-    # Event times reach the state function as epoch microseconds, so no time
-    # zone is involved in comparing them or in setting timeouts.
-    rows = normalized.select(
-        "uid", "ticker", "poll_ts", F.unix_micros("poll_ts").alias("_ts_us"), "fetch_id",
-        "headline", "summary", "publisher", "link",
-    )
-    return (
-        rows.withWatermark("poll_ts", horizon)
-        .groupBy("uid")
-        .applyInPandasWithState(
-            _keep_first(horizon_us),
-            outputStructType=OUTPUT_SCHEMA,
-            stateStructType=STATE_SCHEMA,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-    )
+def dedup_writer(table: BatchTable, job: str, horizon: str = DEFAULT_HORIZON):
+    """``foreachBatch`` writer that appends a micro-batch's new articles to ``table``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        newest = max((p.last for p in table.snapshot(spark).parts if p.last is not None), default=None)
+        since = None
+        if newest is not None:
+            # A folder's bounds may lie up to a day beyond its rows.
+            since = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=newest - _micros(horizon)) - dt.timedelta(days=1)
+        table.append(new_articles(batch, table.read(spark, since), horizon), job, batch_id)
+
+    return write
+
+
+def _micros(horizon: str) -> int:
+    return int(pd.Timedelta(horizon).value // 1000)

@@ -10,6 +10,7 @@ job wrote; ``start_*`` functions start long-running jobs for deployment.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable
 from contextlib import contextmanager
@@ -19,17 +20,20 @@ from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark import schemas
-from tidemark.config import DEFAULT_WINDOW, HISTORY_TRIGGER, WindowSpec
+from tidemark.config import DEFAULT_WINDOW, HISTORY_TRIGGER, STREAM_SHUFFLE_PARTITIONS, WindowSpec
 from tidemark.operators import articles, quotes
 from tidemark.operators.lexicon import Lexicon
 from tidemark.operators.windows import INSIGHT_COLUMNS
 from tidemark.plans.signals import SCORED_COLUMNS, lexicon_terms
 from tidemark.session import run_dir
 from tidemark.sources import sinks
+from tidemark.sources.batch_table import BatchTable
 from tidemark.sources.tables import read_table, read_table_stream
 from tidemark.streaming import dedup, pipeline
+from tidemark.streaming.alerts import AlertFeed
 
 AVAILABLE_NOW = {"availableNow": True}
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -45,13 +49,21 @@ SPREAD_KEYS = {
 
 
 @contextmanager
-def rocksdb_state(spark: SparkSession):
-    """Keep new checkpoints' operator state in RocksDB (off-heap, spills to
-    local disk, changelog commits) for the duration of a query start."""
-    keys = (STATE_STORE_CONF, "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled")
-    old = {k: spark.conf.get(k, None) for k in keys}
-    spark.conf.set(keys[0], ROCKSDB_PROVIDER)
-    spark.conf.set(keys[1], "true")
+def stateful_settings(spark: SparkSession, shuffle_partitions: int | None = None):
+    """Settings that a stateful query takes over when it starts.
+
+    New checkpoints keep operator state in RocksDB (off-heap, spills to local
+    disk, changelog commits), in ``shuffle_partitions`` partitions if given.
+    """
+    wanted = {
+        STATE_STORE_CONF: ROCKSDB_PROVIDER,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if shuffle_partitions is not None:
+        wanted["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    old = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
@@ -116,7 +128,7 @@ def guard_partitions(spark: SparkSession, checkpoint: str) -> str:
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, mode: str = "append"):
-    with rocksdb_state(df.sparkSession):
+    with stateful_settings(df.sparkSession):
         return (
             df.writeStream.format("parquet")
             .option("checkpointLocation", checkpoint)
@@ -128,11 +140,14 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, mode: s
 
 @dataclass(frozen=True)
 class InsightSinks:
-    """Outputs of the insight job: Parquet history, insight topic, console."""
+    """Outputs of the insight job: Parquet history, insight topic, console,
+    and optionally a table of rejected records and a feed of signal alerts."""
 
     history: str
     topic: sinks.TopicSink
     console: bool = False
+    rejected: str | None = None
+    alerts: str | None = None
 
 
 def print_rows(df: DataFrame) -> None:
@@ -142,19 +157,38 @@ def print_rows(df: DataFrame) -> None:
         print(" | ".join(map(str, row)))
 
 
+def rejected_messages(path: str) -> BatchTable:
+    """The table of topic records that could not be placed in any window."""
+    return BatchTable(path, schemas.REJECTED_MESSAGE, "publish_ts")
+
+
 def fan_out_batch(out: InsightSinks, job: str):
     """``foreachBatch`` writer: one computation per batch, delivered to every sink.
 
-    The history write is idempotent per job and batch (a replayed batch is
-    skipped). Topic and console get the rows that the history holds, so the
+    The tables take each batch once per job (a replayed batch is skipped).
+    Topic, alerts and console get the rows that the history holds, so the
     sinks agree also after a crash between two of them; the topic write is at
     least once. An error in a sink fails the query, so none falls behind.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_history_batch(batch, out.history, batch_id, job)
-        written = sinks.read_history(batch.sparkSession, out.history, batch_id, job=job)
+        spark = batch.sparkSession
+        history = sinks.insight_history(out.history)
+        if out.rejected is None:
+            history.append(batch, job, batch_id)
+        else:
+            # Both outputs come from one run of the batch.
+            batch.persist()
+            try:
+                rejected = batch.filter(F.col("rejected").isNotNull()).select("rejected.*")
+                rejected_messages(out.rejected).append(rejected, job, batch_id)
+                history.append(batch.filter(F.col("insight").isNotNull()).select("insight.*"), job, batch_id)
+            finally:
+                batch.unpersist()
+        written = history.read_batch(spark, job, batch_id)
         out.topic.write_batch(sinks.encode_insights(written))
+        if out.alerts is not None:
+            AlertFeed(out.alerts).write_batch(written, job, batch_id)
         if out.console:
             print_rows(written)
 
@@ -169,17 +203,26 @@ def start_insights_job(
     checkpoint: str,
     trigger: dict | None = None,
     spec: WindowSpec = DEFAULT_WINDOW,
+    shuffle_partitions: int = STREAM_SHUFFLE_PARTITIONS,
 ):
-    """Start the insight job: final rows to history, topic and console."""
-    job = guard_partitions(news_messages.sparkSession, checkpoint)
-    final = pipeline.final_insights(news_messages, quote_messages, lexicon, spec)
-    return (
-        final.writeStream.foreachBatch(fan_out_batch(out, job))
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(**(trigger or {"processingTime": HISTORY_TRIGGER}))
-        .start()
-    )
+    """Start the insight job: final rows to history, topic and console.
+
+    ``shuffle_partitions`` is fixed with the checkpoint; size it for the
+    busiest trigger before the first start.
+    """
+    spark = news_messages.sparkSession
+    rows = pipeline.final_insights(news_messages, quote_messages, lexicon, spec)
+    if out.rejected is not None:
+        rows = pipeline.with_rejected(rows, news_messages, quote_messages)
+    with stateful_settings(spark, shuffle_partitions):
+        job = guard_partitions(spark, checkpoint)
+        return (
+            rows.writeStream.foreachBatch(fan_out_batch(out, job))
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .trigger(**(trigger or {"processingTime": HISTORY_TRIGGER}))
+            .start()
+        )
 
 
 # ---------------------------------------------------------------------------
@@ -191,15 +234,31 @@ def _streams(spark: SparkSession, folder: str):
     return replay_stream(spark, folder, "news_messages"), replay_stream(spark, folder, "quote_messages")
 
 
+def _run_insights_job(spark: SparkSession, folder: str, base: str, **outputs) -> InsightSinks:
+    news, quotes_ = _streams(spark, folder)
+    out = InsightSinks(f"{base}/history", sinks.TopicSink("parquet", f"{base}/topic"), **outputs)
+    run_to_end(start_insights_job(news, quotes_, lexicon_terms(spark, folder), out, f"{base}/checkpoint", AVAILABLE_NOW))
+    return out
+
+
 def insights_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole insight job over both topic logs; returns the Parquet history."""
-    base = run_dir(spark, "insights-job")
-    news, quotes_ = _streams(spark, folder)
-    out = InsightSinks(f"{base}/history", sinks.TopicSink("parquet", f"{base}/topic"), console=True)
-    with rocksdb_state(spark):
-        query = start_insights_job(news, quotes_, lexicon_terms(spark, folder), out, f"{base}/checkpoint", AVAILABLE_NOW)
-    run_to_end(query)
-    return sinks.read_history(spark, out.history)
+    out = _run_insights_job(spark, folder, run_dir(spark, "insights-job"), console=True)
+    return sinks.insight_history(out.history).read(spark)
+
+
+def stream_quarantine_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the insight job with a table of rejected records; returns that table."""
+    base = run_dir(spark, "stream-quarantine")
+    out = _run_insights_job(spark, folder, base, rejected=f"{base}/rejected")
+    return rejected_messages(out.rejected).read(spark)
+
+
+def stream_signal_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the insight job with its alert feed; returns every change of a ticker's signal."""
+    base = run_dir(spark, "stream-alerts")
+    out = _run_insights_job(spark, folder, base, alerts=f"{base}/alerts")
+    return AlertFeed(out.alerts).alerts.read(spark)
 
 
 def stream_insights(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,37 +298,49 @@ def stream_score_headlines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/out").select(*SCORED_COLUMNS)
 
 
+def insight_revisions(path: str) -> BatchTable:
+    """Live revisions of insight rows; ``revision`` counts up per ticker and window."""
+    schema = T.StructType([*schemas.INSIGHT.fields, T.StructField("revision", T.LongType())])
+    return BatchTable(path, schema, "window_start")
+
+
+def _last_revisions(revisions: DataFrame) -> DataFrame:
+    rest = [c for c in revisions.columns if c not in ("ticker", "window_start")]
+    last = revisions.groupBy("ticker", "window_start").agg(F.max_by(F.struct(*rest), F.col("revision")).alias("_r"))
+    return last.select("ticker", "window_start", *[F.col(f"_r.{c}").alias(c) for c in rest])
+
+
 def latest_revisions(revisions: DataFrame) -> DataFrame:
     """The last revision of each (ticker, window_start) among live revisions."""
-    rest = [c for c in INSIGHT_COLUMNS if c not in ("ticker", "window_start")]
-    last = revisions.groupBy("ticker", "window_start").agg(
-        F.max_by(F.struct(*rest), F.col("batch_id")).alias("_r")
-    )
-    return last.select("ticker", "window_start", *[F.col(f"_r.{c}").alias(c) for c in rest]).select(*INSIGHT_COLUMNS)
+    return _last_revisions(revisions).select(*INSIGHT_COLUMNS)
 
 
-def revisions_writer(revisions_path: str, topic: sinks.TopicSink):
-    """``foreachBatch`` writer of live revisions: tagged with the batch id
-    (idempotent per batch) and published to the insight topic.
+def revisions_writer(revisions_path: str, topic: sinks.TopicSink, job: str):
+    """``foreachBatch`` writer of live revisions, published to the insight topic.
 
-    Spark gives every window that received a row; only those whose values differ
-    from the last revision are written.
+    Spark gives every window that received a row; only those whose values
+    differ from the last revision are written. That one is looked up among the
+    folders that reach the batch's oldest window. ``job`` is the id kept with
+    the checkpoint, so another checkpoint may go on with the same folder.
     """
+    table = insight_revisions(revisions_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            oldest = batch.agg(F.min("window_start")).first()[0]
+            oldest = batch.agg(F.min(F.unix_micros("window_start"))).first()[0]
             if oldest is None:
                 return
-            earlier = sinks.read_history(spark, revisions_path, with_batch=True)
-            earlier = earlier.filter((F.col("batch_id") < batch_id) & (F.col("window_start") >= F.lit(oldest)))
-            known = latest_revisions(earlier).select(*[F.col(c).alias(f"known_{c}") for c in INSIGHT_COLUMNS])
+            since = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=oldest)
+            known = _last_revisions(table.read(spark, since))
+            known = known.select(*[F.col(c).alias(f"known_{c}") for c in known.columns])
+            window = (F.col("ticker") == F.col("known_ticker")) & (F.col("window_start") == F.col("known_window_start"))
             same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in INSIGHT_COLUMNS])
-            sinks.write_history_batch(batch.join(known, same, "left_anti"), revisions_path, batch_id, "live")
-            written = sinks.read_history(spark, revisions_path, batch_id, job="live")
-            topic.write_batch(sinks.encode_insights(written))
+            revision = (F.coalesce(F.col("known_revision"), F.lit(0)) + F.lit(1)).alias("revision")
+            changed = batch.join(known, window, "left").filter(~same).select(*INSIGHT_COLUMNS, revision)
+            table.append(changed, job, batch_id)
+            topic.write_batch(sinks.encode_insights(table.read_batch(spark, job, batch_id)))
         finally:
             batch.unpersist()
 
@@ -281,16 +352,18 @@ def stream_insights_live(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "stream-insights-live")
     news, quotes_ = _streams(spark, folder)
     live = pipeline.live_insights(news, quotes_, lexicon_terms(spark, folder))
-    with rocksdb_state(spark):
+    topic = sinks.TopicSink("parquet", f"{base}/topic")
+    with stateful_settings(spark):
+        job = guard_partitions(spark, f"{base}/checkpoint")
         query = (
-            live.writeStream.foreachBatch(revisions_writer(f"{base}/revisions", sinks.TopicSink("parquet", f"{base}/topic")))
+            live.writeStream.foreachBatch(revisions_writer(f"{base}/revisions", topic, job))
             .option("checkpointLocation", f"{base}/checkpoint")
             .outputMode("update")
             .trigger(**AVAILABLE_NOW)
             .start()
         )
     run_to_end(query)
-    return latest_revisions(sinks.read_history(spark, f"{base}/revisions", with_batch=True))
+    return latest_revisions(insight_revisions(f"{base}/revisions").read(spark))
 
 
 def stream_quote_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,13 +397,25 @@ def start_quote_ingest(bar_polls: DataFrame, prev_closes: Callable[[], DataFrame
     )
 
 
+def start_article_dedup(article_polls: DataFrame, kept: str, checkpoint: str, trigger: dict | None = None,
+                        horizon: str = dedup.DEFAULT_HORIZON):
+    """Start the job that appends each article of the polls to the table ``kept`` once per horizon."""
+    job = guard_partitions(article_polls.sparkSession, checkpoint)
+    return (
+        articles.normalize_articles(article_polls)
+        .writeStream.foreachBatch(dedup.dedup_writer(dedup.kept_articles(kept), job, horizon))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": HISTORY_TRIGGER}))
+        .start()
+    )
+
+
 def stream_dedup_articles(spark: SparkSession, folder: str, horizon: str = dedup.DEFAULT_HORIZON) -> DataFrame:
-    """Articles deduplicated on a stream with state that expires after the horizon."""
+    """Articles deduplicated on a stream; one is forgotten a horizon after it was kept."""
     base = run_dir(spark, "stream-dedup-articles")
-    normalized = articles.normalize_articles(replay_stream(spark, folder, "article_polls"))
-    kept = dedup.dedup_articles_stream(normalized, horizon)
-    run_to_end(_file_sink(kept, f"{base}/out", f"{base}/checkpoint", AVAILABLE_NOW))
-    return spark.read.parquet(f"{base}/out").select(*articles.NEWS_RECORD_COLUMNS)
+    polls = replay_stream(spark, folder, "article_polls")
+    run_to_end(start_article_dedup(polls, f"{base}/kept", f"{base}/checkpoint", AVAILABLE_NOW, horizon))
+    return dedup.kept_articles(f"{base}/kept").read(spark)
 
 
 # ---------------------------------------------------------------------------
@@ -374,11 +459,10 @@ def stream_restart(spark: SparkSession, folder: str, parts: int = 3, stop_after:
         return spark.readStream.schema(schemas.MESSAGE).option("recursiveFileLookup", "true").parquet(path)
 
     def start():
-        with rocksdb_state(spark):
-            return start_insights_job(
-                read(f"{base}/in/news"), read(f"{base}/in/quotes"), lex, out, f"{base}/checkpoint",
-                {"processingTime": "0 seconds"},
-            )
+        return start_insights_job(
+            read(f"{base}/in/news"), read(f"{base}/in/quotes"), lex, out, f"{base}/checkpoint",
+            {"processingTime": "0 seconds"},
+        )
 
     def arrive(p: int) -> None:
         for name, table in (("news", news_t), ("quotes", quote_t)):
@@ -399,4 +483,4 @@ def stream_restart(spark: SparkSession, folder: str, parts: int = 3, stop_after:
         query.stop()
     if query.exception() is not None:
         raise query.exception()
-    return sinks.read_history(spark, out.history)
+    return sinks.insight_history(out.history).read(spark)
