@@ -126,10 +126,18 @@ def test_lexicon_overlay_laws(spark, small):
     assert finance.select("term", "valence", "source").subtract(merged).count() == 0
 
 
-def test_oversized_lexicon_is_refused(spark):
-    df = spark.createDataFrame([(f"t{i}", 1.0) for i in range(30)], "term string, valence double")
-    with pytest.raises(ValueError):
-        lex.collect_lexicon(df, max_terms=10)
+def test_lexicons_of_any_size_score_alike(spark, medium):
+    """20,001 terms and more stay a table; made-up terms that no text holds change no score."""
+    small = signals.merged_lexicon(spark, medium).select("term", "valence")
+    filler = spark.range(lex.MAX_EMBEDDED_TERMS + 1).selectExpr("concat('zzq', id) AS term", "1.0D AS valence")
+    large = lex.open_lexicon(small.unionByName(filler))
+    assert isinstance(large, lex.LexiconTable)
+    news = signals.decoded_news(spark, medium, "ticker", "headline")
+    made_up = [("A", h) for h in (None, "", "x", "RALLY but short squeeze!!", "Record  profit, record profit not fraud", "\\E (rally)")]
+    news = news.select("ticker", "headline").unionByName(spark.createDataFrame(made_up, "ticker string, headline string"))
+    for phrases in (False, True):
+        one, other = (sentiment.score_text(news, "headline", x, match_phrases=phrases, shares=True) for x in (lex.open_lexicon(small), large))
+        assert one.exceptAll(other).count() == 0 and other.exceptAll(one).count() == 0
 
 
 def test_pluggable_scorer(spark):

@@ -68,3 +68,23 @@ HISTORY_TRIGGER = "1 minute"
 
 # Shuffle partitions the streaming job is checkpointed with.
 STREAM_SHUFFLE_PARTITIONS = 8
+
+
+@dataclass(frozen=True)
+class PipelineConfig:
+    """One deployment: whose captures are taken, the topics between the jobs, and the job's settings.
+
+    ``tickers`` are used when no watchlist called ``watchlist`` is stored.
+    """
+
+    watchlist: str = "default"
+    tickers: tuple[str, ...] = DEFAULT_TICKERS
+    quotes_topic: str = TOPIC_QUOTES
+    news_topic: str = TOPIC_NEWS
+    insights_topic: str = TOPIC_INSIGHTS
+    window: WindowSpec = DEFAULT_WINDOW
+    shuffle_partitions: int = STREAM_SHUFFLE_PARTITIONS
+    dashboard_buffer: int = DASHBOARD_BUFFER
+
+
+DEFAULT_PIPELINE = PipelineConfig()

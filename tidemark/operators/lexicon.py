@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 BASE = "base"
 FINANCE = "finance"
 
-# Upper bound on lexicon size for the native scorer, which embeds the
-# lexicon in the query plan. Larger lexicons go through score_with().
-MAX_NATIVE_TERMS = 20000
+# Up to this many terms a lexicon is embedded in the query plan; a larger one
+# stays a table that the texts' tokens are joined with.
+MAX_EMBEDDED_TERMS = 20000
 
 # Built-in finance terms and their valences, on the -4..+4 scale of VADER.
 FINANCE_TERMS = {
@@ -100,16 +100,28 @@ class Lexicon:
         return sorted(multi, key=lambda t: (-len(t.split(" ")), -len(t), t))
 
 
-def collect_lexicon(lexicon: DataFrame, max_terms: int = MAX_NATIVE_TERMS) -> Lexicon:
-    """Bring a bounded lexicon to the driver, checking its size first.
+@dataclass(frozen=True)
+class LexiconTable:
+    """A lexicon of any size, left as a ``(term, valence)`` table of unique terms."""
+
+    table: DataFrame
+
+    def embedded(self) -> Lexicon:
+        """All terms on the driver, for streams, whose plans cannot join them by token."""
+        return Lexicon(_checked(self.table.select("term", "valence").collect()))
+
+
+def open_lexicon(lexicon: DataFrame, max_embedded: int = MAX_EMBEDDED_TERMS) -> Lexicon | LexiconTable:
+    """A lexicon for the scorer: embedded if it has at most ``max_embedded`` terms.
 
     ``lexicon`` must have unique terms (as :func:`lexicon_overlay` gives).
+    Scores do not depend on the form.
     """
-    rows = lexicon.select("term", "valence").limit(max_terms + 1).collect()
-    if len(rows) > max_terms:
-        raise ValueError(
-            f"lexicon has more than {max_terms} terms; score it with score_with() instead"
-        )
+    rows = lexicon.select("term", "valence").limit(max_embedded + 1).collect()
+    return Lexicon(_checked(rows)) if len(rows) <= max_embedded else LexiconTable(lexicon)
+
+
+def _checked(rows) -> dict[str, float]:
     terms: dict[str, float] = {}
     for r in rows:
         if r["term"] is None or r["valence"] is None:
@@ -117,4 +129,4 @@ def collect_lexicon(lexicon: DataFrame, max_terms: int = MAX_NATIVE_TERMS) -> Le
         if r["term"] in terms:
             raise ValueError(f"term {r['term']!r} appears twice; merge the lexicon first")
         terms[r["term"]] = float(r["valence"])
-    return Lexicon(terms)
+    return terms

@@ -26,8 +26,9 @@ Everything is built from ``split``, ``transform``, ``filter`` and
 ``aggregate`` over one row's tokens, so scoring is stateless, partitions
 with the data and needs no Python worker. The lexicon is embedded in the
 plan: a small one as a map behind a hash-set IN test, a large one (above a
-few hundred terms) as many small maps bucketed by the token's hash. Lexicons beyond
-``MAX_NATIVE_TERMS``, or other models, go through :func:`score_with`.
+few hundred terms) as many small maps bucketed by the token's hash. A lexicon
+too large for that stays a table; each text is joined with the terms it holds.
+Other models go through :func:`score_with`.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ from pyspark.sql import types as T
 
 from tidemark.config import DEFAULT_LABEL, LabelSpec
 from tidemark.functions.signals import sentiment_label
-from tidemark.operators.lexicon import Lexicon
+from tidemark.operators.lexicon import Lexicon, LexiconTable
 
 # White space as Python's str.split() sees it.
 WHITESPACE = (
@@ -105,14 +106,26 @@ def merge_phrases(toks: Column, phrases: list[str]) -> Column:
     if not phrases:
         return toks
     alternation = "|".join(_escape(p) for p in phrases)
-    pattern = f"(?iu)(?<![^ ])(?:{alternation})(?![^ ])"
+    return _merged(toks, F.lit(f"(?iu)(?<![^ ])(?:{alternation})(?![^ ])"))
+
+
+def _merged(toks: Column, pattern: Column) -> Column:
     joined = F.array_join(toks, " ")
-    marked = F.regexp_replace(joined, pattern, f"{_OPEN}$0{_CLOSE}")
+    marked = F.regexp_replace(joined, pattern, F.lit(f"{_OPEN}$0{_CLOSE}"))
     glued = F.regexp_replace(marked, f" (?=[^{_OPEN}{_CLOSE}]*{_CLOSE})", _JOIN)
     merged = F.split(F.regexp_replace(glued, f"[{_OPEN}{_CLOSE}]", ""), " ")
     return F.when(F.size(toks) == 0, toks).when(F.instr(marked, _OPEN) == 0, toks).otherwise(merged)
 
 
+def _merge_found_phrases(toks: Column) -> Column:
+    """As :func:`merge_phrases`, for the multi-word terms among the row's own ``_found`` terms."""
+    phrases = F.filter(F.map_keys("_found"), lambda t: F.contains(t, F.lit(" ")))
+    longest = F.array_sort(F.transform(phrases, lambda t: F.struct(-F.size(F.split(t, " ")), -F.length(t), t.alias("t"))))
+    quoted = F.transform(longest, lambda p: F.concat(F.lit("\\Q"), F.replace(p["t"], F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E")))
+    pattern = F.concat(F.lit("(?iu)(?<![^ ])(?:"), F.array_join(quoted, "|"), F.lit(")(?![^ ])"))
+    return F.when(F.coalesce(F.size(phrases), F.lit(0)) <= 0, toks).otherwise(_merged(toks, pattern))
+
+
 def _is_upper(t: Column) -> Column:
     return (F.upper(t) == t) & (F.lower(t) != t)
 
@@ -172,12 +185,52 @@ def _amplifier(text: Column) -> Column:
     return ex + qa
 
 
-def _token_valences(df: DataFrame, text_col: str, lexicon: Lexicon, match_phrases: bool) -> DataFrame:
+def terms_found(df: DataFrame, text_col: str, lexicon: DataFrame) -> DataFrame:
+    """``df`` once for each term of ``lexicon`` among its text's tokens, with ``term`` and ``valence``.
+
+    A term of several words matches consecutive tokens; upper or lower case
+    does not matter; a repeated term counts once. Tokens are joined with the
+    lexicon, which may have any size.
+    """
+    low = F.transform(tokens(F.coalesce(F.col(text_col), F.lit(""))), F.lower)
+    lengths = lexicon.filter(F.col("term").isNotNull()).select(F.size(F.split("term", " "))).distinct().collect()
+    runs = [F.col("_low")] + [_runs("_low", n) for (n,) in sorted(lengths) if n > 1]
+    listed = df.withColumn("_low", low).withColumn("term", F.explode(F.array_distinct(F.concat(*runs)))).drop("_low")
+    return listed.join(lexicon.filter(F.col("valence").isNotNull()).select("term", "valence"), "term")
+
+
+def _runs(toks: str, n: int) -> Column:
+    """Every ``n`` consecutive tokens, joined by spaces."""
+    run = F.transform(F.sequence(F.lit(1), F.size(toks) - F.lit(n - 1)), lambda i: F.array_join(F.slice(toks, i, n), " "))
+    return F.when(F.size(toks) >= n, run).otherwise(F.array().cast("array<string>"))
+
+
+def _with_found(df: DataFrame, text_col: str, lexicon: DataFrame, match_phrases: bool) -> DataFrame:
+    """Adds ``_found``: the lexicon terms in the text as a map from term to valence.
+
+    Only the terms found travel, keyed by a digest of the text, and equal texts share them.
+    """
+    if not match_phrases:
+        lexicon = lexicon.filter(~F.contains("term", F.lit(" ")))
+    digest = F.sha2(F.col(text_col).cast("binary"), 256).alias("_digest")
+    found = terms_found(df.select(digest, text_col), text_col, lexicon)
+    held = found.groupBy("_digest").agg(F.map_from_entries(F.collect_set(F.struct("term", "valence"))).alias("_found"))
+    return df.select("*", digest).join(held, "_digest", "left").drop("_digest")
+
+
+def _token_valences(df: DataFrame, text_col: str, lexicon: Lexicon | LexiconTable, match_phrases: bool) -> DataFrame:
     """Adds ``_vals`` (per-token valences after rules 3-6) and ``_amp``."""
     cols = df.columns
-    stages = _valence_stages(text_col, tuple(lexicon.terms.items()), match_phrases, _context_key())
+    if isinstance(lexicon, LexiconTable) and df.isStreaming:
+        lexicon = lexicon.embedded()
+    if isinstance(lexicon, LexiconTable):
+        df, terms = _with_found(df, text_col, lexicon.table, match_phrases), None
+    else:
+        terms = tuple(lexicon.terms.items())
+    stages = _valence_stages(text_col, terms, match_phrases, _context_key())
     # Columns each projection carries over from the one before it.
-    carried = ([], ["_tok"], ["_tok", "_low"], ["_tok", "_low", "_val", "_up", "_but"], [])
+    found = ["_found"] if terms is None else []
+    carried = (found, [*found, "_tok"], ["_tok", "_low"], ["_tok", "_low", "_val", "_up", "_but"], [])
     staged = df
     for carry, stage in zip(carried, stages):
         staged = staged.select(*cols, *carry, *stage)
@@ -191,18 +244,21 @@ def _context_key() -> int:
 
 
 @functools.lru_cache(maxsize=64)
-def _valence_stages(text_col: str, terms: tuple, match_phrases: bool, context: int) -> tuple:
-    """The projections that score ``text_col``, built once per lexicon.
+def _valence_stages(text_col: str, terms: tuple | None, match_phrases: bool, context: int) -> tuple:
+    """The projections that score ``text_col``, built once per lexicon (None: the rows' ``_found``).
 
     Building the token expressions issues thousands of calls to the JVM, so
     they are cached; the returned Columns are plain expressions and can be
     used in any number of queries.
     """
-    lexicon = Lexicon(dict(terms))
     toks = tokens(F.col(text_col))
-    if match_phrases:
-        toks = merge_phrases(toks, lexicon.phrases)
-    lookup = _lexicon_lookup(lexicon)
+    if terms is None:
+        toks = _merge_found_phrases(toks) if match_phrases else toks
+        lookup = functools.partial(F.try_element_at, F.col("_found"))
+    else:
+        lexicon = Lexicon(dict(terms))
+        toks = merge_phrases(toks, lexicon.phrases) if match_phrases else toks
+        lookup = _lexicon_lookup(lexicon)
     blank_tokens = F.array().cast("array<string>")
     stage0 = [F.when(is_blank(F.col(text_col)), blank_tokens).otherwise(toks).alias("_tok")]
     stage1 = [F.transform("_tok", lambda t: F.lower(F.replace(t, F.lit(_JOIN), F.lit(" ")))).alias("_low")]
@@ -275,7 +331,7 @@ def _compound(vals: Column, amp: Column) -> Column:
 def score_text(
     df: DataFrame,
     column: str,
-    lexicon: Lexicon,
+    lexicon: Lexicon | LexiconTable,
     match_phrases: bool = False,
     shares: bool = False,
     label_spec: LabelSpec = DEFAULT_LABEL,

@@ -27,16 +27,16 @@ def merged_lexicon(spark: SparkSession, folder: str) -> DataFrame:
     return lex.lexicon_overlay(read_table(spark, folder, "lexicon_entries"))
 
 
-def lexicon_terms(spark: SparkSession, folder: str) -> lex.Lexicon:
-    return lex.collect_lexicon(merged_lexicon(spark, folder))
+def lexicon_terms(spark: SparkSession, folder: str) -> lex.Lexicon | lex.LexiconTable:
+    return lex.open_lexicon(merged_lexicon(spark, folder))
 
 
-def decoded_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    return topics.decode_quotes(spread(read_table(spark, folder, "quote_messages"), "msg_id"))
+def decoded_quotes(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
+    return topics.decode_quotes(spread(read_table(spark, folder, "quote_messages"), "msg_id"), *fields)
 
 
-def decoded_news(spark: SparkSession, folder: str) -> DataFrame:
-    return topics.decode_news(spread(read_table(spark, folder, "news_messages"), "msg_id"))
+def decoded_news(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
+    return topics.decode_news(spread(read_table(spark, folder, "news_messages"), "msg_id"), *fields)
 
 
 def decode_quote_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,11 +107,13 @@ def lexicon_overlay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _news_windows(spark: SparkSession, folder: str):
-    return windows.sentiment_windows(scored_news(spark, folder))
+    news = decoded_news(spark, folder, "ticker", "timestamp", "headline")
+    return windows.sentiment_windows(sentiment.score_text(news, "headline", lexicon_terms(spark, folder)))
 
 
 def _quote_windows(spark: SparkSession, folder: str):
-    return windows.price_windows(decoded_quotes(spark, folder), tie_breaker="msg_id")
+    quotes = decoded_quotes(spark, folder, "ticker", "timestamp", "close", "momentum_pct")
+    return windows.price_windows(quotes, tie_breaker="msg_id")
 
 
 def window_sentiment(spark: SparkSession, folder: str) -> DataFrame:

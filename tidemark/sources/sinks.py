@@ -126,8 +126,9 @@ def read_records(spark: SparkSession, source: TopicSink, schema: T.StructType =
             "value",
             F.col("timestamp").alias("publish_ts"),
         )
+    # Folders written by a sink hold key and value only; their records have no log position.
     reader = (spark.readStream if stream else spark.read).schema(schema).format(source.format)
-    return reader.load(source.path)
+    return reader.load(source.path).withColumn("msg_id", F.coalesce("msg_id", F.lit(0)))
 
 
 def insight_history(path: str) -> BatchTable:

@@ -116,14 +116,18 @@ def _string_not_other(value: Column, name: str) -> Column:
     return F.when(other, F.when(_is_string(name), value)).otherwise(value)
 
 
-def decode_quotes(messages: DataFrame) -> DataFrame:
-    """Quote records: ticker, timestamp, OHLC, 64-bit volume, momentum_pct."""
-    return decode_values(messages, schemas.QUOTE)
+def _chosen(schema: T.StructType, fields: tuple[str, ...]) -> T.StructType:
+    return T.StructType([schema[name] for name in fields]) if fields else schema
 
 
-def decode_news(messages: DataFrame) -> DataFrame:
-    """News records: ticker, timestamp, headline, summary, publisher, link."""
-    return decode_values(messages, schemas.NEWS)
+def decode_quotes(messages: DataFrame, *fields: str) -> DataFrame:
+    """Quote records: ticker, timestamp, OHLC, 64-bit volume, momentum_pct, or only ``fields``."""
+    return decode_values(messages, _chosen(schemas.QUOTE, fields))
+
+
+def decode_news(messages: DataFrame, *fields: str) -> DataFrame:
+    """News records: ticker, timestamp, headline, summary, publisher, link, or only ``fields``."""
+    return decode_values(messages, _chosen(schemas.NEWS, fields))
 
 
 def decode_insights(records: DataFrame) -> DataFrame:
@@ -167,7 +171,7 @@ def split_quarantine(messages: DataFrame, decoder) -> tuple[DataFrame, DataFrame
 
 
 #: The fields that decide whether a record can be placed in a window.
-_PLACED_BY = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("timestamp", T.TimestampType())])
+PLACED_BY = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("timestamp", T.TimestampType())])
 
 
 def rejected(messages: DataFrame) -> DataFrame:
@@ -177,6 +181,6 @@ def rejected(messages: DataFrame) -> DataFrame:
     kept, so it can be sent again after a fix.
     """
     kept = messages.select("msg_id", "publish_ts", F.col("key").alias("_key"), F.col("value").alias("_value"), "value")
-    decoded = decode_values(kept, _PLACED_BY)
+    decoded = decode_values(kept, PLACED_BY)
     failing = decoded.withColumn("reason", quarantine_reason(decoded)).filter(F.col("reason").isNotNull())
     return failing.select("msg_id", "publish_ts", F.col("_key").alias("key"), F.col("_value").alias("value"), "reason")

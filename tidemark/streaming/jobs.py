@@ -439,15 +439,14 @@ def time_parts(df: DataFrame, time_col: str, parts: int, bounds: tuple | None =
     return df.withColumn("_part", F.greatest(bucket, F.lit(0)).cast("int")), bounds
 
 
-def stream_restart(spark: SparkSession, folder: str, parts: int = 3, stop_after: int | None = 1) -> DataFrame:
-    """Stop the insight job mid-input and resume it from its checkpoint.
-
-    Both topics arrive in ``parts`` consecutive publish-time ranges, each
-    written to the input folders while the job runs and then processed.
-    Right after range ``stop_after`` is written the job is stopped (possibly
-    in the middle of a batch) and restarted on the same checkpoint before the
-    next range arrives, so every micro-batch holds the same rows as in an
-    uninterrupted run. Returns the history, which equals that run's.
+def run_in_parts(spark: SparkSession, folder: str, parts: int = 3, stop_after: int | None = None) -> InsightSinks:
+    """Run the insight job over both topics arriving in ``parts`` publish-time ranges.
+
+    Each range is written to the input folders while the job runs and then
+    processed. Right after range ``stop_after`` is written the job is stopped
+    (possibly in the middle of a batch) and restarted on the same checkpoint
+    before the next range arrives, so every micro-batch holds the same rows as
+    in an uninterrupted run.
     """
     base = run_dir(spark, "stream-restart")
     quote_t, bounds = time_parts(read_table(spark, folder, "quote_messages"), "publish_ts", parts)
@@ -483,4 +482,11 @@ def stream_restart(spark: SparkSession, folder: str, parts: int = 3, stop_after:
         query.stop()
     if query.exception() is not None:
         raise query.exception()
+    return out
+
+
+def stream_restart(spark: SparkSession, folder: str, parts: int = 3, stop_after: int | None = 1) -> DataFrame:
+    """Stop the insight job mid-input and resume it from its checkpoint; returns
+    the history, which equals that of an uninterrupted run."""
+    out = run_in_parts(spark, folder, parts, stop_after)
     return sinks.insight_history(out.history).read(spark)
