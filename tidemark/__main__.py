@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import argparse
 
-from tidemark.plans import ingest, outputs, signals
+from tidemark.plans import analysis, ingest, outputs, signals
 from tidemark.session import build_session
-from tidemark.streaming import jobs, late
+from tidemark.streaming import deployment, jobs, late
 
 JOBS = {
     "decode_quote_messages": signals.decode_quote_messages,
@@ -70,6 +70,13 @@ JOBS = {
     "stream_quote_ingest": jobs.stream_quote_ingest,
     "stream_dedup_articles": jobs.stream_dedup_articles,
     "stream_late_rows": late.stream_late_rows,
+    "stream_quarantine_messages": jobs.stream_quarantine_messages,
+    "stream_signal_alerts": jobs.stream_signal_alerts,
+    "captures_to_dashboard": deployment.captures_to_dashboard,
+    "lexicon_term_impact": analysis.lexicon_term_impact,
+    "ticker_watermark_lag": analysis.ticker_watermark_lag,
+    "daily_ticker_report": analysis.daily_ticker_report,
+    "signal_backtest": analysis.signal_backtest,
 }
 
 

@@ -11,6 +11,7 @@ job wrote; ``start_*`` functions start long-running jobs for deployment.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Callable
 from contextlib import contextmanager
@@ -30,7 +31,7 @@ from tidemark.operators.windows import INSIGHT_COLUMNS
 from tidemark.plans.signals import SCORED_COLUMNS, lexicon_terms
 from tidemark.session import run_dir
 from tidemark.sources import sinks
-from tidemark.sources.batch_table import BatchTable
+from tidemark.sources.batch_table import BatchTable, Files
 from tidemark.sources.tables import read_table, read_table_stream
 from tidemark.streaming import dedup, pipeline
 from tidemark.streaming.alerts import AlertFeed
@@ -107,24 +108,16 @@ def guard_partitions(spark: SparkSession, checkpoint: str) -> str:
     setting is a visible decision rather than a silent one.
     """
     wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    marker = f"{checkpoint.rstrip('/')}/_job_conf"
-    try:
-        stored = spark.read.schema("shuffle_partitions int, job string").json(marker).collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        stored = []
-    if stored:
-        if stored[0]["shuffle_partitions"] != wanted:
-            raise RuntimeError(
-                f"checkpoint {checkpoint} was written with {stored[0]['shuffle_partitions']} shuffle "
-                f"partitions, the session asks for {wanted}; restore the setting or start a new checkpoint"
-            )
-        return stored[0]["job"]
-    job = uuid.uuid4().hex
-    conf = spark.createDataFrame([(wanted, job)], "shuffle_partitions int, job string")
-    conf.coalesce(1).write.mode("errorifexists").json(marker)
-    return job
+    files, folder, name = Files(spark), checkpoint.rstrip("/"), "job.json"
+    if name not in files.names(folder):
+        files.put(folder, name, json.dumps({"job": uuid.uuid4().hex, "shuffle_partitions": wanted}))
+    stored = files.entry(f"{folder}/{name}")
+    if stored["shuffle_partitions"] != wanted:
+        raise RuntimeError(
+            f"checkpoint {checkpoint} was written with {stored['shuffle_partitions']} shuffle "
+            f"partitions, the session asks for {wanted}; restore the setting or start a new checkpoint"
+        )
+    return stored["job"]
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, mode: str = "append"):
