@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from llm.corpora import SCHEMA, odd_rows, prose, split_words
 from tidemark.llm import exact_dedup, language_model, mixing, near_dedup, packed_ids, pieces, quality, repeats, rule_voting
+from tidemark.llm.spans import span_hashes
 from tidemark.llm.text import distinct_share, stored, whole, words
 from tidemark.session import run_dir
 
@@ -54,6 +55,25 @@ def test_exact_copies_keep_the_longest_original(spark, docs, none):
     assert exact_dedup.resolve(none, index).count() == 0
 
 
+def test_the_index_goes_on_at_its_location(spark, none):
+    """A second session finds the texts of the first; only new ones stay."""
+    location = run_dir(spark, "index")
+    first = spark.createDataFrame([(5, "a b"), (6, "c")], "doc_id long, text string")
+    second = spark.createDataFrame([(1, "ab"), (2, "d"), (3, "d ")], "doc_id long, text string")
+    for docs, kept in ((first, {5: 5, 6: 6}), (second, {1: 5, 2: 3, 3: 3}), (second, {1: 5, 2: 3, 3: 3})):
+        got = exact_dedup.resolve(docs, exact_dedup.DigestIndex(spark, location, exact_dedup.buckets_for(5)))
+        assert {r.doc_id: r.keep_id for r in got.collect()} == kept
+    assert exact_dedup.buckets_for(10**9) == 1000
+
+
+def test_words_of_two_letters_have_hashes_of_their_own():
+    """Words made up to defeat sums of powers: the letters of one are those of the other swapped."""
+    one = np.array([bin(i).count("1") % 2 for i in range(1024)], np.uint8)
+    data = np.concatenate([97 + one, 98 - one]).astype(np.uint8)
+    a, b = span_hashes(data, np.array([0, 1024]), np.array([1024, 2048]))
+    assert a != b
+
+
 def test_near_copies_match_brute_force(docs, none):
     bags = {}
     for doc_id, text, *_ in odd_rows():
@@ -97,8 +117,14 @@ def test_near_copies_of_one_original_match_brute_force(spark):
             if shared >= 0.8 * (bags[a].total() + bags[b].total() - shared) and expected[a] != expected[b]:
                 low, high = sorted((expected[a], expected[b]))
                 expected = {k: low if v == high else v for k, v in expected.items()}
-    got = near_dedup.near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert {r.doc_id: r.class_id for r in got.collect()} == expected
+    got = near_dedup.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == expected
+    for r in got:
+        assert (r.partner is None) == (sum(c == r.class_id for c in expected.values()) == 1)
+        if r.partner is not None:
+            a, b = bags[r.doc_id], bags[r.partner]
+            shared = (a & b).total()
+            assert r.doc_id != r.partner and shared >= 0.8 * (a.total() + b.total() - shared)
     assert 20 < len(set(expected.values())) < len(rows) - 20
 
 
@@ -179,6 +205,14 @@ def test_token_shards_hold_the_library_ids(spark, docs, none):
         assert (r.doc_id, r.start, r.n_tokens, r.ids_crc32) == (doc_id, start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
     assert packed_ids.read_documents(packed_ids.write_shards(none, run_dir(spark, "ids"), library.to_str())).count() == 0
+    # A new file after every few texts gives the same documents.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        small = packed_ids.write_shards(docs, run_dir(spark, "ids"), library.to_str(), shard_ids=1)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert small.count() > shards.count()
+    assert sorted(map(str, packed_ids.read_documents(small).collect())) == sorted(map(str, got))
 
 
 @pytest.mark.parametrize("high", [1, 7, 50_000, 2**32])

@@ -21,11 +21,20 @@ def text_digest(text: Column) -> Column:
     return F.sha2(without(whole(text), WHITE_SPACE), 256)
 
 
+#: Texts for which one more bucket is worth it; a task reads one bucket.
+BUCKET_TEXTS = 1_000_000
+
+
+def buckets_for(texts: int) -> int:
+    """Buckets of an index that is expected to hold this many texts."""
+    return max(64, -(-texts // BUCKET_TEXTS))
+
+
 class DigestIndex:
     """Distinct texts seen so far: ``text_sha256`` and ``keep_id``, the id of
     the document that stands for the text. The files at ``location`` outlive
     the session; opening the same location again continues the index (give the
-    same number of buckets)."""
+    same number of buckets, from :func:`buckets_for` the texts expected in all)."""
 
     def __init__(self, spark: SparkSession, location: str, buckets: int = 64):
         self.spark = spark

@@ -176,13 +176,16 @@ def _similar(pairs: DataFrame, bags: DataFrame) -> DataFrame:
 
 def near_copies(docs: DataFrame) -> DataFrame:
     """Class of near-duplicates of every row of ``docs`` (integer ``doc_id``,
-    ``text``): ``doc_id, class_id``, where ``class_id`` is the
-    smallest ``doc_id`` that similar documents, or chains of them, lead to.
+    ``text``): ``doc_id, class_id, links, partner``. ``class_id`` is the
+    smallest ``doc_id`` that similar documents, or chains of them, lead to;
+    ``links`` counts the other texts that this one was found similar to, and
+    ``partner`` is a document with the same words or one of those.
 
     Texts with the same words are one class and are compared once. Null texts
     and texts without words are alone, and so are rows with a null ``doc_id``,
     whose ``class_id`` is null. Rows that repeat a ``doc_id`` count as one
-    document.
+    document. Documents that a chain of links joins are not compared again, so
+    ``links`` counts the links found, not all there are.
     """
     signed = stored(signatures(docs), "signatures")
     known = signed.filter("doc_id is not null and size(bands) > 0")
@@ -195,25 +198,39 @@ def near_copies(docs: DataFrame) -> DataFrame:
     bags = stored(
         shingle_sets(docs.join(needed, F.col("doc_id") == F.col("id"), "left_semi")).dropDuplicates(["id"]), "shingle-sets"
     )
-    # Three steps, each for the links that the groups so far leave open: every
-    # document with its best hub, with the hub of each band, with other groups.
+    # Each step is for the links that the groups so far leave open: every document
+    # with its best hub, with the hub of each band, with other groups.
     best = F.max_by("hub", F.struct("hub_score", -F.col("hub")))
     nearest = shared.groupBy("id").agg(best.alias("b")).filter("id <> b").withColumnRenamed("id", "a")
     links = stored(_similar(nearest, bags), "similar-pairs")
     grouped = components(links)
-    for open_pairs in (_with_hub_of_each_band, _across_groups):
-        found = stored(_similar(stored(open_pairs(shared, grouped, bags), "open-pairs"), bags), "similar-pairs")
-        if not found.isEmpty():
-            links = links.union(found)
-            grouped = components(links)
-    classes = texts.select("text_a", "text_b", "id").join(grouped, "id", "left").select(
-        "text_a", "text_b", F.coalesce("component", "id").alias("class_id")
+    links, grouped = _linked(links, grouped, _with_hub_of_each_band(shared, grouped), bags)
+    mixed = stored(_in_mixed(shared.withColumn("place", F.lit(0)), grouped), "mixed-bands")
+    crowded = mixed.filter(F.col("members") > FEW_MEMBERS).select("id").distinct()
+    keys = stored(rare_shingles(stored(bags.join(crowded, "id", "left_semi"), "crowded-sets")), "rare-shingles")
+    few = _pairs(mixed.filter(F.col("members") <= FEW_MEMBERS))
+    links, grouped = _linked(links, grouped, few.union(_pairs(_in_mixed(keys, grouped))).distinct(), bags)
+    ends = links.union(links.select("b", "a")).distinct().groupBy("a").agg(F.count("*").alias("links"), F.min("b").alias("similar"))
+    classes = texts.select("text_a", "text_b", "id").join(grouped, "id", "left").join(ends.withColumnRenamed("a", "id"), "id", "left").select(
+        "text_a", "text_b", "id", F.coalesce("component", "id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"), "similar"
+    )
+    partner = F.when(F.col("doc_id") != F.col("id"), F.col("id")).otherwise(F.col("similar")).alias("partner")
+    of_known = known.select("doc_id", "text_a", "text_b").join(classes, ["text_a", "text_b"]).select("doc_id", "class_id", "links", partner)
+    alone = signed.filter("doc_id is null or size(bands) = 0").select(
+        "doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("links"), F.lit(None).cast("long").alias("partner")
     )
-    of_known = known.select("doc_id", "text_a", "text_b").join(classes, ["text_a", "text_b"]).select("doc_id", "class_id")
-    alone = signed.filter("doc_id is null or size(bands) = 0").select("doc_id", F.col("doc_id").alias("class_id"))
     return of_known.union(alone)
 
 
+def _linked(links: DataFrame, grouped: DataFrame, open_pairs: DataFrame, bags: DataFrame):
+    """``links`` with the similar ones among ``open_pairs``, and their groups."""
+    found = stored(_similar(stored(open_pairs, "open-pairs"), bags), "similar-pairs")
+    if found.isEmpty():
+        return links, grouped
+    links = links.union(found)
+    return links, components(links)
+
+
 def _with_hubs(members: DataFrame) -> DataFrame:
     """``members`` (``id, size, band``) of bands with two members or more, with
     each band's ``hub`` and ``hub_score``: the member that meets most others
@@ -227,7 +244,7 @@ def _with_hubs(members: DataFrame) -> DataFrame:
     return met.drop("met").join(hubs, "band")
 
 
-def _with_hub_of_each_band(shared: DataFrame, grouped: DataFrame, bags: DataFrame) -> DataFrame:
+def _with_hub_of_each_band(shared: DataFrame, grouped: DataFrame) -> DataFrame:
     """Members of a band with its hub, where they are in two groups."""
     hubs = grouped.select(F.col("id").alias("hub"), F.col("component").alias("hub_group"))
     placed = shared.filter("id <> hub").select("id", "hub").distinct().join(grouped, "id", "left").join(hubs, "hub", "left")
@@ -251,16 +268,6 @@ def _in_mixed(members: DataFrame, grouped: DataFrame) -> DataFrame:
     return placed.join(mixed.select("band", F.col("most.group").alias("largest"), "members"), "band")
 
 
-def _across_groups(shared: DataFrame, grouped: DataFrame, bags: DataFrame) -> DataFrame:
-    """Pairs of documents in two groups that may be similar, from all bands that
-    hold more than one group."""
-    mixed = stored(_in_mixed(shared.withColumn("place", F.lit(0)), grouped), "mixed-bands")
-    crowded = mixed.filter(F.col("members") > FEW_MEMBERS).select("id").distinct()
-    keys = stored(rare_shingles(stored(bags.join(crowded, "id", "left_semi"), "crowded-sets")), "rare-shingles")
-    pairs = _pairs(mixed.filter(F.col("members") <= FEW_MEMBERS)).union(_pairs(_in_mixed(keys, grouped)))
-    return pairs.distinct()
-
-
 def _pairs(mixed: DataFrame) -> DataFrame:
     """Members of all groups of a band but the largest, each with the members of
     other groups."""

@@ -192,11 +192,17 @@ def byte_bpe_ids(texts: pa.Array, tokenizer_json: str):
         yield row, row_sums(table.counts[found], places), table.gather(found)
 
 
-def write_shards(docs: DataFrame, folder: str, tokenizer_json: str) -> DataFrame:
+def _file_system(path: str):
+    """The file system of a path or URI, and the path there."""
+    return pafs.FileSystem.from_uri(path) if path.startswith("file:") or "://" in path else (pafs.LocalFileSystem(), path)
+
+
+def write_shards(docs: DataFrame, folder: str, tokenizer_json: str, shard_ids: int = 16_000_000) -> DataFrame:
     """Encode every text of ``docs`` (``doc_id``, ``text``), put ``END_ID``
     after each, and write the ids to shard files in ``folder``, a location
     that all executors can write to. ``tokenizer_json`` is the content of a
-    byte-level BPE tokenizer file.
+    byte-level BPE tokenizer file. After ``shard_ids`` ids a task begins another
+    file, which bounds what it holds.
 
     Returns one row per shard in document order: ``shard, path, n_ids,
     start`` (ids in all shards before it). Null texts are empty. Null ids come
@@ -204,31 +210,32 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_json: str) -> DataFrame
     files in the returned list count: a task that runs again writes a new
     file, and the old one is never read.
     """
-    schema = "shard int, path string, n_ids long"
-
-    def write(batches):
-        ids, names, counts = [], [], []
-        for batch in batches:
-            names.append(pc.fill_null(batch["doc_id"].cast(pa.int64()), NO_DOC_ID).to_numpy(zero_copy_only=False))
-            for _, n, found in byte_bpe_ids(batch["text"], tokenizer_json):
-                ends = np.cumsum(n)
-                ids.append(np.insert(found, ends, END_ID).astype(np.uint32))
-                counts.append(n + 1)
-        if not counts:
-            return
+    def save(shard: int, ids: list, names: list, counts: list) -> pa.RecordBatch:
         task = TaskContext.get()
-        ids = np.concatenate(ids)
-        files, place = pafs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (pafs.LocalFileSystem(), folder)
-        name = f"ids-{task.partitionId():06d}-{task.taskAttemptId()}-{os.urandom(4).hex()}.bin"
+        name = f"ids-{shard:016x}-{task.taskAttemptId()}-{os.urandom(4).hex()}.bin"
+        files, place = _file_system(folder)
         files.create_dir(place, recursive=True)
         with files.open_output_stream(f"{place}/{name}") as out:
-            out.write(shard_bytes(ids, np.concatenate(names), np.cumsum(np.concatenate(counts))))
-        yield pa.record_batch([[task.partitionId()], [f"{folder}/{name}"], [len(ids)]], ["shard", "path", "n_ids"]).cast(
-            pa.schema([("shard", pa.int32()), ("path", pa.string()), ("n_ids", pa.int64())])
-        )
+            out.write(shard_bytes(np.concatenate(ids), np.concatenate(names), np.cumsum(np.concatenate(counts))))
+        n_ids = sum(map(len, ids))
+        return pa.record_batch([pa.array([shard]), pa.array([f"{folder}/{name}"]), pa.array([n_ids])], ["shard", "path", "n_ids"])
+
+    def write(batches):
+        shard, held = TaskContext.get().partitionId() << 32, ([], [], [])
+        for batch in batches:
+            doc_ids = pc.fill_null(batch["doc_id"].cast(pa.int64()), NO_DOC_ID).to_numpy(zero_copy_only=False)
+            for row, n, found in byte_bpe_ids(batch["text"], tokenizer_json):
+                ids = np.insert(found, np.cumsum(n), END_ID).astype(np.uint32)
+                for column, values in zip(held, (ids, doc_ids[row : row + len(n)], n + 1)):
+                    column.append(values)
+                if sum(map(len, held[0])) >= shard_ids:
+                    yield save(shard, *held)
+                    shard, held = shard + 1, ([], [], [])
+        if held[0]:
+            yield save(shard, *held)
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    shards = stored(ordered.mapInArrow(write, schema), "token-shards")
+    shards = stored(ordered.mapInArrow(write, "shard long, path string, n_ids long"), "token-shards")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     return shards.withColumn("start", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
 
@@ -241,7 +248,7 @@ def read_documents(shards: DataFrame) -> DataFrame:
     def read(batches):
         for batch in batches:
             for path, first in zip(batch["path"].to_pylist(), batch["start"].to_pylist()):
-                files, place = pafs.FileSystem.from_uri(path) if path.startswith("file:") or "://" in path else (pafs.LocalFileSystem(), path)
+                files, place = _file_system(path)
                 with files.open_input_stream(place) as data:
                     ids, names, ends = read_shard(data.read())
                 starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)

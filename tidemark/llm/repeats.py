@@ -27,6 +27,8 @@ from tidemark.llm.spans import mix, ragged, span_hashes, text_slices, window_has
 
 WINDOW = 20
 BLOCK = 10
+#: Bytes of text whose windows are compared in one part; bounds a task's memory.
+PART_BYTES = 32 << 20
 
 #: Occurrences of window hashes, packed: for each document its id and number
 #: of occurrences, then all hashes and the steps between word positions.
@@ -167,10 +169,12 @@ def remove_repeats(docs: DataFrame, parts: int | None = None) -> DataFrame:
     Windows are judged on the texts as given, not on what is left. Null texts
     have no words; a null ``doc_id`` counts as the largest. Rows that repeat a
     ``doc_id`` count as one document, so that a row is no repeat of itself.
-    ``parts`` is the number of hash ranges that are compared apart, twice the
-    shuffle partitions if not given; a task holds the hashes of one.
+    ``parts`` is the number of hash ranges that are compared apart; a task holds
+    the hashes of one at a time. If not given, it grows with the text.
     """
-    parts = parts or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if parts is None:
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        parts = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
     last = np.iinfo(np.int64).max
     texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("key"), "text")
 

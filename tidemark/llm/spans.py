@@ -17,9 +17,7 @@ SLICE_BYTES = 2_000_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_RANDOM = np.random.default_rng(20260105).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_BASE, -1, 2**64)
 
 
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -64,30 +62,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
-
-
-_cached: dict[str, np.ndarray] = {}
-
-
-def _shared_powers(name: str, base: int, n: int) -> np.ndarray:
-    if len(_cached.get(name, ())) < n:
-        found = _powers(base, max(n, SLICE_BYTES + 1))
-        if n > SLICE_BYTES + 1:
-            return found
-        _cached[name] = found
-    return _cached[name][:n]
-
-
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each byte span, the same wherever the span stands."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_RANDOM[data] * _shared_powers("up", _BASE, len(data)), out=sums[1:])
-    spans = (sums[ends] - sums[starts]) * _shared_powers("down", _INVERSE, len(data) + 1)[starts]
-    return mix(spans + (ends - starts).astype(np.uint64))
+    """64-bit hash of each span of at least one byte, the same wherever it stands."""
+    return seeded_hashes(data, starts, ends, np.zeros(len(starts), np.uint64))
 
 
 def window_hashes(hashes: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
