@@ -64,7 +64,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of each span of at least one byte, the same wherever it stands."""
-    return seeded_hashes(data, starts, ends, np.zeros(len(starts), np.uint64))
+    return seeded_hashes(data, starts, ends, np.uint64(0))
 
 
 def window_hashes(hashes: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -150,19 +150,26 @@ def row_sums(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     return np.diff(sums[places])
 
 
-def seeded_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+def seeded_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seeds: np.ndarray | np.uint64) -> np.ndarray:
     """64-bit hash of each span of at least one byte and its seed. Every eight
     bytes are mixed with their place in the span before they are added up, so
     that no pattern of repeated letters cancels out."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
     sizes = ends - starts
-    steps = (sizes + 7) // 8
-    first = np.cumsum(steps) - steps
-    step = np.arange(int(steps.sum())) - np.repeat(first, steps)
-    left = np.repeat(sizes, steps) - 8 * step
-    eights = np.ndarray((len(data),), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
-    read = eights[np.repeat(starts, steps) + 8 * step]
-    unused = np.uint64(8) * np.maximum(8 - left, 0).astype(np.uint64)
-    mixed = mix((read << unused) ^ mix((step + 1).astype(np.uint64) * np.uint64(_BASE)))
-    return mix(np.add.reduceat(mixed, first) ^ mix(seeds + sizes.astype(np.uint64)))
+    eights = np.ndarray((len(data) + 1,), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    sums = _mixed_eights(eights[starts], sizes, np.uint64(1))
+    # Most words end here; the rest of the longer ones is added.
+    longer = np.flatnonzero(sizes > 8)
+    if len(longer):
+        steps = (sizes[longer] - 1) // 8
+        first = np.cumsum(steps) - steps
+        step = np.arange(1, int(steps.sum()) + 1) - np.repeat(first, steps)
+        read = eights[np.repeat(starts[longer], steps) + 8 * step]
+        left = np.repeat(sizes[longer], steps) - 8 * step
+        sums[longer] += np.add.reduceat(_mixed_eights(read, left, (step + 1).astype(np.uint64)), first)
+    return mix(sums ^ (seeds + sizes.astype(np.uint64)) * np.uint64(_BASE))
+
+
+def _mixed_eights(read: np.ndarray, left: np.ndarray, place: np.ndarray | np.uint64) -> np.ndarray:
+    """Eight bytes each, of which only the first ``left`` belong to the span."""
+    unused = np.uint64(8) * (8 - np.minimum(left, 8)).astype(np.uint64)
+    return mix((read << unused) ^ place * np.uint64(_BASE))
