@@ -187,3 +187,10 @@ def test_raw_capture_insights_have_insight_schema(spark):
     assert len(keys) == len(rows)
     assert all(r.window_end - r.window_start == dt.timedelta(minutes=5) for r in rows)
     assert all(not math.isnan(r.avg_sentiment) for r in rows)
+
+
+def test_watchlist_insights_are_those_of_its_tickers(spark, small):
+    items = {r.ticker for r in ingest.watchlist_tickers(spark, small).collect()} - {""}
+    rows = [r for r in signals.insights(spark, small).collect() if r.ticker in items]
+    ok, message = same_rows(ingest.watchlist_insights(spark, small).collect(), rows)
+    assert rows and ok, message
