@@ -128,3 +128,27 @@ def test_backtest_on_made_up_rows(spark):
         ("Bullish", 2, 2, 0.0, 0.5), ("Bearish", 2, 1, 0.0, 0.0), ("Mixed / Neutral", 2, 1, 25.0, None),
     ])
     assert ok, message
+
+
+def test_signal_reasons_add_up_to_the_sentiment(spark, small):
+    insights = {(r.ticker, r.window_start): r for r in signals.insights(spark, small).collect()}
+    messages = collections.defaultdict(list)
+    for r in signals.scored_news(spark, small).filter("ticker IS NOT NULL AND timestamp IS NOT NULL").collect():
+        last = r.timestamp.replace(second=0, microsecond=0)
+        for back in range(5):
+            messages[r.ticker, last - dt.timedelta(minutes=back)].append(r)
+    expected = []
+    for key, insight in insights.items():
+        articles = collections.defaultdict(list)
+        for m in messages[key]:
+            articles[m.headline, m.link].append(m.compound)
+        for (headline, link), scores in articles.items():
+            expected.append((*key, insight.signal, headline, link, len(scores), scores[0], sum(scores) / len(messages[key])))
+    got = analysis.explain_signals(spark, small).collect()
+    ok, message = same_rows(got, expected)
+    assert ok, message
+    sums = collections.Counter()
+    for r in got:
+        sums[r.ticker, r.window_start] += r.share
+    assert sums.keys() == insights.keys()
+    assert all(math.isclose(sums[k], insights[k].avg_sentiment, abs_tol=1e-9) for k in insights)

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import argparse
 
-from tidemark.plans import analysis, ingest, outputs, signals
+from tidemark.plans import analysis, ingest, outputs, signals, tuning
 from tidemark.session import build_session
-from tidemark.streaming import deployment, jobs, late
+from tidemark.streaming import bars, deployment, jobs, late
 
 JOBS = {
     "decode_quote_messages": signals.decode_quote_messages,
@@ -77,6 +77,10 @@ JOBS = {
     "ticker_watermark_lag": analysis.ticker_watermark_lag,
     "daily_ticker_report": analysis.daily_ticker_report,
     "signal_backtest": analysis.signal_backtest,
+    "explain_signals": analysis.explain_signals,
+    "minute_bar_history": bars.minute_bar_history,
+    "tune_signal_weights": tuning.tune_signal_weights,
+    "train_headline_scorer": tuning.train_headline_scorer,
 }
 
 

@@ -1,13 +1,13 @@
-"""Reports over the topic logs: lexicon against market, watermark lag, daily figures, backtest."""
+"""Reports over the topic logs: lexicon against market, watermark lag, daily figures, backtest, reasons of a signal."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.config import DEFAULT_WINDOW, TOPIC_NEWS, TOPIC_QUOTES
+from tidemark.config import DEFAULT_WINDOW, TOPIC_NEWS, TOPIC_QUOTES, WindowSpec
 from tidemark.functions.signals import composite_signal
-from tidemark.operators import sentiment
+from tidemark.operators import sentiment, windows
 from tidemark.operators.asof import latest_before
 from tidemark.operators.ranks import nearest_rank
 from tidemark.plans import signals
@@ -105,24 +105,27 @@ def daily_ticker_report(spark: SparkSession, folder: str) -> DataFrame:
     return daily_report(signals.scored_news(spark, folder), quotes)
 
 
-def backtest(insights: DataFrame, price_windows: DataFrame) -> DataFrame:
-    """How often, and by how much, prices moved the way each signal said in the window after it."""
+def with_return(insights: DataFrame, price_windows: DataFrame) -> DataFrame:
+    """Insights with ``return_pct``: how far the price moved in the window after each.
+
+    NULL if there is no such window, a close is missing or the first one is 0.
+    """
     exits = price_windows.select("ticker", F.col("window_start").alias("window_end"), F.col("last_close").alias("exit"))
     entry, leave = F.col("last_close"), F.col("exit")
     priced = _usable("last_close") & _usable("exit") & (entry != F.lit(0.0))
     gain = F.when(priced, (leave - entry) / entry * F.lit(100.0))
+    return insights.join(exits, ["ticker", "window_end"], "left").withColumn("return_pct", gain).drop("exit")
+
+
+def backtest(insights: DataFrame, price_windows: DataFrame) -> DataFrame:
+    """How often, and by how much, prices moved the way each signal said in the window after it."""
     hit = (
-        F.when(F.col("signal").isin("Bullish", "Strong Bullish"), F.col("gain") > 0)
-        .when(F.col("signal").isin("Bearish", "Strong Bearish"), F.col("gain") < 0)
+        F.when(F.col("signal").isin("Bullish", "Strong Bullish"), F.col("return_pct") > 0)
+        .when(F.col("signal").isin("Bearish", "Strong Bearish"), F.col("return_pct") < 0)
     )
-    return (
-        insights.join(exits, ["ticker", "window_end"], "left")
-        .withColumn("gain", gain)
-        .groupBy("signal")
-        .agg(
-            F.count(F.lit(1)).alias("signals"), F.count("gain").alias("priced"),
-            F.avg("gain").alias("avg_return_pct"), F.avg(hit.cast("double")).alias("hit_rate"),
-        )
+    return with_return(insights, price_windows).groupBy("signal").agg(
+        F.count(F.lit(1)).alias("signals"), F.count("return_pct").alias("priced"),
+        F.avg("return_pct").alias("avg_return_pct"), F.avg(hit.cast("double")).alias("hit_rate"),
     )
 
 
@@ -131,3 +134,34 @@ def signal_backtest(spark: SparkSession, folder: str) -> DataFrame:
     history = sinks.insight_history(run_dir(spark, "backtest-history"))
     history.append(signals.insights(spark, folder))
     return backtest(history.read(spark), signals.window_prices(spark, folder))
+
+
+def signal_reasons(scored_news: DataFrame, quotes: DataFrame, spec: WindowSpec = DEFAULT_WINDOW) -> DataFrame:
+    """The articles behind each insight row and what each adds to its sentiment.
+
+    An article is a headline with its link. ``share`` is its part of the
+    window's mean: its score times its messages, over all messages. Articles
+    without a headline score 0 and are listed too.
+    """
+    placed = scored_news.filter(F.col("ticker").isNotNull() & F.col("timestamp").isNotNull())
+    window = F.window("timestamp", spec.duration, spec.slide)
+    means = placed.groupBy(window, "ticker").agg(F.avg("compound").alias("avg_sentiment"), F.count(F.lit(1)).alias("_all"))
+    fused = windows.flatten_window(windows.fuse(means, windows.price_windows(quotes, spec, tie_breaker="msg_id")))
+    signal = composite_signal("avg_sentiment", "avg_momentum_pct").alias("signal")
+    articles = windows.flatten_window(
+        placed.groupBy(window, "ticker", "headline", "link").agg(F.count(F.lit(1)).alias("messages"), F.max("compound").alias("compound"))
+    )
+    keys = ["ticker", "window_start"]
+    return articles.join(fused.select(*keys, signal, "_all"), keys).select(
+        *keys, "signal", "headline", "link", "messages", "compound",
+        (F.col("messages") * F.col("compound") / F.col("_all")).alias("share"),
+    )
+
+
+def explain_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each ticker got its signal: the articles of every insight row with their shares."""
+    # Scored once and stored, as both the means and the articles need the scores.
+    path = run_dir(spark, "scored-news")
+    signals.scored_news(spark, folder).select("ticker", "timestamp", "headline", "link", "compound").write.parquet(path)
+    quotes = signals.decoded_quotes(spark, folder, "ticker", "timestamp", "close", "momentum_pct")
+    return signal_reasons(spark.read.parquet(path), quotes)

@@ -98,6 +98,21 @@ ARTICLE_POLL = T.StructType(
     ]
 )
 
+# A minute bar as last polled; ``closed`` once its minute was over by then.
+MINUTE_BAR = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("bar_ts", T.TimestampType()),
+        T.StructField("open", T.DoubleType()),
+        T.StructField("high", T.DoubleType()),
+        T.StructField("low", T.DoubleType()),
+        T.StructField("close", T.DoubleType()),
+        T.StructField("volume", T.LongType()),
+        T.StructField("poll_ts", T.TimestampType()),
+        T.StructField("closed", T.BooleanType()),
+    ]
+)
+
 # Raw 1-minute bars returned per quote poll.
 BAR_POLL = T.StructType(
     [
