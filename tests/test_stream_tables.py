@@ -9,7 +9,7 @@ import pytest
 
 from compare import same_rows
 from tidemark import schemas
-from tidemark.plans import signals
+from tidemark.plans import ingest, signals
 from tidemark.streaming import jobs
 
 START = dt.datetime(2024, 1, 1, 10, tzinfo=dt.timezone.utc)
@@ -66,3 +66,8 @@ def test_insights(spark, parts, empty):
     _check(jobs.stream_insights(spark, parts), _closed(signals.insights(spark, parts)))
     _check(jobs.insights_job(spark, parts), _closed(signals.insights(spark, parts)))
     assert jobs.stream_insights(spark, empty).count() == 0
+
+
+def test_quote_ingest(spark, parts, empty):
+    _check(jobs.stream_quote_ingest(spark, parts), ingest.quote_records(spark, parts).collect())
+    assert jobs.stream_quote_ingest(spark, empty).count() == 0
