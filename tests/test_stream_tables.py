@@ -71,3 +71,8 @@ def test_insights(spark, parts, empty):
 def test_quote_ingest(spark, parts, empty):
     _check(jobs.stream_quote_ingest(spark, parts), ingest.quote_records(spark, parts).collect())
     assert jobs.stream_quote_ingest(spark, empty).count() == 0
+
+
+def test_score_headlines(spark, parts, empty):
+    _check(jobs.stream_score_headlines(spark, parts), signals.score_headlines(spark, parts).collect())
+    assert jobs.stream_score_headlines(spark, empty).count() == 0
