@@ -76,3 +76,8 @@ def test_quote_ingest(spark, parts, empty):
 def test_score_headlines(spark, parts, empty):
     _check(jobs.stream_score_headlines(spark, parts), signals.score_headlines(spark, parts).collect())
     assert jobs.stream_score_headlines(spark, empty).count() == 0
+
+
+def test_window_prices(spark, parts, empty):
+    _check(jobs.stream_window_prices(spark, parts), _closed(signals.window_prices(spark, parts)))
+    assert jobs.stream_window_prices(spark, empty).count() == 0
