@@ -81,3 +81,8 @@ def test_score_headlines(spark, parts, empty):
 def test_window_prices(spark, parts, empty):
     _check(jobs.stream_window_prices(spark, parts), _closed(signals.window_prices(spark, parts)))
     assert jobs.stream_window_prices(spark, empty).count() == 0
+
+
+def test_window_sentiment(spark, parts, empty):
+    _check(jobs.stream_window_sentiment(spark, parts), _closed(signals.window_sentiment(spark, parts)))
+    assert jobs.stream_window_sentiment(spark, empty).count() == 0
