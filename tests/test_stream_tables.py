@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import same_rows
 from tidemark import schemas
@@ -86,3 +87,13 @@ def test_window_prices(spark, parts, empty):
 def test_window_sentiment(spark, parts, empty):
     _check(jobs.stream_window_sentiment(spark, parts), _closed(signals.window_sentiment(spark, parts)))
     assert jobs.stream_window_sentiment(spark, empty).count() == 0
+
+
+def test_arriving_logs_are_shared_out(spark, tmp_path):
+    """Each range of a log that is stored as one file arrives in several."""
+    for name, rows in _rows().items():
+        spark.createDataFrame(rows, schemas.TABLES[name]).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    out = jobs.run_in_parts(spark, str(tmp_path), parts=2)
+    arrived = spark.read.option("recursiveFileLookup", "true").parquet(f"{out.history}/../in/quotes")
+    files = {r[0] for r in arrived.select(F.input_file_name()).collect()}
+    assert arrived.count() == 9 and all(sum(f"part-{p:04d}/" in f for f in files) > 1 for p in range(2))

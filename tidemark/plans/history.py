@@ -46,8 +46,8 @@ def repair_history(
     """
     spark = news_messages.sparkSession
     at = history.snapshot(spark)
-    news, quotes = topics.decode_news(news_messages), topics.decode_quotes(quote_messages)
-    spans = [d.agg(F.unix_micros(F.max("timestamp")), F.unix_micros(F.min("publish_ts"))).first() for d in (news, quotes)]
+    times = topics.decode_news(news_messages, "timestamp"), topics.decode_quotes(quote_messages, "timestamp")
+    spans = [d.agg(F.unix_micros(F.max("timestamp")), F.unix_micros(F.min("publish_ts"))).first() for d in times]
     if any(None in span for span in spans):
         return []
     began = F.timestamp_micros(F.lit(max(first for _, first in spans)))
@@ -55,6 +55,8 @@ def repair_history(
 
     # Stored, since it is compared first and written afterwards.
     path = run_dir(spark, "expected-insights")
+    news = topics.decode_news(news_messages, "ticker", "timestamp", "headline")
+    quotes = topics.decode_quotes(quote_messages, *windows.QUOTE_FIELDS)
     scored = sentiment.score_text(news, "headline", lexicon)
     insights = windows.insights(scored, quotes, spec, tie_breaker="msg_id")
     insights.filter(F.col("window_end") <= closed).write.mode("errorifexists").parquet(path)
