@@ -314,6 +314,21 @@ def test_mix_meets_its_targets(spark, docs, none):
     assert mixing.mix_documents(docs).columns == docs.columns
 
 
+def test_mix_gives_each_use_its_place_in_training_order(spark):
+    """Laid end to end in the order of their positions, the uses fill the mix without gaps."""
+    rows = [(i % 290, prose(i, i % 40), (None, "a", "b", "c")[min(3, i % 8)]) for i in range(600)]
+    plan = mixing.plan_mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(plan) == len(rows) and all(len(r.starts) == len(r.positions) == r.copies for r in plan)
+    assert {r.copies for r in plan} >= {0, 1, 2}
+    uses = sorted((start, position, r.size) for r in plan for start, position in zip(r.starts, r.positions))
+    assert [position for _, position, _ in uses] == sorted(position for _, position, _ in uses)
+    end = 0
+    for start, _, size in uses:
+        assert start == end
+        end += size
+    assert end == sum(r.taken for r in plan)
+
+
 def test_encoded_corpus_keeps_the_training_order(spark):
     rows = [(i, prose(i, 1 + i * i % 97), f"s{i % 3}") for i in range(300)]
     corpus = spark.createDataFrame(rows, "doc_id long, text string, source string")

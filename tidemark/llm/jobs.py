@@ -53,9 +53,10 @@ def voted_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the mix takes from each document, and when."""
+    """How many words the mix takes from each document, when, and where they
+    stand in the training order."""
     return mixing.plan_mix(documents(spark, folder)).select(
-        "doc_id", "size", "source_size", "target", F.col("taken").cast("long").alias("taken"), "positions"
+        "doc_id", "size", "source_size", "target", F.col("taken").cast("long").alias("taken"), "positions", "starts"
     )
 
 

@@ -4,7 +4,8 @@ Every source has a total weight, which fixes how many words the mix takes from
 it, and a schedule, which says when in training they come. Integrating the
 schedule gives the source's cumulative demand over training time; a document
 whose words start at some share of its source's stream is placed where the
-demand reaches that share. Sorting by position gives the training order.
+demand reaches that share. Sorting by position gives the training order, in
+which every use of a document gets its place.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ WEIGHTS = (1.0, 2.0, 3.0)
 #: light sources come early, heavy ones late.
 SCHEDULES = ((1.4, 1.2, 0.8, 0.6), (1.0, 1.0, 1.0, 1.0), (0.8, 0.9, 1.1, 1.2))
 MAX_REPEATS = 3
-#: Hash ranges that a source is cut into, so that running sums over a source
-#: with a large part of all documents are shared out over tasks.
+#: Hash ranges that a source is cut into, and spans of training time, so that
+#: running sums over a large source or the whole mix are shared out over tasks.
 SLICES = 1024
 
 
@@ -87,15 +88,22 @@ def plan_mix(docs: DataFrame, seed: int = 7, max_repeats: int = MAX_REPEATS, **m
     """Plan the mix of ``docs`` (``doc_id, source, text``).
 
     Returns ``doc_id, source, size, source_size, target, copies, taken,
-    positions``: the words of the document and of its source, the source's
-    target, how often the document is used (whole, never cut), the words that
-    makes, and the training position in [0, 1] of each use. A source's stream
+    positions, starts``: the words of the document and of its source, the
+    source's target, how often the document is used (whole, never cut), the
+    words that makes, the training position in [0, 1] of each use, and how many
+    words of the mix come before it in training order. A source's stream
     runs over its documents in an order drawn by ``seed`` and starts anew when
     they are used up; a document is used when the middle of its words lies
     before the target, so a source misses its target by half a document at
     most. Null texts have no words and are not used. Rows that repeat a
     ``doc_id`` count each. The plan depends on the rows alone.
     """
+    return _in_training_order(stored(_positions(docs, seed, max_repeats, **mix), "mix-positions"))
+
+
+def _positions(docs: DataFrame, seed: int = 7, max_repeats: int = MAX_REPEATS, **mix) -> DataFrame:
+    """The plan without ``starts``, and with ``start``, the words of the source
+    that come before the document."""
     order = F.xxhash64(F.lit(seed), F.col("doc_id"))
     sized = stored(
         docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), order.alias("draw")).withColumn(
@@ -137,14 +145,34 @@ def plan_mix(docs: DataFrame, seed: int = 7, max_repeats: int = MAX_REPEATS, **m
         F.size("offsets").alias("copies"),
         (F.size("offsets") * F.col("size")).alias("taken"),
         F.transform("offsets", lambda o: training_time(o / F.col("target"), F.col("schedule"))).alias("positions"),
+        "start",
     )
 
 
+def _in_training_order(plan: DataFrame) -> DataFrame:
+    """``plan`` with ``starts`` in place of ``start``: all uses of all documents
+    are sorted by position, and each starts after the words of those before it."""
+    columns = [c for c in plan.columns if c != "start"]
+    # A used document has words, so no other one of its source has the same start.
+    uses = plan.filter("copies > 0").select("*", F.posexplode("positions").alias("use", "position"))
+    uses = uses.withColumn("span", F.least(F.floor(F.col("position") * SLICES), F.lit(SLICES - 1)).cast("int"))
+    before = Window.orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = uses.groupBy("span").agg(F.sum("size").alias("words"))
+    spans = spans.select("span", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("span_start"))
+    within = Window.partitionBy("span").orderBy("position", "doc_id", "source", "start", "use")
+    end = F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0))
+    begun = uses.withColumn("end", end).join(F.broadcast(spans), "span")
+    begun = begun.withColumn("begin", F.struct("use", (F.col("span_start") + F.col("end") - F.col("size")).alias("word")))
+    ordered = begun.groupBy(*columns, "start").agg(F.array_sort(F.collect_list("begin"))["word"].alias("starts"))
+    unused = plan.filter("copies = 0").select(*columns, F.array().cast("array<bigint>").alias("starts"))
+    return ordered.select(*columns, "starts").union(unused)
+
+
 def mix_documents(docs: DataFrame, **mix) -> DataFrame:
     """``docs`` as the mix uses them, in training order: rows sorted by
     position over the partitions, a document as often as the plan says. Rows
     that repeat a ``doc_id`` share their positions."""
-    plan = plan_mix(docs, **mix).filter("copies > 0").select("doc_id", "positions")
+    plan = _positions(docs, **mix).filter("copies > 0").select("doc_id", "positions")
     uses = plan.groupBy("doc_id").agg(F.max("positions").alias("positions"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("key"))
     return (
