@@ -142,6 +142,21 @@ def test_similar_sets_share_a_rare_shingle(spark):
         assert any(min(left[a][k], left[b][k]) >= enough for k in left[a].keys() & left[b].keys())
 
 
+def test_few_dissimilar_sets_of_a_crowd_are_compared(spark):
+    """Each set differs from a common one in 20 of 200 places, so two of them
+    are just too different, but for some pairs that differ in 5 places."""
+    draw = random.Random(6)
+    common = [draw.getrandbits(62) for _ in range(200)]
+    sets = [[*draw.sample(common, 180), *(draw.getrandbits(62) for _ in range(20))] for _ in range(200)]
+    sets += [[*s[5:], *(draw.getrandbits(62) for _ in range(5))] for s in sets[:30]]
+    keys = near_dedup.rare_shingles(spark.createDataFrame(list(enumerate(sets)), "id long, bag array<long>"))
+    alone = spark.createDataFrame([], "id long, component long")
+    pairs = {(r.a, r.b) for r in near_dedup._pairs(near_dedup._in_mixed(keys, alone)).distinct().collect()}
+    similar = {(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets[:a]) if len({*x} & {*y}) >= 0.8 * len({*x} | {*y})}
+    assert len(similar) >= 30 and similar <= pairs
+    assert len(pairs) < 2 * len(similar)
+
+
 def test_signatures_estimate_weighted_similarity():
     draw = np.random.default_rng(5)
     hashes = draw.integers(0, 2**63, 60, dtype=np.uint64)

@@ -18,7 +18,8 @@ costs about one comparison per document. Where a small band still holds
 several groups, their members are compared. In a large one they are compared if
 they share one of their rarest shingles, as similar ones must: two texts that
 differ from a common original in too many places share only what everyone there
-shares.
+shares. Short bitmaps of the shingles then rule out nearly all pairs that differ
+in too many of them.
 """
 
 from __future__ import annotations
@@ -45,6 +46,8 @@ FEW_MEMBERS = 40
 RANKED_SHINGLES = 1_000_000
 #: Counters that shingles are hashed to, to tell rare from common ones.
 COUNTERS = 1 << 18
+#: 64-bit words of the bitmap that tells how much two sets differ at least.
+BITMAP_WORDS = 16
 
 _U = np.uint64
 _STEP = _U(0x9E3779B97F4A7C15)
@@ -205,7 +208,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     links = stored(_similar(nearest, bags), "similar-pairs")
     grouped = components(links)
     links, grouped = _linked(links, grouped, _with_hub_of_each_band(shared, grouped), bags)
-    mixed = stored(_in_mixed(shared.withColumn("place", F.lit(0)), grouped), "mixed-bands")
+    no_bitmap = F.lit(None).cast("array<long>")
+    mixed = stored(_in_mixed(shared.withColumns({"place": F.lit(0), "bitmap": no_bitmap}), grouped), "mixed-bands")
     crowded = mixed.filter(F.col("members") > FEW_MEMBERS).select("id").distinct()
     keys = stored(rare_shingles(stored(bags.join(crowded, "id", "left_semi"), "crowded-sets")), "rare-shingles")
     few = _pairs(mixed.filter(F.col("members") <= FEW_MEMBERS))
@@ -253,11 +257,11 @@ def _with_hub_of_each_band(shared: DataFrame, grouped: DataFrame) -> DataFrame:
 
 
 def _in_mixed(members: DataFrame, grouped: DataFrame) -> DataFrame:
-    """``band, id, size, place, group, largest, members`` for members of bands that hold
+    """``band, id, size, place, bitmap, group, largest, members`` for members of bands that hold
     more than one group; ``largest`` is the group with most members there and
     ``members`` the number of all."""
     placed = members.join(grouped, "id", "left").select(
-        "band", "id", "size", "place", F.coalesce("component", "id").alias("group")
+        "band", "id", "size", "place", "bitmap", F.coalesce("component", "id").alias("group")
     )
     sizes = placed.groupBy("band", "group").count()
     mixed = (
@@ -271,14 +275,17 @@ def _in_mixed(members: DataFrame, grouped: DataFrame) -> DataFrame:
 def _pairs(mixed: DataFrame) -> DataFrame:
     """Members of all groups of a band but the largest, each with the members of
     other groups."""
-    small = mixed.filter("group <> largest").select(
-        "band", F.col("id").alias("a"), F.col("group").alias("group_a"), F.col("size").alias("size_a"), F.col("place").alias("place_a")
-    )
+    names = {"id": "a", "group": "group_a", "size": "size_a", "place": "place_a", "bitmap": "bitmap_a"}
+    small = mixed.filter("group <> largest").select("band", *(F.col(k).alias(v) for k, v in names.items()))
     # Multisets whose sizes differ more than this cannot be similar enough.
     near = F.least("size", "size_a") >= SIMILARITY * F.greatest("size", "size_a")
     # From the first shared shingle on, both must hold all that they have to share.
     must_share = F.ceil(SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("size_a")) - 1e-6)
     near &= F.least(F.col("size") - F.col("place"), F.col("size_a") - F.col("place_a")) >= must_share
+    # Each bit that differs stands for a shingle, or more, that only one of them has.
+    bits = (F.bit_count(F.get("bitmap", F.lit(k)).bitwiseXOR(F.get("bitmap_a", F.lit(k)))) for k in range(BITMAP_WORDS))
+    may_differ = (1 - SIMILARITY) / (1 + SIMILARITY) * (F.col("size") + F.col("size_a")) + 1e-6
+    near &= F.col("bitmap").isNull() | (sum(bits, F.lit(0)) <= may_differ)
     pairs = small.join(mixed, "band").filter("group_a <> group and (group = largest or group_a < group)").filter(near)
     return pairs.select(F.greatest("a", "id").alias("a"), F.least("a", "id").alias("b"))
 
@@ -295,9 +302,20 @@ def _flat(bags: pa.Array):
         row = stop
 
 
+def _bitmaps(n: int, rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Bitmaps of ``n`` sets: a bit is on if an odd number of the set's hashes
+    fall on it, so what two sets share never makes their bitmaps differ."""
+    bitmaps = np.zeros((n, BITMAP_WORDS), np.uint64)
+    bit = hashes >> _U(32)
+    word = (bit // _U(64) % _U(BITMAP_WORDS)).astype(np.int64)
+    np.bitwise_xor.at(bitmaps.reshape(-1), rows * BITMAP_WORDS + word, _U(1) << bit % _U(64))
+    return bitmaps
+
+
 def rare_shingles(bags: DataFrame) -> DataFrame:
-    """``id, size, band, place``: the shingles of which any two similar enough sets
-    of ``bags`` share at least one, and how many of the set come before each.
+    """``id, size, band, place, bitmap``: the shingles of which any two similar enough
+    sets of ``bags`` share at least one, how many of the set come before each, and
+    the set's bitmap.
 
     With the shingles of all sets in one order, the first one that two sets share
     has at least as many from there on in either set as they share in all. A set
@@ -323,6 +341,7 @@ def rare_shingles(bags: DataFrame) -> DataFrame:
             for row, sizes, found in _flat(batch["bag"]):
                 common = shared_times.value[found % _U(COUNTERS)]
                 rows = np.repeat(np.arange(len(sizes)), sizes)
+                bitmaps = _bitmaps(len(sizes), rows, found).view(np.int64)
                 order = np.lexsort((found, common, rows))
                 place = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 found, met = found[order], common[order] > 1
@@ -330,9 +349,11 @@ def rare_shingles(bags: DataFrame) -> DataFrame:
                 at = np.flatnonzero(met & (place < first[rows]))
                 ids = batch["id"].take(pa.array(row + rows[at]))
                 columns = [sizes[rows[at]].astype(np.int32), found[at].view(np.int64), place[at].astype(np.int32)]
-                yield pa.record_batch([ids, *map(pa.array, columns)], ["id", "size", "band", "place"])
+                ends = pa.array(np.arange(len(at) + 1, dtype=np.int32) * BITMAP_WORDS)
+                bitmap = pa.ListArray.from_arrays(ends, pa.array(bitmaps[rows[at]].reshape(-1)))
+                yield pa.record_batch([ids, *map(pa.array, columns), bitmap], ["id", "size", "band", "place", "bitmap"])
 
-    return bags.select("id", "bag").mapInArrow(rank, "id long, size int, band long, place int")
+    return bags.select("id", "bag").mapInArrow(rank, "id long, size int, band long, place int, bitmap array<long>")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
